@@ -28,9 +28,11 @@ EVENT_TIME_SHAPE = (
     r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
     r"(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
-# Datetime pattern that turns a well-shaped event time into an instant; it also rejects
-# impossible calendar values such as month 13 or hour 24.
-EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
+# A well-shaped event time at an exact minute has no seconds; ":00" is inserted before
+# the zone so the built-in timestamp cast reads it.  The cast keeps the written offset,
+# truncates the fraction to microseconds and rejects impossible calendar values such as
+# month 13, February 30 or hour 24.
+MINUTE_ONLY = r"^(.{16})([Z+-])"
 # An optionally signed decimal integer with ASCII digits; leading zeros allowed.
 INTEGER_SHAPE = r"\A[+-]?[0-9]+\z"
 # Format of event times on export: UTC, seconds and milliseconds always written.
@@ -51,7 +53,7 @@ def token(toks: Column, i: int) -> Column:
 
 def parse_event_time(text: Column) -> Column:
     """Instant of an event-time token truncated to ms, or null when it is not valid."""
-    parsed = F.try_to_timestamp(text, F.lit(EVENT_TIME_PATTERN))
+    parsed = F.regexp_replace(text, MINUTE_ONLY, "$1:00$2").try_cast("timestamp")
     return F.when(text.rlike(EVENT_TIME_SHAPE), truncate_to_millis(parsed))
 
 

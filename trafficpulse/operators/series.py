@@ -40,7 +40,12 @@ def tick_table(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate table to the checkpoint folder and cut its lineage."""
+    """Write an intermediate table to the checkpoint folder and cut its lineage.
+
+    Used for tables that several branches of a job read (the per-session tick table,
+    the tick table): each branch then reads the written files instead of scanning and
+    shuffling the raw input again, and a lost executor costs a re-read, not a recompute.
+    """
     return df.checkpoint(eager=True)
 
 

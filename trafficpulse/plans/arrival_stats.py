@@ -31,7 +31,7 @@ NAMED = MetricsConfig(wiring="as_named")
 def arrival_session_series(spark: SparkSession, records: DataFrame, order_cols: Sequence[str],
                            cfg: MetricsConfig = WIRED, name: str = "active_session") -> DataFrame:
     """Sessions(T) on the arrival clock for every tick with a non-zero count."""
-    st = metrics.arrival_session_ticks(records, order_cols, cfg)
+    st = series.materialize(metrics.arrival_session_ticks(records, order_cols, cfg))
     ticks = series.materialize(metrics.arrival_tick_table(st, cfg, errors=False, counts=False))
     lo, hi = series.bounds(ticks, F.min("tick"), F.max(F.when(F.col("m_active") > 0, F.col("tick") - 1)))
     s = series.expand(spark, ticks, lo, hi, running=["d_active"])
@@ -57,7 +57,7 @@ def arrival_stats(spark: SparkSession, records: DataFrame, order_cols: Sequence[
     """The four metrics on the arrival clock from the first arrival tick + 1 (or
     ``first_tick``) through the last tick with a non-zero value, zeros included."""
     wired = cfg.wiring == "as_wired"
-    st = metrics.arrival_session_ticks(records, order_cols, cfg)
+    st = series.materialize(metrics.arrival_session_ticks(records, order_cols, cfg))
     ticks = series.materialize(metrics.arrival_tick_table(st, cfg, errors=wired))
     if wired:
         last = metrics.last_active_tick(["m_active", "m_error"], ["c_sub"])
@@ -74,7 +74,7 @@ def arrival_stats(spark: SparkSession, records: DataFrame, order_cols: Sequence[
 def active_session_detail(records: DataFrame, order_cols: Sequence[str],
                           cfg: MetricsConfig = WIRED) -> DataFrame:
     """One row per (second, session) that sessions(T) counts on the arrival clock."""
-    st = metrics.arrival_session_ticks(records, order_cols, cfg)
+    st = series.materialize(metrics.arrival_session_ticks(records, order_cols, cfg))
     detail = spans.explode_spans(metrics.arrival_active_spans(st, cfg))
     return detail.select(F.timestamp_seconds(F.col("tick") * cfg.tick_seconds).alias("ts"), "session_id")
 

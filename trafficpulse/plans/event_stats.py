@@ -29,7 +29,7 @@ NAMED = MetricsConfig(wiring="as_named")
 def session_series(spark: SparkSession, requests: DataFrame, key_cols: Sequence[str],
                    cfg: MetricsConfig = WIRED, name: str = "active_session") -> DataFrame:
     """Distinct sessions in the trailing timeout, per tick with a non-zero count."""
-    st = metrics.event_session_ticks(requests, key_cols, cfg)
+    st = series.materialize(metrics.event_session_ticks(requests, key_cols, cfg))
     ticks = series.materialize(metrics.event_tick_table(st, cfg, errors=False, counts=False))
     lo, hi = series.bounds(ticks, F.min("tick"), F.max(F.when(F.col("m_active") > 0, F.col("tick") - 1)))
     s = series.expand(spark, ticks, lo, hi, running=["d_active"])
@@ -42,7 +42,7 @@ def stats(spark: SparkSession, requests: DataFrame, key_cols: Sequence[str],
     """The four metrics for every tick from the first request tick + 1 through the last
     request tick + timeout, zeros included (or for ``start_tick .. end_tick``)."""
     wired = cfg.wiring == "as_wired"
-    st = metrics.event_session_ticks(requests, key_cols, cfg)
+    st = series.materialize(metrics.event_session_ticks(requests, key_cols, cfg))
     ticks = series.materialize(metrics.event_tick_table(st, cfg, errors=wired))
     lo, hi = series.bounds(ticks, F.min(F.when(F.col("c_req") > 0, F.col("tick"))),
                            F.max(F.when(F.col("m_active") > 0, F.col("tick") - 1)))
@@ -56,7 +56,7 @@ def stats(spark: SparkSession, requests: DataFrame, key_cols: Sequence[str],
 def wiring_diff_frame(spark: SparkSession, requests: DataFrame, key_cols: Sequence[str],
                       cfg: MetricsConfig = WIRED) -> DataFrame:
     """Request and error metrics as wired and as named, side by side, every tick."""
-    st = metrics.event_session_ticks(requests, key_cols, cfg)
+    st = series.materialize(metrics.event_session_ticks(requests, key_cols, cfg))
     ticks = series.materialize(metrics.event_tick_table(st, cfg))
     lo, hi = series.bounds(ticks, F.min(F.when(F.col("c_req") > 0, F.col("tick"))),
                            F.max(F.when(F.col("m_active") > 0, F.col("tick") - 1)))
