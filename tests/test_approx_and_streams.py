@@ -32,3 +32,16 @@ def test_stream_stats_equal_replay(spark, data_root):
     ok, msg = frames_equal(stream_jobs.stats_stream_job(spark, d).toPandas(),
                            arrival_stats.stats_arrival_parity(spark, d).toPandas())
     assert ok, msg
+
+
+def test_approx_stats_against_exact(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    exact = event_stats.stats_from_archive(spark, d).toPandas().set_index("ts")
+    approx = event_stats.approx_stats(spark, d).toPandas().set_index("ts")
+    assert list(approx.index.sort_values()) == list(exact.index.sort_values())
+    both = exact.join(approx, lsuffix="_x", rsuffix="_a")
+    assert (both["sub_per_second_x"] == both["sub_per_second_a"]).all()
+    for col in ("active_session", "request_per_second", "error_per_second"):
+        x, a = both[f"{col}_x"], both[f"{col}_a"]
+        limit = (0.05 * x).where(x >= 40, 2.0)
+        assert ((a - x).abs() <= limit).all(), col
