@@ -63,21 +63,54 @@ def event_session_ticks(requests: DataFrame, key_cols: Sequence[str],
     )
 
 
+def _tick_row(tick, **values):
+    """One element of a tick table row array: every tick-table column, 0 when not given."""
+    cols = [tick.cast("long").alias("tick")]
+    for c in (*RUNNING, *COUNTS, *MARKERS):
+        v = values.get(c, F.lit(0))
+        cols.append(v.cast("long").alias(c))
+    return F.struct(*cols)
+
+
+def _explode_rows(df: DataFrame, items) -> DataFrame:
+    """Tick table from per-row arrays of tick rows (null elements dropped), summed by tick."""
+    rows = df.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("_r"))
+    cols = [*RUNNING, *COUNTS, *MARKERS]
+    return rows.select("_r.*").groupBy("tick").agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+
+
 def event_tick_table(session_ticks: DataFrame, cfg: MetricsConfig,
                      active: bool = True, errors: bool = True, counts: bool = True) -> DataFrame:
-    """Tick table of the event clock from :func:`event_session_ticks`."""
+    """Tick table of the event clock from :func:`event_session_ticks`.
+
+    One ordered pass finds, per session row, the previous request tick and the previous
+    error tick; each row then yields its count row and the +1/-1 edges of its session
+    span and error span, all summed per tick in one aggregation.
+    """
     n = cfg.window_ticks
-    parts = []
+    flags = {}
+    if active:
+        flags["act"] = F.lit(True)
+    if errors:
+        flags["err"] = F.col("n_err") > 0
+    d = session_ticks
+    if flags:
+        d = spans.with_flagged_neighbours(session_ticks, "session_id", "k", flags, prev=True, nxt=False)
+    k = F.col("k")
+    end_next = k + n + 1
+    items = []
     if counts:
-        parts.append(session_ticks.select(
-            (F.col("k") + 1).alias("tick"),
-            F.col("n").alias("c_req"), F.col("n_sub").alias("c_sub"), F.col("n_err").alias("c_err")))
+        items.append(_tick_row(k + 1, c_req=F.col("n"), c_sub=F.col("n_sub"), c_err=F.col("n_err")))
     if active:
-        parts.append(spans.span_deltas(spans.event_spans(session_ticks, n), "d_active", "m_active"))
+        start = F.greatest(k + 1, F.coalesce(F.col("prev_act") + n + 1, k + 1))
+        items += [_tick_row(start, d_active=F.lit(1)),
+                  _tick_row(end_next, d_active=F.lit(-1), m_active=F.lit(1))]
     if errors:
-        err_ticks = session_ticks.filter(F.col("n_err") > 0)
-        parts.append(spans.span_deltas(spans.event_spans(err_ticks, n), "d_error", "m_error"))
-    return series.tick_table(parts, [*RUNNING, *COUNTS, *MARKERS])
+        has = F.col("n_err") > 0
+        start = F.greatest(k + 1, F.coalesce(F.col("prev_err") + n + 1, k + 1))
+        items += [F.when(has, _tick_row(start, d_error=F.lit(1))),
+                  F.when(has, _tick_row(end_next, d_error=F.lit(-1), m_error=F.lit(1)))]
+    return _explode_rows(d, items)
 
 
 def event_counts(requests: DataFrame, key_cols: Sequence[str], cfg: MetricsConfig,
@@ -167,16 +200,36 @@ def arrival_error_spans(session_ticks: DataFrame, cfg: MetricsConfig) -> DataFra
 
 def arrival_tick_table(session_ticks: DataFrame, cfg: MetricsConfig,
                        active: bool = True, errors: bool = True, counts: bool = True) -> DataFrame:
-    """Tick table of the arrival clock from :func:`arrival_session_ticks`."""
-    parts = []
-    if counts:
-        parts.append(session_ticks.select(
-            (F.col("a") + 1).alias("tick"), "c_rows", "c_req", "c_sub", "c_err"))
+    """Tick table of the arrival clock from :func:`arrival_session_ticks`.
+
+    One ordered pass finds, per (session, arrival tick), the next arrival tick holding a
+    fresh row and the next holding a fresh error row; each row then yields its count row
+    and the edges of its non-empty spans, summed per tick in one aggregation.
+    """
+    n = cfg.window_ticks
+    flags = {}
     if active:
-        parts.append(spans.span_deltas(arrival_active_spans(session_ticks, cfg), "d_active", "m_active"))
+        flags["act"] = F.col("last_t").isNotNull()
     if errors:
-        parts.append(spans.span_deltas(arrival_error_spans(session_ticks, cfg), "d_error", "m_error"))
-    return series.tick_table(parts, [*RUNNING, *COUNTS, *MARKERS])
+        flags["err"] = F.col("last_err_t").isNotNull()
+    d = session_ticks
+    if flags:
+        d = spans.with_flagged_neighbours(session_ticks, "session_id", "a", flags, prev=False, nxt=True)
+    a = F.col("a")
+    items = []
+    if counts:
+        items.append(_tick_row(a + 1, c_rows=F.col("c_rows"), c_req=F.col("c_req"),
+                               c_sub=F.col("c_sub"), c_err=F.col("c_err")))
+    for flag, last, run, mark in (("act", "last_t", "d_active", "m_active"),
+                                  ("err", "last_err_t", "d_error", "m_error")):
+        if flag not in flags:
+            continue
+        expiry = F.col(last) + n
+        end = F.least(expiry, F.coalesce(F.col(f"next_{flag}"), expiry))
+        ok = F.col(last).isNotNull() & (a + 1 <= end)
+        items += [F.when(ok, _tick_row(a + 1, **{run: F.lit(1)})),
+                  F.when(ok, _tick_row(end + 1, **{run: F.lit(-1), mark: F.lit(1)}))]
+    return _explode_rows(d, items)
 
 
 def last_active_tick(marker_cols: Sequence[str], count_cols: Sequence[str]):

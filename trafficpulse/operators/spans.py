@@ -56,6 +56,49 @@ def with_neighbour_ticks(df: DataFrame, key: str, tick: str,
     return d.drop(bucket, "_nb_prev_bucket", "_nb_next_bucket")
 
 
+def with_flagged_neighbours(df: DataFrame, key: str, tick: str, flags: dict,
+                            prev: bool = True, nxt: bool = True,
+                            bucket_ticks: int = DEFAULT_BUCKET_TICKS) -> DataFrame:
+    """For each named flag, add ``prev_<name>`` / ``next_<name>``: the previous / next tick
+    of the same key among rows where the flag holds (null when there is none).
+
+    One ordered pass serves every flag: running ``last(..., ignorenulls)`` frames in tick
+    order (previous) and in reverse tick order (next), both linear in the rows.  ``df``
+    must hold one row per (key, tick); ``flags`` maps names to boolean columns.
+    """
+    bucket = "_fb_bucket"
+    d = df.withColumn(bucket, floor_div(F.col(tick), bucket_ticks))
+    for name, cond in flags.items():
+        d = d.withColumn(f"_f_{name}", F.when(cond, F.col(tick)))
+    per_bucket = d.groupBy(key, bucket).agg(
+        *[F.min(f"_f_{n}").alias(f"_first_{n}") for n in flags],
+        *[F.max(f"_f_{n}").alias(f"_last_{n}") for n in flags])
+    up = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    down = Window.partitionBy(key).orderBy(F.col(bucket).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    edge_cols = []
+    for n in flags:
+        if prev:
+            edge_cols.append(F.last(f"_last_{n}", ignorenulls=True).over(up).alias(f"_pb_{n}"))
+        if nxt:
+            edge_cols.append(F.last(f"_first_{n}", ignorenulls=True).over(down).alias(f"_nb_{n}"))
+    edges = per_bucket.select(key, bucket, *edge_cols)
+    d = d.join(edges, [key, bucket])
+    before = Window.partitionBy(key, bucket).orderBy(tick).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(key, bucket).orderBy(F.col(tick).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    out = []
+    for n in flags:
+        if prev:
+            out.append(F.coalesce(F.last(f"_f_{n}", ignorenulls=True).over(before),
+                                  F.col(f"_pb_{n}")).alias(f"prev_{n}"))
+        if nxt:
+            out.append(F.coalesce(F.last(f"_f_{n}", ignorenulls=True).over(after),
+                                  F.col(f"_nb_{n}")).alias(f"next_{n}"))
+    keep = [c for c in df.columns]
+    return d.select(*keep, *out)
+
+
 def event_spans(session_ticks: DataFrame, window_ticks: int, key: str = "session_id",
                 tick: str = "k", bucket_ticks: int = DEFAULT_BUCKET_TICKS) -> DataFrame:
     """Spans of the event clock from one row per (session, tick of a request).
