@@ -100,15 +100,22 @@ def test_random_rows_match_model(spark):
         assert got_c == counts_model(rows), seed
 
 
-def test_small_buckets_give_same_answer(spark):
-    from trafficpulse.operators import spans
-    rows = random_rows(7)
-    df = requests(spark, rows)
-    base = as_ticks(arrival_stats.arrival_session_series(spark, df, ["seq"]), "active_session")
-    old = spans.DEFAULT_BUCKET_TICKS
-    try:
-        spans.arrival_spans.__defaults__ = spans.arrival_spans.__defaults__[:-1] + (7,)
-        small = as_ticks(arrival_stats.arrival_session_series(spark, df, ["seq"]), "active_session")
-    finally:
-        spans.arrival_spans.__defaults__ = spans.arrival_spans.__defaults__[:-1] + (old,)
-    assert small == base
+def test_neighbours_across_tiny_buckets(spark):
+    """Previous/next flagged tick per key, with buckets of 3 ticks so most neighbours sit in
+    another bucket; one key holds most rows (all made up for the test)."""
+    from pyspark.sql import functions as F
+
+    from trafficpulse.operators.spans import with_flagged_neighbours
+    rnd = random.Random(11)
+    rows = {(rnd.choice(["hot"] * 6 + ["a", "b"]), rnd.randint(0, 200)) for _ in range(500)}
+    flag = {r: rnd.random() < 0.3 for r in rows}
+    df = spark.createDataFrame([(k, t, flag[(k, t)]) for k, t in rows], "key string, t long, f boolean")
+    got = with_flagged_neighbours(df, "key", "t", {"all": F.lit(True), "f": F.col("f")},
+                                  bucket_ticks=3).collect()
+    for r in got:
+        same = sorted(t for k, t in rows if k == r["key"])
+        flagged = [t for t in same if flag[(r["key"], t)]]
+        assert r["prev_all"] == max([t for t in same if t < r["t"]], default=None)
+        assert r["next_all"] == min([t for t in same if t > r["t"]], default=None)
+        assert r["prev_f"] == max([t for t in flagged if t < r["t"]], default=None)
+        assert r["next_f"] == min([t for t in flagged if t > r["t"]], default=None)
