@@ -53,9 +53,11 @@ def arrival_counts(records: DataFrame, key_cols: Sequence[str], cfg: MetricsConf
 
 
 def arrival_stats(spark: SparkSession, records: DataFrame, order_cols: Sequence[str],
-                  cfg: MetricsConfig = WIRED, first_tick: int | None = None) -> DataFrame:
+                  cfg: MetricsConfig = WIRED, first_tick: int | None = None,
+                  through_tick: int | None = None) -> DataFrame:
     """The four metrics on the arrival clock from the first arrival tick + 1 (or
-    ``first_tick``) through the last tick with a non-zero value, zeros included."""
+    ``first_tick``) through the last tick with a non-zero value (or ``through_tick`` if
+    later, as a live job does when the clock runs on without input), zeros included."""
     wired = cfg.wiring == "as_wired"
     st = series.materialize(metrics.arrival_session_ticks(records, order_cols, cfg))
     ticks = series.materialize(metrics.arrival_tick_table(st, cfg, errors=wired))
@@ -66,6 +68,8 @@ def arrival_stats(spark: SparkSession, records: DataFrame, order_cols: Sequence[
     lo, hi = series.bounds(ticks, F.min(F.when(F.col("c_rows") > 0, F.col("tick"))), last)
     if first_tick is not None:
         lo = first_tick
+    if through_tick is not None:
+        hi = through_tick if hi is None else max(hi, through_tick)
     s = series.expand(spark, ticks, lo, hi, running=["d_active", "d_error"],
                       plain=["c_sub", "c_req", "c_err"])
     return stats_rows(s, cfg)

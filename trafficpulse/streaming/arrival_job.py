@@ -43,6 +43,8 @@ COUNTS = StructType([
 ])
 SESSIONS = StructType([StructField("ts", TimestampType()), StructField("session_id", StringType())])
 META = StructType([StructField("hi", LongType()), StructField("max_a", LongType())])
+# Topic partition that marks wall-clock heartbeat rows (real partitions are never negative).
+HEARTBEAT_PARTITION = -1
 
 
 @dataclass
@@ -83,6 +85,24 @@ class ArrivalStreamJob:
         return records.withWatermark("arrival_ts", self.dedupe_delay).dropDuplicatesWithinWatermark(
             list(RECORD_KEY))
 
+    def with_heartbeat(self, records: DataFrame, rows_per_second: int = 1) -> DataFrame:
+        """Union wall-clock heartbeat rows (partition -1, no text) into a live stream.
+
+        Heartbeats carry the wall-clock time as ``arrival_ts``; a micro-batch that holds
+        one writes rows through that second even when no record arrived, as a live job
+        reports idle seconds.  Use on live streams only: on a replay the wall clock runs
+        far ahead of the stored arrival times.
+        """
+        spark = records.sparkSession
+        beats = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+        beats = beats.select(
+            F.lit(HEARTBEAT_PARTITION).cast("int").alias("topic_partition"),
+            F.col("value").cast("long").alias("msg_offset"),
+            F.col("timestamp").alias("arrival_ts"),
+            F.lit(None).cast("string").alias("value"),
+        )
+        return records.unionByName(beats)
+
     def start(self, records: DataFrame, available_now: bool = True, processing_time: str | None = None):
         writer = (
             self.deduplicated(records).writeStream.foreachBatch(self.process_batch)
@@ -118,6 +138,10 @@ class ArrivalStreamJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cfg = self.cfg
+        beat = F.col("topic_partition") == HEARTBEAT_PARTITION
+        now = batch.filter(beat).agg(
+            F.max(floor_div(micros("arrival_ts"), cfg.tick_us)).alias("now")).first()["now"]
+        batch = batch.filter(~beat)
         parsed, rejects = ingest.split_records(batch)
         rejects.write.mode("overwrite").parquet(self._batch("rejects", batch_id))
         parsed.write.mode("overwrite").parquet(self._batch("requests", batch_id))
@@ -129,25 +153,29 @@ class ArrivalStreamJob:
         rows = new if state_rows is None else state_rows.unionByName(new)
         prev_hi = meta["hi"] if meta is not None else None
         prev_max_a = meta["max_a"] if meta is not None else None
-        if got["lo"] is None:
+        if got["lo"] is None and (now is None or prev_hi is None or now <= prev_hi):
             rows.write.mode("overwrite").parquet(self._batch("state_rows", batch_id))
             spark.createDataFrame([(prev_hi, prev_max_a)], META).write.mode("overwrite").parquet(
                 self._batch("state_meta", batch_id))
             return
-        lo = got["lo"] + 1
-        if prev_hi is not None:
-            lo = min(lo, prev_hi + 1)
-        max_a = got["max_a"] if prev_max_a is None else max(prev_max_a, got["max_a"])
-
-        hi = self._write_outputs(spark, rows, lo, batch_id)
+        if got["lo"] is None:
+            lo, max_a = prev_hi + 1, prev_max_a
+        else:
+            lo = got["lo"] + 1
+            if prev_hi is not None:
+                lo = min(lo, prev_hi + 1)
+            max_a = got["max_a"] if prev_max_a is None else max(prev_max_a, got["max_a"])
+
+        hi = self._write_outputs(spark, rows, lo, batch_id, now)
         hi = hi if hi is not None else prev_hi
         if prev_hi is not None and hi is not None:
             hi = max(hi, prev_hi)
         self._write_state(spark, rows, max_a, hi, batch_id)
 
-    def _write_outputs(self, spark: SparkSession, rows: DataFrame, lo: int, batch_id: int) -> int | None:
+    def _write_outputs(self, spark: SparkSession, rows: DataFrame, lo: int, batch_id: int,
+                       now: int | None = None) -> int | None:
         cfg = self.cfg
-        stats = arrival_stats(spark, rows, RECORD_KEY, cfg, first_tick=lo)
+        stats = arrival_stats(spark, rows, RECORD_KEY, cfg, first_tick=lo, through_tick=now)
         stats = stats.checkpoint(eager=True)
         last = stats.agg(F.max(floor_div(micros("ts"), cfg.tick_us)).alias("hi")).first()["hi"]
         covered = stats.select("ts")
