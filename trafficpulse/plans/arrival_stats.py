@@ -216,3 +216,24 @@ def late_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_stats(spark, tables.log_records(spark, data_dir),
                         tables.consumer_offsets(spark, data_dir))
+
+
+def resume_and_commit(spark: SparkSession, records: DataFrame, offsets: DataFrame, stats_folder,
+                      commit_log_path: str, run_id: int, cfg: MetricsConfig = WIRED,
+                      group_id: str = "group_1") -> DataFrame:
+    """Restart after a stop: write the resumed rows, then commit the new positions.
+
+    The stats rows are written to ``stats_folder`` (a :class:`StatsFolder`) first; only
+    then is one commit per partition (the offset after the last record read) appended to
+    the commit log at ``commit_log_path``, so a failure in between replays the same rows.
+    Commits of other groups are never touched.  Returns the rows written.
+    """
+    rows = resume_stats(spark, records, offsets, cfg, group_id)
+    stats_folder.write_run(rows, run_id)
+    commits = records.groupBy("topic_partition").agg(
+        (F.max("msg_offset") + 1).alias("committed_offset"))
+    commits.select(
+        "topic_partition", F.lit(group_id).alias("group_id"), "committed_offset",
+        F.current_timestamp().alias("committed_at"),
+    ).write.mode("append").parquet(commit_log_path)
+    return stats_folder.read(spark)

@@ -127,3 +127,23 @@ def stats_backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     records = tables.log_records(spark, data_dir)
     start, end = default_range(records)
     return backfill_range(spark, records, start, end)
+
+
+def backfill_range_into(spark: SparkSession, records: DataFrame, folder: sinks.StatsFolder,
+                        run_id: int, start_epoch: int, end_epoch: int,
+                        cfg: MetricsConfig = event_stats.WIRED) -> DataFrame:
+    """Recompute ``start < T <= end`` and upsert those rows into the stats folder; rows
+    outside the range keep the values of earlier runs.  Returns the whole table."""
+    folder.write_run(backfill_range(spark, records, start_epoch, end_epoch, cfg), run_id)
+    return folder.read(spark)
+
+
+def backfill_into(spark: SparkSession, records: DataFrame, folder: sinks.StatsFolder, run_id: int,
+                  cfg: MetricsConfig = event_stats.WIRED) -> DataFrame:
+    """Backfill stats from stored topic records, upsert them into the stats folder (whole
+    rows by second) and write the rejected records to ``<folder>/_rejects/run=<id>``.
+    Rerunning the same run replaces its own output.  Returns the whole table."""
+    from trafficpulse.operators.ingest import ingest_rejects
+    ingest_rejects(records).write.mode("overwrite").parquet(f"{folder.root}/_rejects/run={int(run_id):012d}")
+    folder.write_run(event_stats.stats(spark, parse_records(records), RECORD_KEY, cfg), run_id)
+    return folder.read(spark)
