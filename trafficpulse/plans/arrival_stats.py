@@ -20,6 +20,7 @@ from trafficpulse.operators.filters import is_error, is_fresh, is_on_time, is_se
 from trafficpulse.operators.ingest import RECORD_KEY, dedupe_records, parse_records
 from trafficpulse.plans.event_stats import ARCHIVE_KEY, session_series
 from trafficpulse.plans.stats_frames import single_metric, stats_rows
+from trafficpulse.schema import STATS
 from trafficpulse.sources import tables
 
 WIRED = MetricsConfig()
@@ -146,15 +147,10 @@ def resume_stats(spark: SparkSession, records: DataFrame, offsets: DataFrame,
     parsed_new = parse_records(fresh_part)
     first = parsed_new.agg(F.min(floor_div(micros("arrival_ts"), cfg.tick_us)).alias("a")).first()["a"]
     if first is None:
-        return spark.createDataFrame([], stats_rows_schema())
+        return spark.createDataFrame([], STATS)
     return arrival_stats(spark, parse_records(records), RECORD_KEY, cfg, first_tick=first + 1)
 
 
-def stats_rows_schema():
-    from trafficpulse.schema import STATS
-    return STATS
-
-
 # ------------------------------------------------------------ (spark, data_dir) jobs
 
 def _archive(spark, data_dir):

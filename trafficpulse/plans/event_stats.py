@@ -105,10 +105,10 @@ def approx_stats_frame(spark: SparkSession, requests: DataFrame, key_cols: Seque
         requests, cfg, is_error(F.col("response_code"), cfg.min_error_status), "a_error")
     sub = metrics.event_counts(requests, key_cols, cfg,
                                is_section(F.col("url"), cfg.url_prefix), "c_sub")
-    # Bounds from the (small) per-tick /sub-count table would miss ticks without /sub
-    # requests, so they come from one aggregate over the event ticks.
-    k = metrics.tick_index("ts", cfg.tick_us)
-    lo, hi = series.bounds(requests, F.min(k) + 1, F.max(k) + cfg.window_ticks)
+    # The approximate series covers every tick with a session, so its first and last
+    # ticks are the bounds of the backfill; the table is small (one row per tick).
+    active = series.materialize(active)
+    lo, hi = series.bounds(active, F.min("tick"), F.max("tick"))
     spine = series.expand(spark, sub.select("tick", "c_sub"), lo, hi, plain=["c_sub"])
     out = spine.join(active, "tick", "left").join(errors, "tick", "left")
     a = F.coalesce(F.col("a_active"), F.lit(0.0))

@@ -221,3 +221,27 @@ class ArrivalStreamJob:
 
     def read_requests(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(PARSED_RECORDS).parquet(self.path("requests"))
+
+
+def run_stats_job(spark: SparkSession, root: str, bootstrap_servers: str | None = None,
+                  topic: str = "webLog", group_id: str = "group_1", tick_seconds: int = 1,
+                  timeout_seconds: int = 30, url_prefix: str = "/sub", min_error_status: int = 400,
+                  records: DataFrame | None = None, heartbeat: bool = True,
+                  processing_time: str = "1 second"):
+    """Start the live stats job: the topic from the earliest offset into the stats folder
+    under ``root``, one row per second with all four metrics, checkpointed under ``root``.
+
+    ``records`` replaces the Kafka source (any stream with the record schema).  Returns
+    the running query; a restart with the same ``root`` resumes from its checkpoint.
+    """
+    from trafficpulse.sources.topic import kafka_records
+    cfg = MetricsConfig(tick_seconds=tick_seconds, timeout_seconds=timeout_seconds,
+                        url_prefix=url_prefix, min_error_status=min_error_status)
+    job = ArrivalStreamJob(root, cfg=cfg)
+    if records is None:
+        if not bootstrap_servers:
+            raise ValueError("give bootstrap_servers or a records stream")
+        records = kafka_records(spark, bootstrap_servers, topic, group_id)
+    if heartbeat:
+        records = job.with_heartbeat(records)
+    return job.start(records, available_now=False, processing_time=processing_time)
