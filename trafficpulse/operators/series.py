@@ -27,18 +27,6 @@ MIN_CHUNK_TICKS = 3600
 SPINE_TICKS_PER_PARTITION = 500_000
 
 
-def tick_table(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
-    """Union per-tick rows and sum every column per tick (partial aggregation first)."""
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p, allowMissingColumns=True)
-    for c in columns:
-        if c not in merged.columns:
-            merged = merged.withColumn(c, F.lit(None).cast("long"))
-    return merged.groupBy("tick").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in columns])
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write an intermediate table to the checkpoint folder and cut its lineage.
 

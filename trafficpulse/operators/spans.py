@@ -18,7 +18,7 @@ most one row per bucket and session.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficpulse.functions.timecols import floor_div
@@ -99,21 +99,6 @@ def with_flagged_neighbours(df: DataFrame, key: str, tick: str, flags: dict,
     return d.select(*keep, *out)
 
 
-def event_spans(session_ticks: DataFrame, window_ticks: int, key: str = "session_id",
-                tick: str = "k", bucket_ticks: int = DEFAULT_BUCKET_TICKS) -> DataFrame:
-    """Spans of the event clock from one row per (session, tick of a request).
-
-    A request in tick ``k`` keeps its session active for ticks ``k+1 .. k+window``; the
-    part already covered by the session's previous request tick ``p`` is cut off, so the
-    span is ``[max(k+1, p+window+1), k+window]``.  Returns ``key, start, end``.
-    """
-    d = with_neighbour_ticks(session_ticks.select(key, tick), key, tick, bucket_ticks,
-                             prev_col="_prev", next_col=None)
-    k = F.col(tick)
-    start = F.greatest(k + 1, F.coalesce(F.col("_prev") + window_ticks + 1, k + 1))
-    return d.select(key, start.alias("start"), (k + window_ticks).alias("end"))
-
-
 def arrival_spans(last_rows: DataFrame, window_ticks: int, key: str = "session_id",
                   tick: str = "a", last_tick: str = "last_t",
                   bucket_ticks: int = DEFAULT_BUCKET_TICKS) -> DataFrame:
@@ -134,27 +119,8 @@ def arrival_spans(last_rows: DataFrame, window_ticks: int, key: str = "session_i
     )
 
 
-def span_deltas(spans: DataFrame, name: str, marker: str | None = None) -> DataFrame:
-    """+1 at each span start and -1 after each end, as rows ``tick, <name>``.
-
-    With ``marker``, the -1 rows also carry ``<marker> = 1`` so the last active tick of a
-    series (the largest marked tick minus one) can be found without expanding spans.
-    """
-    ends = F.struct((F.col("end") + 1).alias("tick"), F.lit(-1).alias(name))
-    starts = F.struct(F.col("start").alias("tick"), F.lit(1).alias(name))
-    if marker:
-        ends = F.struct((F.col("end") + 1).alias("tick"), F.lit(-1).alias(name),
-                        F.lit(1).alias(marker))
-        starts = F.struct(F.col("start").alias("tick"), F.lit(1).alias(name),
-                          F.lit(0).alias(marker))
-    return spans.select(F.explode(F.array(starts, ends)).alias("_d")).select("_d.*")
-
-
 def explode_spans(spans: DataFrame, key: str = "session_id") -> DataFrame:
     """One row per (tick, key) covered by a span: the detail behind a session count."""
     return spans.select(F.explode(F.sequence("start", "end")).alias("tick"), key)
 
 
-def span_count(c: Column) -> Column:
-    """Sum of deltas, for use in an aggregation."""
-    return F.sum(c)
