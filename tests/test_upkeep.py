@@ -54,3 +54,19 @@ def test_resume_writes_rows_then_commits(spark, data_root, tmp_folder):
     ends = {r["topic_partition"]: r["m"] + 1 for r in
             records.groupBy("topic_partition").agg(F.max("msg_offset").alias("m")).collect()}
     assert {r["topic_partition"]: r["position"] for r in latest} == ends
+
+
+def test_starting_offsets_from_commit_log(spark, data_root):
+    import json
+
+    from trafficpulse.sources.topic import starting_offsets
+    offsets = tables.consumer_offsets(spark, os.path.join(data_root, "odd"))
+    positions = arrival_stats.restart_positions(offsets)
+    got = json.loads(starting_offsets(positions))
+    expected = {}
+    for r in offsets.filter(F.col("group_id") == "group_1").collect():
+        key = str(r["topic_partition"])
+        best = expected.get(key)
+        if best is None or (r["committed_at"], r["committed_offset"]) > best:
+            expected[key] = (r["committed_at"], r["committed_offset"])
+    assert got == {"webLog": {k: v[1] for k, v in expected.items()}}
