@@ -45,3 +45,30 @@ def test_approx_stats_against_exact(spark, data_root):
         x, a = both[f"{col}_x"], both[f"{col}_a"]
         limit = (0.05 * x).where(x >= 40, 2.0)
         assert ((a - x).abs() <= limit).all(), col
+
+
+def test_stream_session_outputs_equal_replay(spark, data_root):
+    from trafficpulse.config import MetricsConfig
+    from trafficpulse.operators.filters import is_section
+    from trafficpulse.operators.ingest import RECORD_KEY, parse_records
+    from trafficpulse.sources import tables
+    d = os.path.join(data_root, "sf0.001")
+    parsed = parse_records(tables.log_records(spark, d))
+    cfg = MetricsConfig()
+
+    ok, msg = frames_equal(stream_jobs.stream_active_sessions(spark, d).toPandas(),
+                           arrival_stats.arrival_session_series(spark, parsed, RECORD_KEY).toPandas())
+    assert ok, msg
+
+    ok, msg = frames_equal(stream_jobs.stream_session_state(spark, d).toPandas(),
+                           arrival_stats.active_session_detail(parsed, RECORD_KEY).toPandas())
+    assert ok, msg
+
+    req = arrival_stats.arrival_counts(parsed, RECORD_KEY, cfg, None, "request_per_second")
+    sub = arrival_stats.arrival_counts(parsed, RECORD_KEY, cfg, is_section(F.col("url"), "/sub"),
+                                       "sub_per_second")
+    both = req.join(sub, "ts", "full_outer").select(
+        "ts", F.coalesce("request_per_second", F.lit(0)).alias("request_per_second"),
+        F.coalesce("sub_per_second", F.lit(0)).alias("sub_per_second"))
+    ok, msg = frames_equal(stream_jobs.stream_request_counts(spark, d).toPandas(), both.toPandas())
+    assert ok, msg
