@@ -233,3 +233,16 @@ def resume_and_commit(spark: SparkSession, records: DataFrame, offsets: DataFram
         F.current_timestamp().alias("committed_at"),
     ).write.mode("append").parquet(commit_log_path)
     return stats_folder.read(spark)
+
+
+def stats_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart from the committed positions: rows into a new stats folder, then new commits
+    appended to a copy of the commit log; returns the folder's view."""
+    from trafficpulse.session import scratch_path
+    from trafficpulse.sources.sinks import StatsFolder
+    root = scratch_path(spark, "stats-resume")
+    offsets = tables.consumer_offsets(spark, data_dir)
+    offsets.write.parquet(f"{root}/commits")
+    commits = spark.read.schema(offsets.schema).parquet(f"{root}/commits")
+    return resume_and_commit(spark, tables.log_records(spark, data_dir), commits,
+                             StatsFolder(f"{root}/stats"), f"{root}/commits", 1)

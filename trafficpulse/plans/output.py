@@ -147,3 +147,30 @@ def backfill_into(spark: SparkSession, records: DataFrame, folder: sinks.StatsFo
     ingest_rejects(records).write.mode("overwrite").parquet(f"{folder.root}/_rejects/run={int(run_id):012d}")
     folder.write_run(event_stats.stats(spark, parse_records(records), RECORD_KEY, cfg), run_id)
     return folder.read(spark)
+
+
+# ------------------------------------------------------------ jobs that write their tables
+
+def stats_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill from stored records into a new stats folder (rejects quarantined beside it);
+    returns what a reader of the folder sees."""
+    folder = sinks.StatsFolder(scratch_path(spark, "stats-backfill"))
+    return backfill_into(spark, tables.log_records(spark, data_dir), folder, 1)
+
+
+def stats_backfill_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute one range into a stats folder holding the current table; returns the
+    range's rows as a reader of the folder sees them."""
+    records = tables.log_records(spark, data_dir)
+    start, end = default_range(records)
+    folder = _seeded_folder(spark, data_dir, "stats-range")
+    table = backfill_range_into(spark, records, folder, 1, start, end)
+    secs = F.unix_seconds("ts")
+    return table.filter((secs > start) & (secs <= end))
+
+
+def stats_from_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill from the request archive into a new stats folder; returns the folder's view."""
+    folder = sinks.StatsFolder(scratch_path(spark, "stats-archive"))
+    folder.write_run(event_stats.stats_from_archive(spark, data_dir), 1)
+    return folder.read(spark)
