@@ -125,14 +125,12 @@ class ArrivalStreamJob:
         return f"{self.path(name)}/batch={int(batch_id):012d}"
 
     def _read_state(self, spark: SparkSession, batch_id: int):
+        """State written by the previous micro-batch (every batch writes one, empty or not)."""
         if batch_id == 0:
             return None, None
         prev = batch_id - 1
-        try:
-            meta = spark.read.schema(META).parquet(self._batch("state_meta", prev)).first()
-            rows = spark.read.schema(PARSED_RECORDS).parquet(self._batch("state_rows", prev))
-        except Exception:
-            return None, None
+        meta = spark.read.schema(META).parquet(self._batch("state_meta", prev)).first()
+        rows = spark.read.schema(PARSED_RECORDS).parquet(self._batch("state_rows", prev))
         return rows, meta
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
