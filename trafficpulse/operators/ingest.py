@@ -50,8 +50,12 @@ def ingest_lines(records: DataFrame) -> DataFrame:
 
 
 def ingest_rejects(records: DataFrame) -> DataFrame:
-    """Quarantine table: one row per distinct rejected record."""
-    return reject_records(dedupe_records(records))
+    """Quarantine table: one row per distinct rejected record.
+
+    Copies of a record share its verdict, so rejects are filtered first and only they are
+    deduplicated: the shuffle carries the few rejected records, not the whole topic.
+    """
+    return dedupe_records(reject_records(records))
 
 
 def reject_counts(records: DataFrame, bucket: str = "hour") -> DataFrame:
