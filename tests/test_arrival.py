@@ -119,3 +119,26 @@ def test_neighbours_across_tiny_buckets(spark):
         assert r["next_all"] == min([t for t in same if t > r["t"]], default=None)
         assert r["prev_f"] == max([t for t in flagged if t < r["t"]], default=None)
         assert r["next_f"] == min([t for t in flagged if t > r["t"]], default=None)
+
+
+def test_recent_previous_tick_across_tiny_buckets(spark):
+    """Previous flagged tick within a window of 4 ticks, buckets of 5 ticks (rows made up
+    for the test); beyond the window the result may be null or older, never newer."""
+    from pyspark.sql import functions as F
+
+    from trafficpulse.operators.spans import with_recent_prev
+    rnd = random.Random(5)
+    rows = {(rnd.choice(["hot"] * 6 + ["a", "b"]), rnd.randint(0, 120)) for _ in range(400)}
+    flag = {r: rnd.random() < 0.4 for r in rows}
+    df = spark.createDataFrame([(k, t, flag[(k, t)]) for k, t in rows], "key string, t long, f boolean")
+    got = with_recent_prev(df, "key", "t", {"all": F.lit(True), "f": F.col("f")}, within=4,
+                           bucket_ticks=5).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        same = sorted(t for k, t in rows if k == r["key"])
+        for name, pool in (("all", same), ("f", [t for t in same if flag[(r["key"], t)]])):
+            true_prev = max([t for t in pool if t < r["t"]], default=None)
+            if true_prev is not None and r["t"] - true_prev <= 4:
+                assert r[f"prev_{name}"] == true_prev
+            else:
+                assert r[f"prev_{name}"] is None or r[f"prev_{name}"] < r["t"] - 4

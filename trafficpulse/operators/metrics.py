@@ -84,8 +84,9 @@ def event_tick_table(session_ticks: DataFrame, cfg: MetricsConfig,
     """Tick table of the event clock from :func:`event_session_ticks`.
 
     One ordered pass finds, per session row, the previous request tick and the previous
-    error tick; each row then yields its count row and the +1/-1 edges of its session
-    span and error span, all summed per tick in one aggregation.
+    error tick within the window; each row then yields its count row and the +1/-1 edges
+    of its session span and error span, all summed per tick in one aggregation.  The
+    session-tick table is read once, so it needs no materialising.
     """
     n = cfg.window_ticks
     flags = {}
@@ -95,7 +96,7 @@ def event_tick_table(session_ticks: DataFrame, cfg: MetricsConfig,
         flags["err"] = F.col("n_err") > 0
     d = session_ticks
     if flags:
-        d = spans.with_flagged_neighbours(session_ticks, "session_id", "k", flags, prev=True, nxt=False)
+        d = spans.with_recent_prev(session_ticks, "session_id", "k", flags, within=n)
     k = F.col("k")
     end_next = k + n + 1
     items = []

@@ -99,6 +99,31 @@ def with_flagged_neighbours(df: DataFrame, key: str, tick: str, flags: dict,
     return d.select(*keep, *out)
 
 
+def with_recent_prev(df: DataFrame, key: str, tick: str, flags: dict, within: int,
+                     bucket_ticks: int = DEFAULT_BUCKET_TICKS) -> DataFrame:
+    """For each named flag, add ``prev_<name>``: the previous flagged tick of the same key
+    when it lies at most ``within`` ticks back; otherwise the result is null or an older
+    tick, which callers must treat alike (the event clock does: such a tick no longer
+    overlaps the current row's window).
+
+    Rows in the last ``within`` ticks of their bucket are copied into the next bucket as
+    markers, so one window partitioned by (key, bucket) sees every neighbour that matters,
+    with no per-bucket summary or join.  Adds ``within / bucket_ticks`` extra rows.
+    """
+    size = max(bucket_ticks, within + 1)
+    t = F.col(tick)
+    bucket = floor_div(t, size)
+    near_end = (t - bucket * size) >= (size - within)
+    copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    d = df.withColumn("_rp_marker", F.explode(copies)).withColumn(
+        "_rp_bucket", bucket + F.col("_rp_marker").cast("long"))
+    before = Window.partitionBy(key, "_rp_bucket").orderBy(tick).rowsBetween(
+        Window.unboundedPreceding, -1)
+    out = [F.last(F.when(cond, t), ignorenulls=True).over(before).alias(f"prev_{name}")
+           for name, cond in flags.items()]
+    return d.select(*df.columns, "_rp_marker", *out).filter(~F.col("_rp_marker")).drop("_rp_marker")
+
+
 def arrival_spans(last_rows: DataFrame, window_ticks: int, key: str = "session_id",
                   tick: str = "a", last_tick: str = "last_t",
                   bucket_ticks: int = DEFAULT_BUCKET_TICKS) -> DataFrame:
