@@ -193,6 +193,23 @@ def arrival_active_spans(session_ticks: DataFrame, cfg: MetricsConfig) -> DataFr
         session_ticks.filter(F.col("last_t").isNotNull()), cfg.window_ticks)
 
 
+def _with_next_ticks(session_ticks: DataFrame, flags: dict, window_ticks: int) -> DataFrame:
+    """Next arrival tick per flag, as far ahead as any span can reach.
+
+    A row's span ends by its expiry, ``last_t + window`` ticks, so only a next arrival
+    before that matters.  When the farthest expiry lies within one bucket of every row's
+    arrival tick (always, unless event times run more than a bucket ahead of arrivals),
+    marker rows give it in one windowed pass; otherwise the exact per-bucket summary is
+    used.  The reach is one aggregate over the (materialised) session-tick table.
+    """
+    reach = F.greatest(F.col("last_t"), F.coalesce(F.col("last_err_t"), F.col("last_t"))) + window_ticks
+    far = session_ticks.agg(F.max(reach - F.col("a")).alias("far")).first()["far"]
+    within = max(window_ticks, far or 0)
+    if within < spans.DEFAULT_BUCKET_TICKS:
+        return spans.with_near_next(session_ticks, "session_id", "a", flags, within=within)
+    return spans.with_flagged_neighbours(session_ticks, "session_id", "a", flags, prev=False, nxt=True)
+
+
 def arrival_tick_table(session_ticks: DataFrame, cfg: MetricsConfig,
                        active: bool = True, errors: bool = True, counts: bool = True) -> DataFrame:
     """Tick table of the arrival clock from :func:`arrival_session_ticks`.
@@ -209,7 +226,7 @@ def arrival_tick_table(session_ticks: DataFrame, cfg: MetricsConfig,
         flags["err"] = F.col("last_err_t").isNotNull()
     d = session_ticks
     if flags:
-        d = spans.with_flagged_neighbours(session_ticks, "session_id", "a", flags, prev=False, nxt=True)
+        d = _with_next_ticks(session_ticks, flags, n)
     a = F.col("a")
     items = []
     if counts:
