@@ -162,54 +162,66 @@ def _parsed(spark, data_dir):
 
 
 def active_sessions_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions active per second on the arrival clock, with the live job's late-data rules."""
     return arrival_session_series(spark, _archive(spark, data_dir), ARCHIVE_KEY)
 
 
 def error_per_second_wired_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions with a recent error per second on the arrival clock."""
     req = _archive(spark, data_dir)
     errors = req.filter(is_error(F.col("response_code"), WIRED.min_error_status))
     return arrival_session_series(spark, errors, ARCHIVE_KEY, name="error_per_second")
 
 
 def request_counts_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per arrival second whose event time lies in that second."""
     return arrival_counts(_archive(spark, data_dir), ARCHIVE_KEY, WIRED, None, "request_per_second")
 
 
 def sub_per_second_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """/sub requests per arrival second whose event time lies in that second."""
     return arrival_counts(_archive(spark, data_dir), ARCHIVE_KEY, WIRED,
                           is_section(F.col("url"), WIRED.url_prefix), "sub_per_second")
 
 
 def error_per_second_named_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error responses per arrival second whose event time lies in that second."""
     return arrival_counts(_archive(spark, data_dir), ARCHIVE_KEY, WIRED,
                           is_error(F.col("response_code"), WIRED.min_error_status), "error_per_second")
 
 
 def session_activity_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sessions the arrival-clock count includes at each second."""
     return active_session_detail(_archive(spark, data_dir), ARCHIVE_KEY)
 
 
 def session_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the event time of its last-arrived fresh request."""
     return last_seen(_archive(spark, data_dir), ARCHIVE_KEY)
 
 
 def clock_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active sessions per second on the event clock against the arrival clock."""
     return compare_clocks(spark, _archive(spark, data_dir), ARCHIVE_KEY)
 
 
 def stats_arrival_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of the live job: per-second stats as wired on the arrival clock."""
     return arrival_stats(spark, _parsed(spark, data_dir), RECORD_KEY, WIRED)
 
 
 def stats_arrival_as_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second stats on the arrival clock with requests and errors as named."""
     return arrival_stats(spark, _parsed(spark, data_dir), RECORD_KEY, NAMED)
 
 
 def late_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival second, parsed records and how many each lateness rule ignores."""
     return lateness_accounting(tables.log_records(spark, data_dir))
 
 
 def stats_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stats rows a stopped job must write after restarting from the group's committed positions."""
     return resume_stats(spark, tables.log_records(spark, data_dir),
                         tables.consumer_offsets(spark, data_dir))
 

@@ -147,80 +147,98 @@ def _archive(spark, data_dir):
 
 
 def active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions with a request in the trailing 30 s, per second with any (event clock)."""
     return session_series(spark, _archive(spark, data_dir), ARCHIVE_KEY)
 
 
 def request_per_second_wired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request metric as the job wires it: a copy of the 30 s distinct-session count."""
     return session_series(spark, _archive(spark, data_dir), ARCHIVE_KEY, name="request_per_second")
 
 
 def error_per_second_wired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error metric as wired: distinct sessions with an error response in the trailing 30 s."""
     req = _archive(spark, data_dir)
     errors = req.filter(is_error(F.col("response_code"), WIRED.min_error_status))
     return session_series(spark, errors, ARCHIVE_KEY, name="error_per_second")
 
 
 def sub_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests to the /sub section per second, by event time."""
     return count_series(_archive(spark, data_dir), ARCHIVE_KEY, WIRED,
                         is_section(F.col("url"), WIRED.url_prefix), "sub_per_second")
 
 
 def request_per_second_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All requests per second, by event time (the request metric as its name says)."""
     return count_series(_archive(spark, data_dir), ARCHIVE_KEY, WIRED, None, "request_per_second")
 
 
 def error_per_second_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error responses (status >= 400) per second, by event time."""
     return count_series(_archive(spark, data_dir), ARCHIVE_KEY, WIRED,
                         is_error(F.col("response_code"), WIRED.min_error_status), "error_per_second")
 
 
 def stats_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second stats as wired from the parsed request archive, every second, zeros included."""
     return stats(spark, _archive(spark, data_dir), ARCHIVE_KEY, WIRED)
 
 
 def stats_from_archive_as_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second stats from the request archive with requests and errors counted in their own second."""
     return stats(spark, _archive(spark, data_dir), ARCHIVE_KEY, NAMED)
 
 
 def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four per-second series tagged with their names in one long table."""
     return to_long(stats(spark, _archive(spark, data_dir), ARCHIVE_KEY, WIRED))
 
 
 def stats_coarse_tick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four stats at a one-minute tick with a 30-minute session timeout, for coarse dashboards."""
     cfg = MetricsConfig(tick_seconds=60, timeout_seconds=1800)
     return stats(spark, _archive(spark, data_dir), ARCHIVE_KEY, cfg)
 
 
 def wiring_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request and error metrics as wired and as named, side by side per second."""
     return wiring_diff_frame(spark, _archive(spark, data_dir), ARCHIVE_KEY)
 
 
 def section_hits_per_second(spark: SparkSession, data_dir: str,
                             prefixes: Sequence[str] = ("/main", "/doc", "/sub")) -> DataFrame:
+    """Requests per second for each site section given by URL prefix."""
     return section_hits(_archive(spark, data_dir), ARCHIVE_KEY, prefixes)
 
 
 def approx_active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the trailing-30 s session count, for very large traffic."""
     return approx_sessions(_archive(spark, data_dir))
 
 
 def approx_error_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of sessions with an error in the trailing 30 s."""
     return approx_sessions(_archive(spark, data_dir), errors_only=True, name="error_per_second")
 
 
 def approx_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second stats as wired with approximate session counts and exact /sub counts."""
     return approx_stats_frame(spark, _archive(spark, data_dir), ARCHIVE_KEY)
 
 
 def peak_active_sessions_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak concurrent sessions per hour and the first second reaching it."""
     return peak_sessions(session_series(spark, _archive(spark, data_dir), ARCHIVE_KEY))
 
 
 def stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second stats as wired from stored topic records, by event time (a backfill)."""
     requests = records_to_requests(tables.log_records(spark, data_dir))
     return stats(spark, requests, RECORD_KEY, WIRED)
 
 
 def stats_backfill_as_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill of per-second stats with requests and errors counted in their own second."""
     requests = records_to_requests(tables.log_records(spark, data_dir))
     return stats(spark, requests, RECORD_KEY, NAMED)

@@ -43,40 +43,50 @@ def roundtrip_frame(requests: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ (spark, data_dir) jobs
 
 def ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed request table of the distinct accepted topic records."""
     return ingest.ingest_lines(tables.log_records(spark, data_dir))
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of distinct topic records the parser rejects, with the first reason."""
     return ingest.ingest_rejects(tables.log_records(spark, data_dir))
 
 
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records with redelivered copies removed."""
     return ingest.dedupe_records(tables.log_records(spark, data_dir))
 
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per arrival hour and reason, to watch log quality."""
     return ingest.reject_counts(tables.log_records(spark, data_dir))
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access-log lines of the archived requests, in the form the parser reads."""
     return export_frame(tables.request_archive(spark, data_dir))
 
 
 def export_ingest_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported lines read back through the parser, to check the round trip."""
     return roundtrip_frame(tables.request_archive(spark, data_dir))
 
 
 def sub_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests to the /sub section (case-sensitive prefix)."""
     return distinct_by(_section(tables.request_archive(spark, data_dir)), ["seq"])
 
 
 def error_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests answered with status 400 or more."""
     return distinct_by(_errors(tables.request_archive(spark, data_dir)), ["seq"])
 
 
 def fresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests at most 30 s old on arrival (future-dated ones pass)."""
     return distinct_by(_fresh(tables.request_archive(spark, data_dir)), ["seq"])
 
 
 def on_time_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose event time lies in the second they arrive in."""
     return distinct_by(_on_time(tables.request_archive(spark, data_dir)), ["seq"])

@@ -58,14 +58,17 @@ def default_range(records: DataFrame, minutes_in: int = 10, minutes_long: int =
 # ------------------------------------------------------------ (spark, data_dir) jobs
 
 def metrics_max_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (second, metric), the largest emitted value."""
     return merge.max_merge(tables.metric_emissions(spark, data_dir))
 
 
 def metrics_widen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per second with a column per metric, merged by maximum, absent ones 0."""
     return merge.widen(tables.metric_emissions(spark, data_dir))
 
 
 def emission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds where a metric was emitted several times with different values."""
     return merge.conflicts(tables.metric_emissions(spark, data_dir))
 
 
@@ -76,11 +79,13 @@ def _seeded_folder(spark: SparkSession, data_dir: str, name: str) -> sinks.Stats
 
 
 def stats_folder_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged, widened emissions upserted into a stats folder that holds the current table."""
     folder = _seeded_folder(spark, data_dir, "stats-folder")
     return emissions_upsert_folder(spark, tables.metric_emissions(spark, data_dir), folder, 1)
 
 
 def emissions_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The output half of the job: emissions merged by maximum, widened and upserted by second."""
     folder = _seeded_folder(spark, data_dir, "stats-table")
     return emissions_upsert_folder(spark, tables.metric_emissions(spark, data_dir), folder, 1)
 
@@ -109,14 +114,17 @@ def stats_db_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stats table gap-filled to every second between its first and last row."""
     return gaps.dense(spark, tables.stats_table(spark, data_dir))
 
 
 def stats_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing seconds in the stats table, for backfilling."""
     return gaps.gap_runs(tables.stats_table(spark, data_dir))
 
 
 def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived requests published as one keyless line each to a text folder (or a topic)."""
     require_utc(spark)
     path = scratch_path(spark, "published-lines")
     sinks.publish_lines(export_frame(tables.request_archive(spark, data_dir)), text_path=path)
@@ -124,6 +132,7 @@ def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recomputed stats for one ten-minute range, by event time."""
     records = tables.log_records(spark, data_dir)
     start, end = default_range(records)
     return backfill_range(spark, records, start, end)
