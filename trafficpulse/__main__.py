@@ -1,6 +1,6 @@
 """Run one job by name and write its result as Parquet.
 
-    spark-submit --py-files trafficpulse.zip -m trafficpulse stats_backfill \\
+    spark-submit --py-files trafficpulse.zip trafficpulse/__main__.py stats_backfill \\
         --data-dir /data/weblog --out /data/out/stats_backfill
 
 (or ``python -m trafficpulse ...`` for a local session).  ``--list`` prints the jobs.
