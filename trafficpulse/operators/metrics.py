@@ -184,10 +184,27 @@ def arrival_session_ticks(records: DataFrame, order_cols: Sequence[str],
             F.count_if(F.col("on_time") & F.col("is_err")).alias("c_err"),
             F.max_by("t", F.when(F.col("fresh"), order)).alias("last_t"),
             F.max_by("t", F.when(F.col("fresh") & F.col("is_err"), order)).alias("last_err_t"),
+            F.max(F.when(F.col("fresh"), order)).alias("last_ord"),
+            F.max(F.when(F.col("fresh") & F.col("is_err"), order)).alias("last_err_ord"),
         )
     )
 
 
+def merge_session_ticks(*tables: DataFrame) -> DataFrame:
+    """Combine per-(session, arrival tick) tables of disjoint record sets, as one table of
+    all their records would be: counts add, and the later-arrived last row wins."""
+    merged = tables[0]
+    for t in tables[1:]:
+        merged = merged.unionByName(t)
+    return merged.groupBy("session_id", "a").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("c_rows", "c_req", "c_sub", "c_err")],
+        F.max_by("last_t", "last_ord").alias("last_t"),
+        F.max_by("last_err_t", "last_err_ord").alias("last_err_t"),
+        F.max("last_ord").alias("last_ord"),
+        F.max("last_err_ord").alias("last_err_ord"),
+    )
+
+
 def arrival_active_spans(session_ticks: DataFrame, cfg: MetricsConfig) -> DataFrame:
     return spans.arrival_spans(
         session_ticks.filter(F.col("last_t").isNotNull()), cfg.window_ticks)

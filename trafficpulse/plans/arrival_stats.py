@@ -59,8 +59,15 @@ def arrival_stats(spark: SparkSession, records: DataFrame, order_cols: Sequence[
     """The four metrics on the arrival clock from the first arrival tick + 1 (or
     ``first_tick``) through the last tick with a non-zero value (or ``through_tick`` if
     later, as a live job does when the clock runs on without input), zeros included."""
-    wired = cfg.wiring == "as_wired"
     st = series.materialize(metrics.arrival_session_ticks(records, order_cols, cfg))
+    return stats_from_session_ticks(spark, st, cfg, first_tick, through_tick)
+
+
+def stats_from_session_ticks(spark: SparkSession, st: DataFrame, cfg: MetricsConfig = WIRED,
+                             first_tick: int | None = None,
+                             through_tick: int | None = None) -> DataFrame:
+    """:func:`arrival_stats` from a (materialised) per-(session, arrival tick) table."""
+    wired = cfg.wiring == "as_wired"
     ticks = series.materialize(metrics.arrival_tick_table(st, cfg, errors=wired))
     if wired:
         last = metrics.last_active_tick(["m_active", "m_error"], ["c_sub"])

@@ -7,9 +7,11 @@ micro-batch to :meth:`ArrivalStreamJob.process_batch`:
 
 1. Parse; rejects go to the quarantine folder, accepted rows to the request log, both
    written per batch id (a replayed batch overwrites its own output).
-2. Combine the new rows with the *live rows* kept from earlier batches: only rows that
-   can still change a second at or after the arrival low-water mark.  A session's state
-   is dropped once it can no longer count.
+2. Collapse the new rows to one row per (session, arrival tick) (counts, and the last
+   fresh and last fresh error row with their arrival order) and merge them into the
+   *live ticks* kept from earlier batches: only those that can still change a second at
+   or after the arrival low-water mark.  A session's state is dropped once it can no
+   longer count.
 3. Recompute the seconds the new rows can change, from their first arrival second (or
    right after the last second already written) to the last non-zero second, with the
    batch replay functions, and write them as this batch's run of each output folder.
@@ -30,9 +32,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from trafficpulse.config import MetricsConfig
 from trafficpulse.functions.timecols import floor_div, micros
-from trafficpulse.operators import ingest, metrics, spans
+from trafficpulse.operators import ingest, metrics, series, spans
 from trafficpulse.operators.ingest import RECORD_KEY
-from trafficpulse.plans.arrival_stats import arrival_stats
+from trafficpulse.plans.arrival_stats import stats_from_session_ticks
 from trafficpulse.schema import PARSED_RECORDS, STATS
 from trafficpulse.streaming.tick_folder import TickFolder
 
@@ -125,13 +127,14 @@ class ArrivalStreamJob:
         return f"{self.path(name)}/batch={int(batch_id):012d}"
 
     def _read_state(self, spark: SparkSession, batch_id: int):
-        """State written by the previous micro-batch (every batch writes one, empty or not)."""
+        """State written by the previous micro-batch (every batch writes one, empty or not):
+        the live per-(session, arrival tick) rows and the last written and arrival ticks."""
         if batch_id == 0:
             return None, None
         prev = batch_id - 1
         meta = spark.read.schema(META).parquet(self._batch("state_meta", prev)).first()
-        rows = spark.read.schema(PARSED_RECORDS).parquet(self._batch("state_rows", prev))
-        return rows, meta
+        ticks = spark.read.parquet(self._batch("state_ticks", prev))
+        return ticks, meta
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -144,15 +147,17 @@ class ArrivalStreamJob:
         rejects.write.mode("overwrite").parquet(self._batch("rejects", batch_id))
         parsed.write.mode("overwrite").parquet(self._batch("requests", batch_id))
         new = spark.read.schema(PARSED_RECORDS).parquet(self._batch("requests", batch_id))
-        state_rows, meta = self._read_state(spark, batch_id)
+        state_ticks, meta = self._read_state(spark, batch_id)
 
         a_tick = floor_div(micros("arrival_ts"), cfg.tick_us)
         got = new.agg(F.min(a_tick).alias("lo"), F.max(a_tick).alias("max_a")).first()
-        rows = new if state_rows is None else state_rows.unionByName(new)
+        fresh_ticks = metrics.arrival_session_ticks(new, RECORD_KEY, cfg)
+        merged = fresh_ticks if state_ticks is None else metrics.merge_session_ticks(state_ticks, fresh_ticks)
+        rows = series.materialize(merged)
         prev_hi = meta["hi"] if meta is not None else None
         prev_max_a = meta["max_a"] if meta is not None else None
         if got["lo"] is None and (now is None or prev_hi is None or now <= prev_hi):
-            rows.write.mode("overwrite").parquet(self._batch("state_rows", batch_id))
+            rows.write.mode("overwrite").parquet(self._batch("state_ticks", batch_id))
             spark.createDataFrame([(prev_hi, prev_max_a)], META).write.mode("overwrite").parquet(
                 self._batch("state_meta", batch_id))
             return
@@ -173,38 +178,38 @@ class ArrivalStreamJob:
     def _write_outputs(self, spark: SparkSession, rows: DataFrame, lo: int, batch_id: int,
                        now: int | None = None) -> int | None:
         cfg = self.cfg
-        stats = arrival_stats(spark, rows, RECORD_KEY, cfg, first_tick=lo, through_tick=now)
+        stats = stats_from_session_ticks(spark, rows, cfg, first_tick=lo, through_tick=now)
         stats = stats.checkpoint(eager=True)
         last = stats.agg(F.max(floor_div(micros("ts"), cfg.tick_us)).alias("hi")).first()["hi"]
         covered = stats.select("ts")
         if "stats" in self.outputs:
             self.stats.write(stats, covered, batch_id)
         if "counts" in self.outputs:
-            st = metrics.arrival_session_ticks(rows, RECORD_KEY, cfg)
-            counts = st.groupBy((F.col("a") + 1).alias("tick")).agg(
+            counts = rows.groupBy((F.col("a") + 1).alias("tick")).agg(
                 F.sum("c_req").alias("request_per_second"), F.sum("c_sub").alias("sub_per_second"))
             counts = counts.filter(F.col("tick") >= lo).select(
                 F.timestamp_seconds(F.col("tick") * cfg.tick_seconds).alias("ts"),
                 F.col("request_per_second").cast("long"), F.col("sub_per_second").cast("long"))
             self.counts.write(counts, covered, batch_id)
         if "sessions" in self.outputs:
-            st = metrics.arrival_session_ticks(rows, RECORD_KEY, cfg)
-            detail = spans.explode_spans(metrics.arrival_active_spans(st, cfg))
+            detail = spans.explode_spans(metrics.arrival_active_spans(rows, cfg))
             detail = detail.filter(F.col("tick") >= lo).select(
                 F.timestamp_seconds(F.col("tick") * cfg.tick_seconds).alias("ts"), "session_id")
             self.sessions.write(detail, covered, batch_id)
         return last
 
     def _write_state(self, spark: SparkSession, rows: DataFrame, max_a: int, hi, batch_id: int) -> None:
-        """Keep the rows that can still change a second after the low-water mark, and every
-        later-arriving row (they cut the spans of the kept ones)."""
+        """Keep the (session, arrival tick) rows that can still change a second after the
+        low-water mark, and every later one (they cut the spans of the kept ones).  A
+        session keeps at most one row per arrival tick, however busy it is, and its rows
+        are dropped once they can no longer count."""
         cfg = self.cfg
         threshold = max_a - self.grace_seconds // cfg.tick_seconds
-        a_tick = floor_div(micros("arrival_ts"), cfg.tick_us)
-        reach = F.greatest(floor_div(micros("ts"), cfg.tick_us) + cfg.window_ticks, a_tick + 1)
-        cutoff = rows.filter(reach >= threshold).agg(F.min(a_tick).alias("c")).first()["c"]
-        keep = rows.filter(a_tick >= cutoff) if cutoff is not None else rows.limit(0)
-        keep.write.mode("overwrite").parquet(self._batch("state_rows", batch_id))
+        reach = F.greatest(F.col("a") + 1, F.col("last_t") + cfg.window_ticks,
+                           F.col("last_err_t") + cfg.window_ticks)
+        cutoff = rows.filter(reach >= threshold).agg(F.min("a").alias("c")).first()["c"]
+        keep = rows.filter(F.col("a") >= cutoff) if cutoff is not None else rows.limit(0)
+        keep.write.mode("overwrite").parquet(self._batch("state_ticks", batch_id))
         spark.createDataFrame([(hi, max_a)], META).write.mode("overwrite").parquet(
             self._batch("state_meta", batch_id))
 
