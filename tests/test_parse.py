@@ -86,3 +86,18 @@ def test_export_round_trip(spark, data_root):
     cols = ["seq", "ip_addr", "ts", "method", "url", "response_code", "response_time", "session_id"]
     original = req.select(*cols).dropDuplicates(["seq"])
     assert back.select(*cols).exceptAll(original).count() == 0
+
+
+def test_export_text_is_utc_in_any_session_zone(spark):
+    from trafficpulse.functions.lines import format_line
+    import pyspark.sql.functions as F
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23, 59, 59, 999999, tzinfo=dt.timezone.utc),)], "ts timestamp")
+        c = F.lit
+        line = df.select(format_line(c("ip"), F.col("ts"), c("GET"), c("/x"), c(200), c(None).cast("int"), c("s")).alias("v"))
+        value = line.first()["v"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert value == "ip 2024-01-01T23:59:59.999Z GET /x 200 - s"

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trafficpulse.functions.timecols import truncate_to_millis
+from trafficpulse.functions.timecols import truncate_to_millis, utc_text
 
 # Reasons a record is rejected, in the order they are tested.
 MISSING_FIELD = "missing_field"
@@ -35,8 +35,6 @@ EVENT_TIME_SHAPE = (
 MINUTE_ONLY = r"^(.{16})([Z+-])"
 # An optionally signed decimal integer with ASCII digits; leading zeros allowed.
 INTEGER_SHAPE = r"\A[+-]?[0-9]+\z"
-# Format of event times on export: UTC, seconds and milliseconds always written.
-EXPORT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
 N_FIELDS = 7
 
@@ -105,10 +103,10 @@ def format_line(ip_addr: Column, ts: Column, method: Column, url: Column,
                 response_code: Column, response_time: Column, session_id: Column) -> Column:
     """Access-log line of a typed request; ``-`` stands for a missing response time.
 
-    The event time is written in UTC with seconds and milliseconds, so it needs a
-    session time zone of UTC (see ``trafficpulse.session``).
+    The event time is written in UTC with seconds and milliseconds, in any session
+    time zone.
     """
-    when_text = F.concat(F.date_format(ts, EXPORT_TIME_PATTERN), F.lit("Z"))
+    when_text = F.concat(utc_text(ts, 3), F.lit("Z"))
     return F.concat_ws(
         " ",
         ip_addr,

@@ -36,3 +36,31 @@ def tick_to_ts(tick: Column | str, tick_seconds: int) -> Column:
 def truncate_to_millis(ts: Column) -> Column:
     """Truncate a timestamp to millisecond precision."""
     return F.timestamp_millis(F.unix_millis(ts))
+
+
+def utc_text(ts: Column, fraction_digits: int = 3, sep: str = "T") -> Column:
+    """``yyyy-MM-dd<sep>HH:mm:ss.<fraction>`` of a timestamp in UTC, whatever the session
+    time zone: the date comes from the day number and the time from integer fields of the
+    epoch microseconds, so no zone rules are involved.  The fraction is truncated."""
+    us = micros(ts)
+    day = floor_div(us, 86_400_000_000)
+    of_day = us - day * F.lit(86_400_000_000)
+
+    def two(v: Column) -> Column:
+        return F.lpad(v.cast("string"), 2, "0")
+
+    hours = floor_div(of_day, 3_600_000_000)
+    minutes = floor_div(of_day, 60_000_000) - hours * 60
+    seconds = floor_div(of_day, 1_000_000) - floor_div(of_day, 60_000_000) * 60
+    fraction = floor_div(F.pmod(of_day, F.lit(1_000_000)), 10 ** (6 - fraction_digits))
+    return F.concat(
+        F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"), F.lit(sep),
+        two(hours), F.lit(":"), two(minutes), F.lit(":"), two(seconds), F.lit("."),
+        F.lpad(fraction.cast("string"), fraction_digits, "0"),
+    )
+
+
+def floor_to(ts: Column, seconds: int) -> Column:
+    """``ts`` floored to a multiple of ``seconds`` since the epoch (UTC hours for 3600),
+    independent of the session time zone."""
+    return F.timestamp_seconds(floor_div(micros(ts), seconds * 1_000_000) * seconds)

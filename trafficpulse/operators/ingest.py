@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficpulse.functions import lines
+from trafficpulse.functions.timecols import floor_to
 
 RECORD_KEY = ("topic_partition", "msg_offset")
 
@@ -58,11 +59,11 @@ def ingest_rejects(records: DataFrame) -> DataFrame:
     return dedupe_records(reject_records(records))
 
 
-def reject_counts(records: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Rejected records per arrival hour and reason (each record once)."""
+def reject_counts(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Rejected records per arrival hour (UTC) and reason (each record once)."""
     return (
         ingest_rejects(records)
-        .groupBy(F.date_trunc(bucket, "arrival_ts").alias(bucket), "reject_reason")
+        .groupBy(floor_to(F.col("arrival_ts"), bucket_seconds).alias("hour"), "reject_reason")
         .agg(F.count(F.lit(1)).alias("rejects"))
     )
 

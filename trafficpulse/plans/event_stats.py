@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficpulse.config import MetricsConfig
+from trafficpulse.functions.timecols import floor_to
 from trafficpulse.operators import metrics, series
 from trafficpulse.operators.filters import is_error, is_section
 from trafficpulse.operators.ingest import RECORD_KEY, parse_records
@@ -121,13 +122,13 @@ def approx_stats_frame(spark: SparkSession, requests: DataFrame, key_cols: Seque
     )
 
 
-def peak_sessions(active: DataFrame, unit: str = "hour") -> DataFrame:
-    """Peak of a per-second session series per hour; a second T belongs to the hour of
-    ``T - 1 s``; ``peak_at`` is the earliest second reaching the peak."""
-    hour = F.date_trunc(unit, F.col("ts") - F.expr("INTERVAL 1 SECOND"))
+def peak_sessions(active: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Peak of a per-second session series per hour (UTC); a second T belongs to the hour
+    of ``T - 1 s``; ``peak_at`` is the earliest second reaching the peak."""
+    hour = floor_to(F.col("ts") - F.expr("INTERVAL 1 SECOND"), bucket_seconds)
     return (
-        active.withColumn(unit, hour)
-        .groupBy(unit)
+        active.withColumn("hour", hour)
+        .groupBy("hour")
         .agg(
             F.max("active_session").alias("peak_active_session"),
             F.max_by("ts", F.struct(F.col("active_session"), -F.unix_micros("ts"))).alias("peak_at"),

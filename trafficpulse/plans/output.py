@@ -14,7 +14,7 @@ from trafficpulse.operators import gaps, merge
 from trafficpulse.operators.ingest import RECORD_KEY, parse_records
 from trafficpulse.plans import event_stats
 from trafficpulse.plans.ingestion import export_frame
-from trafficpulse.session import require_utc, scratch_path
+from trafficpulse.session import scratch_path, ship_package
 from trafficpulse.sources import sinks, tables
 
 SQLITE_STATS_TABLE = (
@@ -95,8 +95,9 @@ def stats_db_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     SQLite stands in for the production database here: it runs inside each process and
     needs no server.  On a cluster pass a connection factory for MySQL or PostgreSQL.
+    The writes run in Python tasks, so the package is shipped to the executors first.
     """
-    require_utc(spark)
+    ship_package(spark)
     path = scratch_path(spark, "stats-db").replace("file:", "", 1)
     import os
     os.makedirs(path, exist_ok=True)
@@ -125,7 +126,6 @@ def stats_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived requests published as one keyless line each to a text folder (or a topic)."""
-    require_utc(spark)
     path = scratch_path(spark, "published-lines")
     sinks.publish_lines(export_frame(tables.request_archive(spark, data_dir)), text_path=path)
     return sinks.read_text_lines(spark, path)

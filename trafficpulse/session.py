@@ -30,13 +30,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
-def require_utc(spark: SparkSession) -> None:
-    """Fail fast when wall-clock text would be written in another zone."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    if tz not in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
-        raise ValueError(f"spark.sql.session.timeZone must be UTC, not {tz!r}")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names (``spark.checkpoint.dir``)."""
     root = spark.sparkContext.getCheckpointDir()

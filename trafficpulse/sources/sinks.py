@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from trafficpulse.config import DB_BATCH_INTERVAL_MS, DB_BATCH_ROWS, DB_MAX_RETRIES, METRICS
+from trafficpulse.functions.timecols import utc_text
 from trafficpulse.schema import STATS
 
 RUN_COLUMN = "run"
@@ -93,7 +94,7 @@ def _partition_writer(connect: Callable, statement: str, batch_rows: int, interv
             for row in rows:
                 if not batch:
                     started = time.monotonic()
-                batch.append(tuple(_db_value(row[c]) for c in columns))
+                batch.append(tuple(row[c] for c in columns))
                 waited_ms = (time.monotonic() - started) * 1000
                 if len(batch) >= batch_rows or waited_ms >= interval_ms:
                     _flush(conn, statement, batch, max_retries)
@@ -105,13 +106,6 @@ def _partition_writer(connect: Callable, statement: str, batch_rows: int, interv
     return write
 
 
-def _db_value(v):
-    # Timestamps are written as UTC text with microseconds, which every DB-API driver binds.
-    if hasattr(v, "strftime"):
-        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return v
-
-
 def upsert_dbapi(rows: DataFrame, connect: Callable[[], object], dialect: str = "mysql",
                  table: str = "stats", batch_rows: int = DB_BATCH_ROWS,
                  batch_interval_ms: int = DB_BATCH_INTERVAL_MS,
@@ -126,6 +120,8 @@ def upsert_dbapi(rows: DataFrame, connect: Callable[[], object], dialect: str =
     """
     statement = UPSERT_STATEMENTS[dialect].format(table=table)
     columns = STATS.fieldNames()
+    # Seconds are bound as UTC text, formatted on the JVM side in any session time zone.
+    rows = rows.withColumn("ts", utc_text(F.col("ts"), 6, " "))
     rows.select(*columns).foreachPartition(
         _partition_writer(connect, statement, batch_rows, batch_interval_ms, max_retries, columns))
 
