@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding from a table of ranks.
 
 A piece of text is tokenised without replaying its merges.  An Aho-Corasick automaton over the
-vocabulary (bytes mapped to Latin-1 characters) gives the longest token at each position, and
+vocabulary (bytes mapped to Latin-1 characters) gives the longest match at a position, and
 the encoder walks forward with longest matches, falling back to shorter ones.  Two tokens may
 stand side by side exactly when merging their joint bytes gives these two tokens again; a
 sequence in which all neighbours may is the one that the merges produce.  These answers are
@@ -40,10 +40,11 @@ class ByteBPE:
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
-        self.automaton = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), rank)
-        self.automaton.make_automaton()
+        self.longest = max(map(len, ranks))
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in ranks:
+            automaton.add_word(token.decode("latin-1"))
+        self.longest_prefix = automaton.longest_prefix
         self.fits: dict[tuple[int, int], bool] = {}
         self.encoded: dict[str, bytes] = {}
 
@@ -59,41 +60,38 @@ class ByteBPE:
 
     def _fit(self, left: int, right: int) -> bool:
         """Whether the merges leave ``left`` and ``right`` as neighbours (left -1: right alone)."""
-        known = self.fits.get((left, right))
-        if known is None:
-            tokens = [right] if left < 0 else [left, right]
-            known = self.merged(b"".join(self.bytes_of[t] for t in tokens)) == tokens
-            if len(self.fits) >= _MEMO_ENTRIES:
-                self.fits.clear()
-            self.fits[left, right] = known
-        return known
+        tokens = [right] if left < 0 else [left, right]
+        fit = self.merged(b"".join(self.bytes_of[t] for t in tokens)) == tokens
+        if len(self.fits) >= _MEMO_ENTRIES:
+            self.fits.clear()
+        self.fits[left, right] = fit
+        return fit
 
     def encode_piece(self, data: bytes) -> list[int]:
         """Tokens of one piece of the split pattern."""
-        if data in self.ranks:
-            return [self.ranks[data]]
-        longest = [0] * len(data)
-        for end, rank in self.automaton.iter(data.decode("latin-1")):
-            size = len(self.bytes_of[rank])
-            longest[end + 1 - size] = max(longest[end + 1 - size], size)
-        dead = bytearray(len(data) + 1)          # positions from which no tokenisation goes on
+        ranks, fits, bytes_of = self.ranks, self.fits, self.bytes_of
+        if data in ranks:
+            return [ranks[data]]
+        letters, reach, match = data.decode("latin-1"), self.longest, self.longest_prefix
+        dead = set()                             # positions from which no tokenisation goes on
         tokens: list[int] = []
-        at, size = 0, longest[0]
-        while at < len(data):
-            left = tokens[-1] if tokens else -1
+        at, size, left, end = 0, match(letters[:reach]), -1, len(data)
+        while at < end:
             while size:
-                token = self.ranks.get(data[at:at + size])
-                if token is not None and not dead[at + size] and self._fit(left, token):
-                    break
+                token = ranks.get(data[at:at + size])
+                if token is not None and at + size not in dead:
+                    fit = fits.get((left, token))
+                    if self._fit(left, token) if fit is None else fit:
+                        break
                 size -= 1
             if size:
                 tokens.append(token)
-                at += size
-                size = longest[at] if at < len(data) else 0
+                at, left = at + size, token
+                size = match(letters[at:at + reach])
             else:                                # step back and try the next shorter match
-                dead[at] = 1
-                size = len(self.bytes_of[tokens.pop()])
-                at -= size
+                dead.add(at)
+                size = len(bytes_of[tokens.pop()])
+                at, left = at - size, tokens[-1] if tokens else -1
         return tokens
 
     def encode(self, text: str) -> bytes:

@@ -9,6 +9,8 @@ prefix of one more epoch, in an order seeded per epoch.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,8 +21,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
-    """Weight of a node among its siblings: as given for its value, else 1."""
-    out = F.lit(1.0)
+    """Weight of a node among its siblings: as given for its value, else 1.
+
+    On a level without any weights, nodes weigh as much as they hold.
+    """
+    out = F.lit(1.0) if level in weights else F.col("room")
     for value, weight in weights.get(level, {}).items():
         out = F.when(F.col(level) == value, float(weight)).otherwise(out)
     return out
@@ -38,6 +43,7 @@ def _share_out(nodes: DataFrame, parents: list[str], level: str) -> DataFrame:
     onward = ranked.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     full = F.col("room") * F.col("later_weight") <= F.col("weight") * (F.col("budget") - F.col("earlier_room"))
     return (nodes.where("weight > 0")
+            .withColumn("share", F.col("share") * F.col("weight") / F.sum("weight").over(family))
             .withColumn("earlier_room", F.coalesce(F.sum("room").over(up_to), F.lit(0.0)))
             .withColumn("later_weight", F.sum("weight").over(onward))
             .withColumn("full", full)
@@ -50,8 +56,11 @@ def _share_out(nodes: DataFrame, parents: list[str], level: str) -> DataFrame:
 
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]],
                  total: Column, max_epochs: float) -> DataFrame:
-    """Token budget of each leaf (columns ``levels`` and ``tokens``), shared out from the root."""
-    known = leaves.groupBy().agg(total.cast("double").alias("budget"))
+    """Token budget of each leaf (columns ``levels`` and ``tokens``), shared out from the root.
+
+    Column ``share`` is the leaf's part of the whole by weights alone.
+    """
+    known = leaves.groupBy().agg(total.cast("double").alias("budget"), F.lit(1.0).alias("share"))
     plan = None
     for depth, level in enumerate(levels):
         path, parents = levels[:depth + 1], levels[:depth]
@@ -60,7 +69,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         if plan is None:
             nodes = nodes.crossJoin(F.broadcast(known))          # one row: the total
         else:
-            above = plan.select(*[F.col(c).alias(f"up_{c}") for c in parents], "budget")
+            above = plan.select(*[F.col(c).alias(f"up_{c}") for c in parents], "budget", "share")
             same = [F.col(c).eqNullSafe(F.col(f"up_{c}")) for c in parents]
             nodes = nodes.join(above, same).drop(*[f"up_{c}" for c in parents])
         plan = _share_out(nodes, parents, level).drop("room", "weight")
@@ -73,13 +82,15 @@ def _epoch_order(id_col: str, epoch: Column, seed: int) -> Column:
 
 def plan_mixture(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]] | None = None,
                  total_tokens: int | None = None, max_epochs: float = 4.0, seed: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+                 id_col: str = "doc_id", text_col: str = "text", keep_all: bool = False) -> tuple[DataFrame, DataFrame]:
     """Budgets and cuts of every leaf, and the documents' token counts behind them.
 
     Returns (leaves, counted).  leaves: ``levels``, tokens, budget, epochs (whole passes) and
     last_order (the last place in the next epoch's order that is still taken, null for none).
     counted: ``levels``, the id and n_tokens (words) per document.  ``total_tokens`` defaults
-    to the tokens there are.  Weights not given are 1; a node of weight 0 gets nothing.
+    to the tokens there are; with ``keep_all`` it is the least at which every leaf whose weight
+    isn't 0 gets a whole epoch.  On a level with weights, those not given are 1; on one without,
+    nodes weigh as much as they hold.  A node of weight 0 gets nothing.
     """
     counted = cut_lineage(
         docs.select(F.col(id_col).alias("id"), *levels,
@@ -87,13 +98,16 @@ def plan_mixture(docs: DataFrame, levels: list[str], weights: dict[str, dict[str
         "token-counts")
     leaves = cut_lineage(counted.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens")), "leaves")
     total = F.lit(total_tokens) if total_tokens is not None else F.sum("tokens")
-    budgets = leaf_budgets(leaves, levels, weights or {}, total, max_epochs)
 
     def on_leaf(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         right = right.select(*[F.col(c).alias(f"leaf_{c}") if c in levels else c for c in right.columns])
         return (left.join(right, [F.col(c).eqNullSafe(F.col(f"leaf_{c}")) for c in levels], how)
                 .drop(*[f"leaf_{c}" for c in levels]))
 
+    budgets = leaf_budgets(leaves, levels, weights or {}, total, max_epochs)
+    if keep_all:
+        needed = on_leaf(leaves, budgets).agg(F.max(F.col("tokens") / F.col("share"))).first()[0]
+        budgets = leaf_budgets(leaves, levels, weights or {}, F.lit(math.ceil(needed or 0) + 1), max_epochs)
     spent = cut_lineage(
         on_leaf(leaves, budgets, "left")
         .withColumn("budget", F.floor(F.coalesce("budget", F.lit(0.0)) + 1e-6))
@@ -118,7 +132,7 @@ def plan_mixture(docs: DataFrame, levels: list[str], weights: dict[str, dict[str
              .where("so_far <= room").groupBy(*levels).agg(F.max("order").alias("part_order")))
     cuts = on_leaf(whole.select(*levels, "whole_order"), split, "left").select(
         *levels, F.coalesce("part_order", "whole_order").alias("last_order"))
-    return cut_lineage(on_leaf(spent, cuts, "left").drop("rest"), "mixture"), counted
+    return cut_lineage(on_leaf(spent, cuts, "left").drop("rest", "share"), "mixture"), counted
 
 
 def with_copies(docs: DataFrame, leaves: DataFrame, levels: list[str], seed: int = 1,

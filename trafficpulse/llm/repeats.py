@@ -94,7 +94,7 @@ def _candidates(size: int, previous: int, following: int):
         # travels under a key of its own, so a passage of many documents forms no hot key.
         key = np.where(later, mix(hashes ^ mix(doc.view(np.uint64))), hashes)
         return pa.RecordBatch.from_arrays(
-            [pa.array(key.view(np.int64)), pa.array(check.astype(np.uint32).view(np.int32)),
+            [pa.array(key.view(np.int64)), pa.array(check.astype(np.uint16).view(np.int16)),
              pa.array(doc), pa.array(np.where(later, hashes, 0).view(np.int64)),
              pa.array(np.where(later, 2, shared.astype(np.int8)).astype(np.int8))],
             ["key", "check", "doc_id", "hash", "known"])
@@ -126,7 +126,7 @@ def _candidates(size: int, previous: int, following: int):
     return run
 
 
-_ROW = "key bigint, check int, doc_id bigint, hash bigint, known tinyint"
+_ROW = "key bigint, check smallint, doc_id bigint, hash bigint, known tinyint"
 
 
 def _found_by_document(rows: DataFrame, last: bool) -> DataFrame:
@@ -142,7 +142,7 @@ def _found_by_document(rows: DataFrame, last: bool) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_list("h").alias("found")))
 
 
-def _cut(window: int):
+def _cut(window: int, columns: list[str]):
     """Task function: drop the words that the found windows cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,23 +163,25 @@ def _cut(window: int):
                         own = compress(own, ~gone[words.first[i]:words.first[i + 1]])
                     kept.append(b" ".join(own))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.array(np.diff(words.first)),
+                    [*(part.column(c) for c in columns), pa.array(np.diff(words.first)),
                      pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())],
-                    ["doc_id", "n_words", "n_removed", "kept_text"])
+                    [*columns, "n_words", "n_removed", "kept_text"])
 
     return run
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   window: int = 13, shortest: int = 7) -> DataFrame:
+                   window: int = 13, shortest: int = 7, keep_row: bool = False) -> DataFrame:
     """Cut from every text the words that repeat a passage of a document with a smaller id.
 
     Returns one row per input row: doc_id, n_words, n_removed, kept_text (the kept words joined
     by one space).  A null or empty text has no words.  Rows with a null id are returned whole
     and are no source for others.  Rows that share an id are one document: they never repeat
-    each other.  A text shorter than ``window`` words stays whole.  Other columns are ignored.
+    each other.  A text shorter than ``window`` words stays whole.  With ``keep_row`` the input row
+    comes along as the struct column ``row``.
     """
-    docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    row = [F.struct(*docs.columns).alias("row")] if keep_row else []
+    docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *row)
     lengths = level_lengths(window, shortest)
     found = None
     for previous, size, following in zip([0, *lengths], lengths, [*lengths[1:], 0]):
@@ -187,5 +189,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         source = docs if found is None else docs.join(found.hint("shuffle_hash"), "doc_id", "left")
         rows = source.mapInArrow(_candidates(size, previous, following), _ROW)
         found = _found_by_document(rows, last=not following)
+    kept = docs.drop("text").withColumns({"n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint"),
+                                          "kept_text": F.lit("")})
     return docs.join(found.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
-        _cut(window), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+        _cut(window, docs.drop("text").columns), kept.schema)
+
+
+def cut_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+    """The documents without their repeated passages, in the same columns.
+
+    Texts without repeats stay as they are, white space included; n_chars, if there, is brought
+    up to date.  A document of which nothing is left is dropped.
+    """
+    cut = remove_repeats(docs, window=window, keep_row=True).where("n_removed = 0 or n_removed < n_words")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
+    new = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("row.n_chars"))
+           if "n_chars" in docs.columns else None}
+    return cut.select(*[(new[c] if c in new else F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
