@@ -1,11 +1,10 @@
 """Near-duplicate embeddings by product quantisation, with an exact check of every link.
 
 Vectors are scaled to length one and filed in inverted lists by their nearest coarse centre; the
-rest to the centre is coded by subspace.  A vector looks into every list that could hold a
-partner: one whose border with its own list is nearer than the linking distance.  There, table
-look-ups give its distance to each coded vector, and since each code's error is known, a pair is
-set aside only when it can't be close enough.  The cosine of what is left is computed exactly,
-so no link is lost to the index.
+rest to the centre is coded by subspace.  A vector looks into every list whose border with its own
+is near enough for a partner to lie beyond it.  There, table look-ups give its distance to each
+coded vector, and since each code's error is known, a pair is set aside only when it can't be
+close enough.  The cosine of what is left is computed exactly.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from trafficpulse.llm.storage import cut_lineage
 from trafficpulse.llm.vectors import as_matrix, common_length, sample_matrix, usable_vectors
 
 BLOCK_ROWS = 2048
+_FILE_ROWS = 1024
 _SLACK = 1e-9
 
 
@@ -58,14 +58,13 @@ def train(sample: np.ndarray, lists: int, subspaces: int = 8, codes: int = 64) -
     return Codebooks(coarse, spaces, [k_means(rest[:, s], codes) for s in spaces])
 
 
-def _file(books: Codebooks, reach: float):
-    """Task function: a row for each vector's own list, and one for each list it looks into."""
+def _file(books: Codebooks, depth: float):
+    """Task function: a row for each list the vector looks into: its own, and those whose border
+    is at most ``depth`` away."""
 
     def run(frames):
         gaps = np.sqrt(((books.lists[:, None] - books.lists[None]) ** 2).sum(axis=2)) + 1e-300
-        for frame in frames:
-            if not len(frame):
-                continue
+        for frame in (f.iloc[i:i + _FILE_ROWS] for f in frames for i in range(0, len(f), _FILE_ROWS)):
             unit = as_matrix(frame["vec"])
             unit = unit / np.abs(unit).max(axis=1, keepdims=True)
             unit /= np.sqrt((unit ** 2).sum(axis=1, keepdims=True))
@@ -73,7 +72,7 @@ def _file(books: Codebooks, reach: float):
             own = square.argmin(axis=1)
             # Distance from the vector to the border between its own list and each other one.
             border = (square - square[np.arange(len(own)), own][:, None]) / (2 * gaps[own])
-            row, probe = np.nonzero(border <= reach + _SLACK)
+            row, probe = np.nonzero(border <= depth + _SLACK)
             yield pd.DataFrame({"id": frame["id"].to_numpy()[row], "copies": frame["copies"].to_numpy()[row],
                                 "label": frame["label"].to_numpy()[row], "list": probe.astype(np.int32),
                                 "filed": probe == own[row], "vec": list(unit[row])})
@@ -135,14 +134,18 @@ def _within(books: Codebooks, least: float, reach: float):
 
 def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            label_col: str = "label", least_cosine: float = 0.98,
-                           sample_rows: int = 8192, rows_per_list: int = 512) -> DataFrame:
+                           sample_rows: int = 8192, rows_per_list: int = 2048, deviations: float = 4.0) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least_cosine``, and group them.
 
     Returns one row per input row: id, n_links (other vectors linked directly), component_id
     (the smallest id reachable over links, itself included) and kept (whether that is its own).
     Vectors that are null, empty, zero or hold null or non-finite numbers link with nothing, nor
     do those without a label or of another length than most.  Rows that share an id count as one
-    vector (that of any such row).  The codebooks are fitted on at most ``sample_rows`` vectors;
+    vector (that of any such row).
+
+    A partner differs in some direction, of which only a part leads across a given border: in n
+    dimensions about 1 / sqrt(n) of the distance.  Lists are searched up to ``deviations`` times
+    that, or the whole distance if it is less, which leaves no link out.  The codebooks are fitted on at most ``sample_rows`` vectors;
     all vectors are filed and searched.
     """
     everything = table.select(F.col(id_col).cast("bigint").alias("id"))
@@ -160,7 +163,7 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     reach = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
     label_type = dict(groups.dtypes)["label"]
     filed = cut_lineage(groups.mapInPandas(
-        _file(books, reach), f"id bigint, copies bigint, label {label_type}, list int, filed boolean, vec array<double>"), "inverted-lists")
+        _file(books, reach * min(1.0, deviations / length ** 0.5)), f"id bigint, copies bigint, label {label_type}, list int, filed boolean, vec array<double>"), "inverted-lists")
     # A long list is cut into blocks, and so are the vectors that look into it; each pair of
     # blocks is a task's work, so no list has to fit into one task.
     sizes = filed.groupBy("label", "list").agg(
