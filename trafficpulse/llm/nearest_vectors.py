@@ -22,7 +22,8 @@ from pyspark.sql.window import Window
 from trafficpulse.llm.storage import cut_lineage
 from trafficpulse.llm.vectors import as_matrix, common_length, sample_matrix, usable_vectors
 
-LEAF_ROWS = 128
+LEAF_ROWS = 512
+LEAVES_AT_ONCE = 4
 QUERY_ROWS = 1024
 
 
@@ -137,11 +138,11 @@ def _search(cells: Cells, k: int, enough: float):
             base = q @ q + cells.longest ** 2
             scores, found = np.zeros(0), np.zeros(0, dtype=np.int64)
             nearest = np.argsort(gap, kind="stable")
-            for lo in range(0, len(nearest), 4):
+            for lo in range(0, len(nearest), LEAVES_AT_ONCE):
                 far = max(base - 2 * worst, 1e-300)                # squared distance to the k-th best
                 if worst > -np.inf and gap[nearest[lo]] > 0 and chi_square(gap[nearest[lo]] / far, dims) >= enough:
                     break
-                rows = np.concatenate([order[ends[i - 1] if i else 0:ends[i]] for i in nearest[lo:lo + 4]])
+                rows = np.concatenate([order[ends[i - 1] if i else 0:ends[i]] for i in nearest[lo:lo + LEAVES_AT_ONCE]])
                 rows = rows[ids[rows] != own_id]
                 scores, found = np.r_[scores, vectors[rows] @ q], np.r_[found, ids[rows]]
                 if len(scores) > k:
@@ -156,7 +157,7 @@ def _search(cells: Cells, k: int, enough: float):
 
 
 def nearest_vectors(table: DataFrame, is_query: str, id_col: str = "vec_id", vector_col: str = "embedding",
-                    k: int = 20, dims: int = 8, enough: float = 0.97, sample_rows: int = 20_000,
+                    k: int = 20, dims: int = 8, enough: float = 0.9, sample_rows: int = 20_000,
                     cell_rows: int = 8192) -> DataFrame:
     """For each query row, the ``k`` other rows with the largest inner product that are found.
 
