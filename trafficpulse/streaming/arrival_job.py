@@ -1,25 +1,22 @@
 """The streaming stats job: the topic in, per-second metrics on the arrival clock out.
 
-Structured Streaming reads the topic (Kafka, or stored records as a file stream), drops
-redelivered copies with a watermarked deduplication on the record key (its state lives
-in the checkpoint, so copies are dropped across restarts too), and hands every
-micro-batch to :meth:`ArrivalStreamJob.process_batch`:
+Structured Streaming reads the topic (Kafka, or stored records as a file stream) and hands
+every micro-batch to :meth:`ArrivalStreamJob.process_batch`:
 
-1. Parse; rejects go to the quarantine folder, accepted rows to the request log, both
+1. Drop redelivered copies by the ranges of offsets already taken in, and parse; rejects go to the quarantine folder, accepted rows to the request log, both
    written per batch id (a replayed batch overwrites its own output).
 2. Collapse the new rows to one row per (session, arrival tick) (counts, and the last
    fresh and last fresh error row with their arrival order) and merge them into the
-   *live ticks* kept from earlier batches: only those that can still change a second at
-   or after the arrival low-water mark.  A session's state is dropped once it can no
-   longer count.
+   *live ticks* kept from earlier batches: per session, those that can still change a
+   recent second.  A record that arrives before these seconds has its past recomputed
+   from the request log instead.
 3. Recompute the seconds the new rows can change, from their first arrival second (or
    right after the last second already written) to the last non-zero second, with the
    batch replay functions, and write them as this batch's run of each output folder.
    Every stats row carries all four metrics.
 
 Readers of an output folder see, per second, the rows of the latest batch that covered it,
-which equals one uninterrupted run when the input arrives in arrival order up to
-``grace_seconds`` of disorder between micro-batches.
+which equals one uninterrupted run in whatever order the records reach the job.
 """
 
 from __future__ import annotations
@@ -29,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.window import Window
 
 from trafficpulse.config import MetricsConfig
 from trafficpulse.functions.timecols import floor_div, micros
@@ -36,6 +34,7 @@ from trafficpulse.operators import ingest, metrics, series, spans
 from trafficpulse.operators.ingest import RECORD_KEY
 from trafficpulse.plans.arrival_stats import stats_from_session_ticks
 from trafficpulse.schema import PARSED_RECORDS, STATS
+from trafficpulse.streaming.seen_offsets import SEEN, add_seen, unseen
 from trafficpulse.streaming.tick_folder import TickFolder
 
 COUNTS = StructType([
@@ -44,7 +43,8 @@ COUNTS = StructType([
     StructField("sub_per_second", LongType()),
 ])
 SESSIONS = StructType([StructField("ts", TimestampType()), StructField("session_id", StringType())])
-META = StructType([StructField("hi", LongType()), StructField("max_a", LongType())])
+# Last second written, last arrival second, last heartbeat, and first second the state can give.
+META = StructType([StructField(n, LongType()) for n in ("hi", "max_a", "beat", "valid_from")])
 # Topic partition that marks wall-clock heartbeat rows (real partitions are never negative).
 HEARTBEAT_PARTITION = -1
 
@@ -56,15 +56,14 @@ class ArrivalStreamJob:
     root: folder that holds the job's checkpoint, state and output folders.
     outputs: which per-tick tables to keep: ``stats`` (the stats table), ``counts``
         (per-second request and /sub counts), ``sessions`` (active (second, session)).
-    grace_seconds: arrival disorder tolerated between micro-batches.
-    dedupe_delay: how long a record key is remembered to drop redelivered copies.
+    recent_seconds: how far back seconds are recomputed from the kept state; older ones are
+        recomputed from the request log, with the same result.
     """
 
     root: str
     cfg: MetricsConfig = field(default_factory=MetricsConfig)
     outputs: tuple[str, ...] = ("stats",)
-    grace_seconds: int = 60
-    dedupe_delay: str = "10 minutes"
+    recent_seconds: int = 60
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -83,10 +82,6 @@ class ArrivalStreamJob:
 
     # ------------------------------------------------------------ stream wiring
 
-    def deduplicated(self, records: DataFrame) -> DataFrame:
-        return records.withWatermark("arrival_ts", self.dedupe_delay).dropDuplicatesWithinWatermark(
-            list(RECORD_KEY))
-
     def with_heartbeat(self, records: DataFrame, rows_per_second: int = 1) -> DataFrame:
         """Union wall-clock heartbeat rows (partition -1, no text) into a live stream.
 
@@ -107,7 +102,7 @@ class ArrivalStreamJob:
 
     def start(self, records: DataFrame, available_now: bool = True, processing_time: str | None = None):
         writer = (
-            self.deduplicated(records).writeStream.foreachBatch(self.process_batch)
+            records.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.path("_checkpoint"))
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -139,49 +134,56 @@ class ArrivalStreamJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cfg = self.cfg
-        beat = F.col("topic_partition") == HEARTBEAT_PARTITION
-        now = batch.filter(beat).agg(
-            F.max(floor_div(micros("arrival_ts"), cfg.tick_us)).alias("now")).first()["now"]
-        batch = batch.filter(~beat)
-        parsed, rejects = ingest.split_records(batch)
-        rejects.write.mode("overwrite").parquet(self._batch("rejects", batch_id))
-        parsed.write.mode("overwrite").parquet(self._batch("requests", batch_id))
+        is_beat = F.col("topic_partition") == HEARTBEAT_PARTITION
+        seen = spark.read.schema(SEEN).parquet(self._batch("state_seen", batch_id - 1)) if batch_id else None
+        batch = batch.persist()
+        try:
+            beat = batch.filter(is_beat).agg(F.max(floor_div(micros("arrival_ts"), cfg.tick_us))).first()[0]
+            records = unseen(batch.filter(~is_beat), seen).persist()
+            add_seen(records, seen).coalesce(1).write.mode("overwrite").parquet(self._batch("state_seen", batch_id))
+            parsed, rejects = ingest.split_records(records)
+            rejects.write.mode("overwrite").parquet(self._batch("rejects", batch_id))
+            parsed.write.mode("overwrite").parquet(self._batch("requests", batch_id))
+            records.unpersist()
+        finally:
+            batch.unpersist()
         new = spark.read.schema(PARSED_RECORDS).parquet(self._batch("requests", batch_id))
         state_ticks, meta = self._read_state(spark, batch_id)
+        before = meta.asDict() if meta is not None else dict.fromkeys(META.fieldNames())
+        latest = lambda *ticks: max((t for t in ticks if t is not None), default=None)
 
         a_tick = floor_div(micros("arrival_ts"), cfg.tick_us)
         got = new.agg(F.min(a_tick).alias("lo"), F.max(a_tick).alias("max_a")).first()
-        fresh_ticks = metrics.arrival_session_ticks(new, RECORD_KEY, cfg)
-        merged = fresh_ticks if state_ticks is None else metrics.merge_session_ticks(state_ticks, fresh_ticks)
-        rows = series.materialize(merged)
-        prev_hi = meta["hi"] if meta is not None else None
-        prev_max_a = meta["max_a"] if meta is not None else None
-        if got["lo"] is None and (now is None or prev_hi is None or now <= prev_hi):
-            rows.write.mode("overwrite").parquet(self._batch("state_ticks", batch_id))
-            spark.createDataFrame([(prev_hi, prev_max_a)], META).write.mode("overwrite").parquet(
-                self._batch("state_meta", batch_id))
-            return
-        if got["lo"] is None:
-            lo, max_a = prev_hi + 1, prev_max_a
+        beat, max_a = latest(beat, before["beat"]), latest(got["max_a"], before["max_a"])
+        if got["lo"] is not None and before["valid_from"] is not None and got["lo"] + 1 < before["valid_from"]:
+            rows = metrics.arrival_session_ticks(self._requests_through(spark, batch_id), RECORD_KEY, cfg)
         else:
-            lo = got["lo"] + 1
-            if prev_hi is not None:
-                lo = min(lo, prev_hi + 1)
-            max_a = got["max_a"] if prev_max_a is None else max(prev_max_a, got["max_a"])
-
-        hi = self._write_outputs(spark, rows, lo, batch_id, now)
-        hi = hi if hi is not None else prev_hi
-        if prev_hi is not None and hi is not None:
-            hi = max(hi, prev_hi)
-        self._write_state(spark, rows, max_a, hi, batch_id)
-
-    def _write_outputs(self, spark: SparkSession, rows: DataFrame, lo: int, batch_id: int,
-                       now: int | None = None) -> int | None:
+            rows = metrics.arrival_session_ticks(new, RECORD_KEY, cfg)
+            if state_ticks is not None:
+                rows = metrics.merge_session_ticks(state_ticks, rows)
+        rows = series.materialize(rows)
+        hi = before["hi"]
+        if max_a is not None and (got["lo"] is not None or (beat is not None and (hi is None or beat > hi))):
+            lo = min(t + 1 for t in (got["lo"], hi) if t is not None)
+            hi = latest(self._write_outputs(spark, rows, lo, hi, batch_id, beat), hi)
+        self._write_state(spark, rows, max_a, hi, beat, batch_id)
+
+    def _requests_through(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Every request taken in up to this micro-batch."""
+        log = spark.read.schema(StructType([*PARSED_RECORDS.fields, StructField("batch", LongType())])).parquet(
+            self.path("requests"))
+        return log.filter(F.col("batch") <= batch_id).drop("batch")
+
+    def _write_outputs(self, spark: SparkSession, rows: DataFrame, lo: int, written: int | None, batch_id: int,
+                       beat: int | None = None) -> int | None:
+        """Write the seconds from ``lo`` on; those through ``written`` replace earlier rows even
+        where nothing is left to report."""
         cfg = self.cfg
-        stats = stats_from_session_ticks(spark, rows, cfg, first_tick=lo, through_tick=now)
+        stats = stats_from_session_ticks(spark, rows, cfg, first_tick=lo, through_tick=beat)
         stats = stats.checkpoint(eager=True)
         last = stats.agg(F.max(floor_div(micros("ts"), cfg.tick_us)).alias("hi")).first()["hi"]
-        covered = stats.select("ts")
+        end = max(t for t in (last, written, lo - 1) if t is not None)
+        covered = spark.range(lo, end + 1).select(F.timestamp_seconds(F.col("id") * cfg.tick_seconds).alias("ts"))
         if "stats" in self.outputs:
             self.stats.write(stats, covered, batch_id)
         if "counts" in self.outputs:
@@ -198,19 +200,21 @@ class ArrivalStreamJob:
             self.sessions.write(detail, covered, batch_id)
         return last
 
-    def _write_state(self, spark: SparkSession, rows: DataFrame, max_a: int, hi, batch_id: int) -> None:
-        """Keep the (session, arrival tick) rows that can still change a second after the
-        low-water mark, and every later one (they cut the spans of the kept ones).  A
-        session keeps at most one row per arrival tick, however busy it is, and its rows
-        are dropped once they can no longer count."""
+    def _write_state(self, spark: SparkSession, rows: DataFrame, max_a: int | None, hi: int | None,
+                     beat: int | None, batch_id: int) -> None:
+        """Keep what recent and later seconds depend on: per session, the first (session,
+        arrival tick) row that can still count there and every later one, which cut its span.
+        A session keeps at most one row per arrival tick, however busy it is."""
         cfg = self.cfg
-        threshold = max_a - self.grace_seconds // cfg.tick_seconds
-        reach = F.greatest(F.col("a") + 1, F.col("last_t") + cfg.window_ticks,
-                           F.col("last_err_t") + cfg.window_ticks)
-        cutoff = rows.filter(reach >= threshold).agg(F.min("a").alias("c")).first()["c"]
-        keep = rows.filter(F.col("a") >= cutoff) if cutoff is not None else rows.limit(0)
-        keep.write.mode("overwrite").parquet(self._batch("state_ticks", batch_id))
-        spark.createDataFrame([(hi, max_a)], META).write.mode("overwrite").parquet(
+        valid_from = None
+        if max_a is not None:
+            valid_from = max_a - self.recent_seconds // cfg.tick_seconds
+            reach = F.greatest(F.col("a") + 1, F.col("last_t") + cfg.window_ticks,
+                               F.col("last_err_t") + cfg.window_ticks)
+            first = F.min(F.when(reach >= valid_from, F.col("a"))).over(Window.partitionBy("session_id"))
+            rows = rows.withColumn("_first", first).filter(F.col("a") >= F.col("_first")).drop("_first")
+        rows.write.mode("overwrite").parquet(self._batch("state_ticks", batch_id))
+        spark.createDataFrame([(hi, max_a, beat, valid_from)], META).coalesce(1).write.mode("overwrite").parquet(
             self._batch("state_meta", batch_id))
 
     # ------------------------------------------------------------ outputs

@@ -1,0 +1,38 @@
+"""Which topic records a stream has taken in, as ranges of offsets per partition.
+
+Offsets are contiguous, so however long a stream runs, the records it has seen form a few
+ranges.  A redelivered copy is recognised at any age, and a record is never taken for one only
+because it comes late.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from trafficpulse.operators.ingest import dedupe_records
+
+SEEN = "topic_partition int, first_offset bigint, last_offset bigint"
+
+
+def unseen(records: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The records not seen before, one row each."""
+    if seen is not None:
+        known = seen.withColumnRenamed("topic_partition", "p")
+        records = records.join(known, (F.col("topic_partition") == F.col("p"))
+                               & F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset")), "left_anti")
+    return dedupe_records(records)
+
+
+def add_seen(records: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The ranges after ``records``: touching and overlapping ones are merged."""
+    ranges = records.select("topic_partition", F.col("msg_offset").alias("first_offset"), F.col("msg_offset").alias("last_offset"))
+    if seen is not None:
+        ranges = ranges.unionByName(seen)
+    order = Window.partitionBy("topic_partition").orderBy("first_offset", "last_offset")
+    reached = F.max("last_offset").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (ranges.withColumn("new", F.coalesce((F.col("first_offset") > reached + 1).cast("int"), F.lit(1)))
+            .withColumn("run", F.sum("new").over(order))
+            .groupBy("topic_partition", "run")
+            .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")).drop("run"))
