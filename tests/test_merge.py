@@ -4,6 +4,8 @@ import datetime as dt
 import functools
 import sqlite3
 
+from trafficpulse.plans import output
+from trafficpulse.sources import tables
 from trafficpulse.operators import merge
 from trafficpulse.plans.output import SQLITE_STATS_TABLE
 from trafficpulse.schema import METRIC_EMISSIONS, STATS
@@ -91,3 +93,11 @@ def test_db_upsert_retries_and_replaces(spark, tmp_folder):
                                   int(T0.timestamp()), int(T0.timestamp()) + 500, 4)
     assert back.count() == 500
     assert back.filter("active_session = 499").count() == 1
+
+
+def test_range_repair_leaves_other_rows(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    before = {r.ts: tuple(r) for r in tables.stats_table(spark, data_dir).collect()}
+    after = {r.ts: tuple(r) for r in output.stats_backfill_range_upsert(spark, data_dir).collect()}
+    repaired = {r.ts: tuple(r) for r in output.stats_backfill_range(spark, data_dir).collect()}
+    assert len(repaired) == 600 and after == before | repaired

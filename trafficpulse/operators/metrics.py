@@ -127,7 +127,7 @@ def event_counts(requests: DataFrame, key_cols: Sequence[str], cfg: MetricsConfi
 
 
 def approx_session_counts(requests: DataFrame, cfg: MetricsConfig, predicate=None,
-                          name: str = "value", lg_config_k: int = 12) -> DataFrame:
+                          name: str = "value", lg_config_k: int = 15) -> DataFrame:
     """Approximate distinct sessions per tick over the trailing timeout (HyperLogLog).
 
     One sketch per event tick (partial aggregation, so copies and busy sessions cost

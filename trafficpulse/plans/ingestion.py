@@ -14,6 +14,7 @@ from trafficpulse.operators.filters import (
     on_time_requests as _on_time,
     section_requests as _section,
 )
+from trafficpulse.session import scratch_path
 from trafficpulse.sources import tables
 
 
@@ -42,14 +43,21 @@ def roundtrip_frame(requests: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ (spark, data_dir) jobs
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder under the checkpoint folder; what its readers see."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed request table of the distinct accepted topic records."""
-    return ingest.ingest_lines(tables.log_records(spark, data_dir))
+    """Write the typed request table of the distinct accepted topic records."""
+    return _written(ingest.ingest_lines(tables.log_records(spark, data_dir)), "requests")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine of distinct topic records the parser rejects, with the first reason."""
-    return ingest.ingest_rejects(tables.log_records(spark, data_dir))
+    """Write the quarantine of distinct topic records the parser rejects, with the first reason."""
+    return _written(ingest.ingest_rejects(tables.log_records(spark, data_dir)), "rejects")
 
 
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,6 +178,20 @@ def stats_backfill_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.filter((secs > start) & (secs <= end))
 
 
+def stats_backfill_as_named_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill with requests and errors counted in their own second into a new stats folder
+    (rejects quarantined beside it); returns what a reader of the folder sees."""
+    folder = sinks.StatsFolder(scratch_path(spark, "stats-named"))
+    return backfill_into(spark, tables.log_records(spark, data_dir), folder, 1, event_stats.NAMED)
+
+
+def stats_backfill_range_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair one time range of the stats table; returns the whole table, other rows untouched."""
+    records = tables.log_records(spark, data_dir)
+    folder = _seeded_folder(spark, data_dir, "stats-repair")
+    return backfill_range_into(spark, records, folder, 1, *default_range(records))
+
+
 def stats_from_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from the request archive into a new stats folder; returns the folder's view."""
     folder = sinks.StatsFolder(scratch_path(spark, "stats-archive"))
