@@ -118,16 +118,17 @@ def compare_clocks(spark: SparkSession, requests: DataFrame, key_cols: Sequence[
 
 def lateness_accounting(records: DataFrame, cfg: MetricsConfig = WIRED) -> DataFrame:
     """Per arrival second, parsed records and those each lateness rule ignores."""
-    parsed = parse_records(dedupe_records(records))
     second = F.date_trunc("second", "arrival_ts")
     t = micros("ts")
     start = micros(second)
-    return parsed.groupBy(second.alias("second")).agg(
-        F.count(F.lit(1)).alias("received"),
-        F.count_if(~is_fresh(F.col("ts"), F.col("arrival_ts"), cfg.timeout_us)).alias("stale"),
-        F.count_if((t < start) | (t > start + F.lit(1_000_000))).alias("off_second"),
-        F.count_if(F.col("ts") > F.col("arrival_ts")).alias("future"),
-    )
+    # Copies are dropped after parsing, so only keys, seconds and verdicts are shuffled.
+    verdicts = parse_records(records).select(
+        *RECORD_KEY, second.alias("second"),
+        (~is_fresh(F.col("ts"), F.col("arrival_ts"), cfg.timeout_us)).alias("stale"),
+        ((t < start) | (t > start + F.lit(1_000_000))).alias("off_second"),
+        (F.col("ts") > F.col("arrival_ts")).alias("future"))
+    return dedupe_records(verdicts).groupBy("second").agg(
+        F.count(F.lit(1)).alias("received"), *[F.count_if(c).alias(c) for c in ("stale", "off_second", "future")])
 
 
 def restart_positions(offsets: DataFrame, group_id: str = "group_1") -> DataFrame:
@@ -148,11 +149,10 @@ def resume_stats(spark: SparkSession, records: DataFrame, offsets: DataFrame,
     """Rows a stopped job must write after restarting from the group's committed positions.
 
     Metrics are computed over all records (old ones carry the session state from before
-    the stop); rows start at the first arrival tick of the new records.
+    the stop); rows start at the first arrival tick of the new records, rejected ones included.
     """
     fresh_part = new_records(records, restart_positions(offsets, group_id))
-    parsed_new = parse_records(fresh_part)
-    first = parsed_new.agg(F.min(floor_div(micros("arrival_ts"), cfg.tick_us)).alias("a")).first()["a"]
+    first = fresh_part.agg(F.min(floor_div(micros("arrival_ts"), cfg.tick_us)).alias("a")).first()["a"]
     if first is None:
         return spark.createDataFrame([], STATS)
     return arrival_stats(spark, parse_records(records), RECORD_KEY, cfg, first_tick=first + 1)
