@@ -1,10 +1,11 @@
 """Per-second stats on the event clock from a stream, each second emitted once.
 
-Parsed requests get a watermark on their event time; one sliding-window aggregation
-(``timeout`` long, one ``tick`` slide) holds, per open window, the distinct sessions, the
-distinct sessions with an error and the /sub requests of its last tick.  A window is
-emitted once in append mode when the watermark passes its end and its state is dropped.
-Rows later than the watermark are not counted, as in any watermarked stream.
+Parsed requests get a watermark on their event time.  Sliding windows (``timeout`` long, one
+``tick`` slide) are aggregated per session and then over sessions: how many there are, how many
+had an error, and the /sub requests of the window's last tick.  A window is emitted once in
+append mode when the watermark passes its end and its state is dropped.  Rows later than the
+watermark are not counted, as in any watermarked stream; the query's progress reports their
+number as ``numRowsDroppedByWatermark``.
 """
 
 from __future__ import annotations
@@ -33,10 +34,13 @@ def event_window_stats(records: DataFrame, cfg: MetricsConfig = MetricsConfig(),
     )
     last_tick = F.col("ts") >= F.col("window.end") - F.expr(f"INTERVAL {cfg.tick_seconds} SECONDS")
     windowed = windowed.withColumn("sub_last", last_tick & F.col("is_sub"))
-    agg = windowed.groupBy("window").agg(
-        F.size(F.collect_set("session_id")).alias("active_session"),
-        F.count_if(F.col("sub_last")).alias("sub_per_second"),
-        F.size(F.collect_set(F.when(F.col("is_err"), F.col("session_id")))).alias("error_per_second"),
+    # First per session, so that no state row holds a window's sessions together.
+    per_session = windowed.groupBy("window", "session_id").agg(
+        F.count_if(F.col("sub_last")).alias("n_sub"), F.max("is_err").alias("has_err"))
+    agg = per_session.groupBy("window").agg(
+        F.count(F.lit(1)).alias("active_session"),
+        F.sum("n_sub").alias("sub_per_second"),
+        F.count_if(F.col("has_err")).alias("error_per_second"),
     )
     return agg.select(
         F.col("window.end").alias("ts"),
