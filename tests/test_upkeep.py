@@ -62,11 +62,12 @@ def test_starting_offsets_from_commit_log(spark, data_root):
     from trafficpulse.sources.topic import starting_offsets
     offsets = tables.consumer_offsets(spark, os.path.join(data_root, "odd"))
     positions = arrival_stats.restart_positions(offsets)
-    got = json.loads(starting_offsets(positions))
+    partitions = offsets.agg(F.max("topic_partition")).first()[0] + 1
+    got = json.loads(starting_offsets(positions, partitions))
     expected = {}
     for r in offsets.filter(F.col("group_id") == "group_1").collect():
         key = str(r["topic_partition"])
         best = expected.get(key)
         if best is None or (r["committed_at"], r["committed_offset"]) > best:
             expected[key] = (r["committed_at"], r["committed_offset"])
-    assert got == {"webLog": {k: v[1] for k, v in expected.items()}}
+    assert got == {"webLog": {str(p): expected[str(p)][1] if str(p) in expected else -2 for p in range(partitions)}}

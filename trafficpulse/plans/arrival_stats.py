@@ -8,7 +8,7 @@ live job writes for each second, late-data rules included, without a clock.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +65,14 @@ def arrival_stats(spark: SparkSession, records: DataFrame, order_cols: Sequence[
 
 def stats_from_session_ticks(spark: SparkSession, st: DataFrame, cfg: MetricsConfig = WIRED,
                              first_tick: int | None = None,
-                             through_tick: int | None = None) -> DataFrame:
-    """:func:`arrival_stats` from a (materialised) per-(session, arrival tick) table."""
+                             through_tick: int | None = None,
+                             keep: Callable[[DataFrame], DataFrame] = series.materialize) -> DataFrame:
+    """:func:`arrival_stats` from a (materialised) per-(session, arrival tick) table.
+
+    ``keep`` holds the tick table, which is read several times.
+    """
     wired = cfg.wiring == "as_wired"
-    ticks = series.materialize(metrics.arrival_tick_table(st, cfg, errors=wired))
+    ticks = keep(metrics.arrival_tick_table(st, cfg, errors=wired))
     if wired:
         last = metrics.last_active_tick(["m_active", "m_error"], ["c_sub"])
     else:

@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import importlib
 import time
 from collections.abc import Callable, Iterable, Sequence
 
@@ -67,6 +68,14 @@ UPSERT_STATEMENTS = {
 }
 
 
+def open_connection(driver: str, **options):
+    """A connection from any DB-API module, e.g. ``pymysql`` with host, user and password.
+
+    Bind the arguments with ``functools.partial`` to get a factory that executors can call.
+    """
+    return importlib.import_module(driver).connect(**options)
+
+
 def _flush(conn, statement: str, batch: list, max_retries: int) -> None:
     for attempt in range(max_retries + 1):
         try:

@@ -21,16 +21,19 @@ which equals one uninterrupted run in whatever order the records reach the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.window import Window
 
-from trafficpulse.config import MetricsConfig
+from trafficpulse.config import METRICS, MetricsConfig
 from trafficpulse.functions.timecols import floor_div, micros
-from trafficpulse.operators import ingest, metrics, series, spans
+from trafficpulse.operators import ingest, metrics, spans
 from trafficpulse.operators.ingest import RECORD_KEY
 from trafficpulse.plans.arrival_stats import stats_from_session_ticks
 from trafficpulse.schema import PARSED_RECORDS, STATS
@@ -48,6 +51,18 @@ META = StructType([StructField(n, LongType()) for n in ("hi", "max_a", "beat", "
 # Topic partition that marks wall-clock heartbeat rows (real partitions are never negative).
 HEARTBEAT_PARTITION = -1
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def at_once(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side; their results in order, or the first error.
+
+    A micro-batch has little data and many small writes, which would otherwise wait in line.
+    """
+    session = SparkSession.active()
+    with ThreadPoolExecutor(len(actions)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(session)(a)) for a in actions]]
+
 
 @dataclass
 class ArrivalStreamJob:
@@ -58,12 +73,15 @@ class ArrivalStreamJob:
         (per-second request and /sub counts), ``sessions`` (active (second, session)).
     recent_seconds: how far back seconds are recomputed from the kept state; older ones are
         recomputed from the request log, with the same result.
+    upsert: called with each batch's stats rows to replace them in a database as well, e.g.
+        :func:`trafficpulse.sources.sinks.upsert_dbapi` with its connection bound.
     """
 
     root: str
     cfg: MetricsConfig = field(default_factory=MetricsConfig)
     outputs: tuple[str, ...] = ("stats",)
     recent_seconds: int = 60
+    upsert: Callable[[DataFrame], None] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -132,41 +150,55 @@ class ArrivalStreamJob:
         return ticks, meta
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        kept: list[DataFrame] = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist())
+            return kept[-1]
+
+        try:
+            self._process(keep(batch), batch_id, keep)
+        finally:
+            for df in kept:
+                df.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
+        """Every table that is read twice is cached for this batch only; all of them start from
+        the batch and from files, so a lost executor costs a short recomputation."""
         spark = batch.sparkSession
         cfg = self.cfg
         is_beat = F.col("topic_partition") == HEARTBEAT_PARTITION
         seen = spark.read.schema(SEEN).parquet(self._batch("state_seen", batch_id - 1)) if batch_id else None
-        batch = batch.persist()
-        try:
-            beat = batch.filter(is_beat).agg(F.max(floor_div(micros("arrival_ts"), cfg.tick_us))).first()[0]
-            records = unseen(batch.filter(~is_beat), seen).persist()
-            add_seen(records, seen).coalesce(1).write.mode("overwrite").parquet(self._batch("state_seen", batch_id))
-            parsed, rejects = ingest.split_records(records)
-            rejects.write.mode("overwrite").parquet(self._batch("rejects", batch_id))
-            parsed.write.mode("overwrite").parquet(self._batch("requests", batch_id))
-            records.unpersist()
-        finally:
-            batch.unpersist()
-        new = spark.read.schema(PARSED_RECORDS).parquet(self._batch("requests", batch_id))
-        state_ticks, meta = self._read_state(spark, batch_id)
+        records = keep(unseen(batch.filter(~is_beat), seen))
+        new, rejects = ingest.split_records(records)
+        new = keep(new)
+        a_tick = floor_div(micros("arrival_ts"), cfg.tick_us)
+        got, beats, state, *_ = at_once(
+            lambda: new.agg(F.min(a_tick).alias("lo"), F.max(a_tick).alias("max_a")).first(),
+            lambda: batch.filter(is_beat).agg(F.max(a_tick).alias("beat")).first(),
+            lambda: self._read_state(spark, batch_id),
+            lambda: add_seen(records, seen).coalesce(1).write.mode("overwrite").parquet(
+                self._batch("state_seen", batch_id)),
+            lambda: rejects.write.mode("overwrite").parquet(self._batch("rejects", batch_id)),
+            lambda: new.write.mode("overwrite").parquet(self._batch("requests", batch_id)))
+        state_ticks, meta = state
         before = meta.asDict() if meta is not None else dict.fromkeys(META.fieldNames())
         latest = lambda *ticks: max((t for t in ticks if t is not None), default=None)
 
-        a_tick = floor_div(micros("arrival_ts"), cfg.tick_us)
-        got = new.agg(F.min(a_tick).alias("lo"), F.max(a_tick).alias("max_a")).first()
-        beat, max_a = latest(beat, before["beat"]), latest(got["max_a"], before["max_a"])
+        beat, max_a = latest(beats["beat"], before["beat"]), latest(got["max_a"], before["max_a"])
         if got["lo"] is not None and before["valid_from"] is not None and got["lo"] + 1 < before["valid_from"]:
             rows = metrics.arrival_session_ticks(self._requests_through(spark, batch_id), RECORD_KEY, cfg)
         else:
             rows = metrics.arrival_session_ticks(new, RECORD_KEY, cfg)
             if state_ticks is not None:
                 rows = metrics.merge_session_ticks(state_ticks, rows)
-        rows = series.materialize(rows)
-        hi = before["hi"]
+        rows = keep(rows)
+        hi, writes = before["hi"], []
         if max_a is not None and (got["lo"] is not None or (beat is not None and (hi is None or beat > hi))):
             lo = min(t + 1 for t in (got["lo"], hi) if t is not None)
-            hi = latest(self._write_outputs(spark, rows, lo, hi, batch_id, beat), hi)
-        self._write_state(spark, rows, max_a, hi, beat, batch_id)
+            last, writes = self._outputs(spark, rows, lo, hi, batch_id, beat, keep)
+            hi = latest(last, hi)
+        at_once(*writes, *self._state(spark, rows, max_a, hi, beat, batch_id))
 
     def _requests_through(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Every request taken in up to this micro-batch."""
@@ -174,35 +206,39 @@ class ArrivalStreamJob:
             self.path("requests"))
         return log.filter(F.col("batch") <= batch_id).drop("batch")
 
-    def _write_outputs(self, spark: SparkSession, rows: DataFrame, lo: int, written: int | None, batch_id: int,
-                       beat: int | None = None) -> int | None:
-        """Write the seconds from ``lo`` on; those through ``written`` replace earlier rows even
-        where nothing is left to report."""
+    def _outputs(self, spark: SparkSession, rows: DataFrame, lo: int, written: int | None, batch_id: int,
+                 beat: int | None, keep: Keep) -> tuple[int | None, list[Callable[[], None]]]:
+        """The last second to report, and the writes of the seconds from ``lo`` on; those through
+        ``written`` replace earlier rows even where nothing is left to report."""
         cfg = self.cfg
-        stats = stats_from_session_ticks(spark, rows, cfg, first_tick=lo, through_tick=beat)
-        stats = stats.checkpoint(eager=True)
+        stats = keep(stats_from_session_ticks(spark, rows, cfg, first_tick=lo, through_tick=beat, keep=keep))
         last = stats.agg(F.max(floor_div(micros("ts"), cfg.tick_us)).alias("hi")).first()["hi"]
         end = max(t for t in (last, written, lo - 1) if t is not None)
-        covered = spark.range(lo, end + 1).select(F.timestamp_seconds(F.col("id") * cfg.tick_seconds).alias("ts"))
+        covered = spark.range(lo, end + 1, numPartitions=1).select(
+            F.timestamp_seconds(F.col("id") * cfg.tick_seconds).alias("ts"))
+        writes = []
         if "stats" in self.outputs:
-            self.stats.write(stats, covered, batch_id)
+            writes.append(lambda: self.stats.write(stats, covered, batch_id))
+        if self.upsert is not None:
+            dense = covered.join(stats, "ts", "left").fillna(0, list(METRICS))
+            writes.append(lambda: self.upsert(dense))
         if "counts" in self.outputs:
             counts = rows.groupBy((F.col("a") + 1).alias("tick")).agg(
                 F.sum("c_req").alias("request_per_second"), F.sum("c_sub").alias("sub_per_second"))
             counts = counts.filter(F.col("tick") >= lo).select(
                 F.timestamp_seconds(F.col("tick") * cfg.tick_seconds).alias("ts"),
                 F.col("request_per_second").cast("long"), F.col("sub_per_second").cast("long"))
-            self.counts.write(counts, covered, batch_id)
+            writes.append(lambda: self.counts.write(counts, covered, batch_id))
         if "sessions" in self.outputs:
             detail = spans.explode_spans(metrics.arrival_active_spans(rows, cfg))
             detail = detail.filter(F.col("tick") >= lo).select(
                 F.timestamp_seconds(F.col("tick") * cfg.tick_seconds).alias("ts"), "session_id")
-            self.sessions.write(detail, covered, batch_id)
-        return last
+            writes.append(lambda: self.sessions.write(detail, covered, batch_id))
+        return last, writes
 
-    def _write_state(self, spark: SparkSession, rows: DataFrame, max_a: int | None, hi: int | None,
-                     beat: int | None, batch_id: int) -> None:
-        """Keep what recent and later seconds depend on: per session, the first (session,
+    def _state(self, spark: SparkSession, rows: DataFrame, max_a: int | None, hi: int | None,
+               beat: int | None, batch_id: int) -> list[Callable[[], None]]:
+        """Writes of what recent and later seconds depend on: per session, the first (session,
         arrival tick) row that can still count there and every later one, which cut its span.
         A session keeps at most one row per arrival tick, however busy it is."""
         cfg = self.cfg
@@ -213,9 +249,11 @@ class ArrivalStreamJob:
                                F.col("last_err_t") + cfg.window_ticks)
             first = F.min(F.when(reach >= valid_from, F.col("a"))).over(Window.partitionBy("session_id"))
             rows = rows.withColumn("_first", first).filter(F.col("a") >= F.col("_first")).drop("_first")
-        rows.write.mode("overwrite").parquet(self._batch("state_ticks", batch_id))
-        spark.createDataFrame([(hi, max_a, beat, valid_from)], META).coalesce(1).write.mode("overwrite").parquet(
-            self._batch("state_meta", batch_id))
+        values = dict(hi=hi, max_a=max_a, beat=beat, valid_from=valid_from)
+        meta = spark.range(1, numPartitions=1).select(
+            *[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in META.fields])
+        return [lambda: rows.write.mode("overwrite").parquet(self._batch("state_ticks", batch_id)),
+                lambda: meta.write.mode("overwrite").parquet(self._batch("state_meta", batch_id))]
 
     # ------------------------------------------------------------ outputs
 
@@ -234,21 +272,25 @@ def run_stats_job(spark: SparkSession, root: str, bootstrap_servers: str | None
                   topic: str = "webLog", group_id: str = "group_1", tick_seconds: int = 1,
                   timeout_seconds: int = 30, url_prefix: str = "/sub", min_error_status: int = 400,
                   records: DataFrame | None = None, heartbeat: bool = True,
-                  processing_time: str = "1 second"):
+                  processing_time: str = "1 second", available_now: bool = False,
+                  upsert: Callable[[DataFrame], None] | None = None):
     """Start the live stats job: the topic from the earliest offset into the stats folder
     under ``root``, one row per second with all four metrics, checkpointed under ``root``.
 
+    ``upsert`` also replaces the rows in a database.  With ``available_now`` the job stops once
+    it has caught up.
+
     ``records`` replaces the Kafka source (any stream with the record schema).  Returns
     the running query; a restart with the same ``root`` resumes from its checkpoint.
     """
     from trafficpulse.sources.topic import kafka_records
     cfg = MetricsConfig(tick_seconds=tick_seconds, timeout_seconds=timeout_seconds,
                         url_prefix=url_prefix, min_error_status=min_error_status)
-    job = ArrivalStreamJob(root, cfg=cfg)
+    job = ArrivalStreamJob(root, cfg=cfg, upsert=upsert)
     if records is None:
         if not bootstrap_servers:
             raise ValueError("give bootstrap_servers or a records stream")
         records = kafka_records(spark, bootstrap_servers, topic, group_id)
     if heartbeat:
         records = job.with_heartbeat(records)
-    return job.start(records, available_now=False, processing_time=processing_time)
+    return job.start(records, available_now=available_now, processing_time=processing_time)
