@@ -144,23 +144,19 @@ def test_recent_previous_tick_across_tiny_buckets(spark):
                 assert r[f"prev_{name}"] is None or r[f"prev_{name}"] < r["t"] - 4
 
 
-def test_near_next_tick_across_tiny_buckets(spark):
-    """Next flagged tick within 4 ticks, buckets of 5 ticks (rows made up for the test)."""
+def test_next_tick_across_tiny_buckets(spark):
+    """Next flagged tick at any distance, buckets of 5 ticks (rows made up for the test)."""
     from pyspark.sql import functions as F
 
-    from trafficpulse.operators.spans import with_near_next
+    from trafficpulse.operators.spans import with_flagged_neighbours
     rnd = random.Random(9)
     rows = {(rnd.choice(["hot"] * 6 + ["a", "b"]), rnd.randint(0, 120)) for _ in range(400)}
     flag = {r: rnd.random() < 0.4 for r in rows}
     df = spark.createDataFrame([(k, t, flag[(k, t)]) for k, t in rows], "key string, t long, f boolean")
-    got = with_near_next(df, "key", "t", {"all": F.lit(True), "f": F.col("f")}, within=4,
-                         bucket_ticks=5).collect()
+    got = with_flagged_neighbours(df, "key", "t", {"all": F.lit(True), "f": F.col("f")},
+                                  prev=False, bucket_ticks=5).collect()
     assert len(got) == len(rows)
     for r in got:
         same = sorted(t for k, t in rows if k == r["key"])
         for name, pool in (("all", same), ("f", [t for t in same if flag[(r["key"], t)]])):
-            true_next = min([t for t in pool if t > r["t"]], default=None)
-            if true_next is not None and true_next - r["t"] <= 4:
-                assert r[f"next_{name}"] == true_next
-            else:
-                assert r[f"next_{name}"] is None or r[f"next_{name}"] > r["t"] + 4
+            assert r[f"next_{name}"] == min([t for t in pool if t > r["t"]], default=None)

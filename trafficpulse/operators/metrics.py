@@ -10,9 +10,10 @@ Arrival clock (replay of the live job): requests count when they arrive.
   count(T) = rows arriving in ``[T - tick, T)`` whose event time lies in
   ``[T - tick, T]``.
 
-Both start with one shuffle of the pruned request rows by (session, tick).  Inside it
-copies of one record are dropped and a session collapses to one row per tick, so a busy
-session costs at most one row per tick from then on.  Per-tick counts, span deltas
+Both start by dropping copies of one record and collapsing a session to one row per tick, so a
+busy session costs at most one row per tick from then on.  On the event clock, whose ticks may
+be long, copies are dropped by record and the collapse is pre-aggregated, so no task gets all of
+a busy session's tick.  On the arrival clock one shuffle by (session, tick) serves both steps.  Per-tick counts, span deltas
 (``trafficpulse.operators.spans``) and plain counts form one small tick table.
 """
 
@@ -52,8 +53,7 @@ def event_session_ticks(requests: DataFrame, key_cols: Sequence[str],
         is_error(F.col("response_code"), cfg.min_error_status).alias("is_err"),
     )
     return (
-        prepared.repartition("session_id", "k")
-        .dropDuplicates(["session_id", "k", *keys])
+        prepared.dropDuplicates(["session_id", "k", *keys])
         .groupBy("session_id", "k")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -210,23 +210,6 @@ def arrival_active_spans(session_ticks: DataFrame, cfg: MetricsConfig) -> DataFr
         session_ticks.filter(F.col("last_t").isNotNull()), cfg.window_ticks)
 
 
-def _with_next_ticks(session_ticks: DataFrame, flags: dict, window_ticks: int) -> DataFrame:
-    """Next arrival tick per flag, as far ahead as any span can reach.
-
-    A row's span ends by its expiry, ``last_t + window`` ticks, so only a next arrival
-    before that matters.  When the farthest expiry lies within one bucket of every row's
-    arrival tick (always, unless event times run more than a bucket ahead of arrivals),
-    marker rows give it in one windowed pass; otherwise the exact per-bucket summary is
-    used.  The reach is one aggregate over the (materialised) session-tick table.
-    """
-    reach = F.greatest(F.col("last_t"), F.coalesce(F.col("last_err_t"), F.col("last_t"))) + window_ticks
-    far = session_ticks.agg(F.max(reach - F.col("a")).alias("far")).first()["far"]
-    within = max(window_ticks, far or 0)
-    if within < spans.DEFAULT_BUCKET_TICKS:
-        return spans.with_near_next(session_ticks, "session_id", "a", flags, within=within)
-    return spans.with_flagged_neighbours(session_ticks, "session_id", "a", flags, prev=False, nxt=True)
-
-
 def arrival_tick_table(session_ticks: DataFrame, cfg: MetricsConfig,
                        active: bool = True, errors: bool = True, counts: bool = True) -> DataFrame:
     """Tick table of the arrival clock from :func:`arrival_session_ticks`.
@@ -243,7 +226,7 @@ def arrival_tick_table(session_ticks: DataFrame, cfg: MetricsConfig,
         flags["err"] = F.col("last_err_t").isNotNull()
     d = session_ticks
     if flags:
-        d = _with_next_ticks(session_ticks, flags, n)
+        d = spans.with_flagged_neighbours(session_ticks, "session_id", "a", flags, prev=False, nxt=True)
     a = F.col("a")
     items = []
     if counts:

@@ -124,29 +124,6 @@ def with_recent_prev(df: DataFrame, key: str, tick: str, flags: dict, within: in
     return d.select(*df.columns, "_rp_marker", *out).filter(~F.col("_rp_marker")).drop("_rp_marker")
 
 
-def with_near_next(df: DataFrame, key: str, tick: str, flags: dict, within: int,
-                   bucket_ticks: int = DEFAULT_BUCKET_TICKS) -> DataFrame:
-    """For each named flag, add ``next_<name>``: the next flagged tick of the same key when
-    it lies at most ``within`` ticks ahead; otherwise null or a later tick.
-
-    The mirror of :func:`with_recent_prev`: rows in the first ``within`` ticks of a bucket
-    are copied into the previous bucket as markers, and one window per (key, bucket) in
-    descending tick order finds the next tick.
-    """
-    size = max(bucket_ticks, within + 1)
-    t = F.col(tick)
-    bucket = floor_div(t, size)
-    near_start = (t - bucket * size) < within
-    copies = F.when(near_start, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    d = df.withColumn("_nn_marker", F.explode(copies)).withColumn(
-        "_nn_bucket", bucket - F.col("_nn_marker").cast("long"))
-    after = Window.partitionBy(key, "_nn_bucket").orderBy(t.desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    out = [F.last(F.when(cond, t), ignorenulls=True).over(after).alias(f"next_{name}")
-           for name, cond in flags.items()]
-    return d.select(*df.columns, "_nn_marker", *out).filter(~F.col("_nn_marker")).drop("_nn_marker")
-
-
 def arrival_spans(last_rows: DataFrame, window_ticks: int, key: str = "session_id",
                   tick: str = "a", last_tick: str = "last_t",
                   bucket_ticks: int = DEFAULT_BUCKET_TICKS) -> DataFrame:
