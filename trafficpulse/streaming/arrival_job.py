@@ -37,6 +37,7 @@ from trafficpulse.operators import ingest, metrics, spans
 from trafficpulse.operators.ingest import RECORD_KEY
 from trafficpulse.plans.arrival_stats import stats_from_session_ticks
 from trafficpulse.schema import PARSED_RECORDS, STATS
+from trafficpulse.streaming.old_state import OldState
 from trafficpulse.streaming.seen_offsets import SEEN, add_seen, unseen
 from trafficpulse.streaming.tick_folder import TickFolder
 
@@ -82,6 +83,7 @@ class ArrivalStreamJob:
     outputs: tuple[str, ...] = ("stats",)
     recent_seconds: int = 60
     upsert: Callable[[DataFrame], None] | None = None
+    old_state: OldState = field(default_factory=OldState, init=False, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -199,6 +201,7 @@ class ArrivalStreamJob:
             last, writes = self._outputs(spark, rows, lo, hi, batch_id, beat, keep)
             hi = latest(last, hi)
         at_once(*writes, *self._state(spark, rows, max_a, hi, beat, batch_id))
+        self.old_state.add(spark, batch_id, *(self._batch(s, batch_id) for s in ("state_seen", "state_ticks", "state_meta")))
 
     def _requests_through(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Every request taken in up to this micro-batch."""

@@ -1,0 +1,24 @@
+"""Removal of state folders that no later micro-batch can ask for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class OldState:
+    """Remembers the state folders a running job has written, and removes outdated ones.
+
+    A micro-batch reads the state of the one before it, and a restart repeats at most the last
+    micro-batch.  Folders that an earlier run of the job left behind are not touched.
+    """
+
+    def __init__(self) -> None:
+        self.written: dict[int, list[str]] = {}
+
+    def add(self, spark: SparkSession, batch_id: int, *paths: str) -> None:
+        """Note the state of a finished micro-batch; remove that from before the previous one."""
+        self.written[batch_id] = list(paths)
+        for old in [b for b in self.written if b < batch_id - 1]:
+            for path in self.written.pop(old):
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
