@@ -60,14 +60,14 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 
     Column ``share`` is the leaf's part of the whole by weights alone.
     """
-    known = leaves.groupBy().agg(total.cast("double").alias("budget"), F.lit(1.0).alias("share"))
+    whole = float(leaves.agg(total.cast("double")).first()[0] or 0)
     plan = None
     for depth, level in enumerate(levels):
         path, parents = levels[:depth + 1], levels[:depth]
         nodes = (leaves.groupBy(*path).agg((F.sum("tokens") * float(max_epochs)).alias("room"))
                  .withColumn("weight", _weight(level, weights)))
         if plan is None:
-            nodes = nodes.crossJoin(F.broadcast(known))          # one row: the total
+            nodes = nodes.withColumns({"budget": F.lit(whole), "share": F.lit(1.0)})
         else:
             above = plan.select(*[F.col(c).alias(f"up_{c}") for c in parents], "budget", "share")
             same = [F.col(c).eqNullSafe(F.col(f"up_{c}")) for c in parents]
