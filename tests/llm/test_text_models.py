@@ -76,7 +76,10 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><
 
 @pytest.mark.parametrize("tags", [("<article>", "</article>"), ("<div id=content>", "</div>"), ("<main><div>", "</div></main>")])
 def test_article_without_page_furniture(tags):
-    body = ("<h1>Caf&eacute; &amp; more</h1><p>First <b>bo</b>ld   text,\nwith a <a href=x>link</a> in it and more words.<br>Next line"
+    title = "<h1>Caf&eacute; &amp; more</h1>"
+    if "article" in tags[0]:
+        title = f'<div class="post-header">{title}</div>'
+    body = (title + "<p>First <b>bo</b>ld   text,\nwith a <a href=x>link</a> in it and more words.<br>Next line"
             "<p>Second paragraph, unclosed, goes on for a while as text does.<div class=ad>Buy!</div><ul><li>One item<li>Two items</ul>")
     assert main_text(PAGE % (tags[0] + body + tags[1])) == (
         "Café & more First bold text, with a link in it and more words. Next line "

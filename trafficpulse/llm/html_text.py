@@ -48,8 +48,8 @@ class _Page(HTMLParser):
         given = dict(attrs)
         if tag in ("html", "body", "main"):
             return False
-        if tag == "header":                          # the title block of an article is text
-            return not any(self.tags[i] in ("article", "main") for i in self.open)
+        if tag == "header":
+            return not self._in_article()
         if tag in UNSEEN or tag in CHROME_TAGS or (given.get("role") or "").lower() in CHROME_ROLES:
             return True
         if "hidden" in given or (given.get("aria-hidden") or "").lower() == "true":
@@ -57,7 +57,12 @@ class _Page(HTMLParser):
         if re.search(r"display\s*:\s*none", given.get("style") or "", re.I):
             return True
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
-        return any(part.lower() in CHROME_NAMES for part in _NAME_PARTS.findall(names))
+        found = CHROME_NAMES.intersection(part.lower() for part in _NAME_PARTS.findall(names))
+        return bool(found) and not (found == {"header"} and self._in_article())
+
+    def _in_article(self) -> bool:
+        """Whether an article is open; its header is a title block and part of the text."""
+        return any(self.tags[i] in ("article", "main") for i in self.open)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in CLOSED_BY:
