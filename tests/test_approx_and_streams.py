@@ -1,10 +1,12 @@
 """Approximate session counts stay within tolerance; streaming jobs equal batch jobs."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from tests.compare import frames_equal
+from tests.lines import at, requests
 from trafficpulse.plans import arrival_stats, event_stats, ingestion, stream_jobs
 
 
@@ -72,3 +74,16 @@ def test_stream_session_outputs_equal_replay(spark, data_root):
         F.coalesce("sub_per_second", F.lit(0)).alias("sub_per_second"))
     ok, msg = frames_equal(stream_jobs.stream_request_counts(spark, d).toPandas(), both.toPandas())
     assert ok, msg
+
+
+def test_approximate_windows_cover_the_same_ticks(spark):
+    """Few sessions are counted exactly, so every window must hold just its own ticks."""
+    rng = random.Random(9)
+    rows = [(i, f"s{rng.randrange(12)}", rng.choice([0, 40_000, 200_000]) + rng.randrange(60_000), 0, "/a", rng.choice([200, 404]))
+            for i in range(60)]
+    for errors_only in (False, True):
+        used = [(t // 1000, who) for _, who, t, _, _, status in rows if status == 404 or not errors_only]
+        expected = {t: len({who for k, who in used if t - 30 <= k < t}) for t in range(1, 400)}
+        got = event_stats.approx_sessions(requests(spark, rows), errors_only=errors_only).collect()
+        assert {int(r.ts.timestamp() - at(0).timestamp()): r.active_session for r in got} == {
+            t: n for t, n in expected.items() if n}

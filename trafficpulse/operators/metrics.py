@@ -21,8 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trafficpulse.config import MetricsConfig
 from trafficpulse.functions.timecols import floor_div, micros, tick_index
@@ -126,22 +127,36 @@ def event_counts(requests: DataFrame, key_cols: Sequence[str], cfg: MetricsConfi
     )
 
 
-def approx_session_counts(requests: DataFrame, cfg: MetricsConfig, predicate=None,
-                          name: str = "value", lg_config_k: int = 15) -> DataFrame:
-    """Approximate distinct sessions per tick over the trailing timeout (HyperLogLog).
+def approx_session_counts(requests: DataFrame, cfg: MetricsConfig, counted: dict[str, Column],
+                          lg_config_k: int = 15) -> DataFrame:
+    """Approximate distinct values per tick over the trailing timeout (HyperLogLog).
 
-    One sketch per event tick (partial aggregation, so copies and busy sessions cost
-    nothing extra), each sketch copied to the ``timeout / tick`` ticks it covers, and
-    unioned per tick.  The work depends on the number of ticks, not on the traffic.
-    Returns ``tick, <name>`` as a double, for ticks with at least one session.
+    ``counted`` gives, by output column, what to count (nulls don't).  Returns ``tick`` and these
+    columns as doubles, for ticks with a request in the timeout.
+
+    One sketch per event tick and column is made in a single scan; partial aggregation makes
+    copies and busy sessions cost nothing extra.  Ticks are cut into blocks as long as the
+    timeout.  Any window is then the end of one block and the beginning of the next, so running
+    unions from both ends of every block answer it with two sketches, however long the timeout.
     """
-    rows = requests if predicate is None else requests.filter(predicate)
-    per_tick = rows.groupBy(tick_index("ts", cfg.tick_us).alias("k")).agg(
-        F.hll_sketch_agg("session_id", lg_config_k).alias("sk"))
-    covered = per_tick.select(
-        F.explode(F.sequence(F.col("k") + 1, F.col("k") + cfg.window_ticks)).alias("tick"), "sk")
+    n = cfg.window_ticks
+    k, block = F.col("k"), F.col("block")
+    sketches = requests.groupBy(tick_index("ts", cfg.tick_us).alias("k")).agg(
+        *[F.hll_sketch_agg(value, lg_config_k).alias(name) for name, value in counted.items()])
+    onward = Window.partitionBy("block").orderBy("k")
+    backward = Window.partitionBy("block").orderBy(F.desc("k"))
+    ends = sketches.withColumn("block", floor_div(k, n)).select(
+        F.array(
+            # Windows that end between this tick and the next one of the block.
+            F.struct((k + 1).alias("lo"), F.coalesce(F.lead("k").over(onward), (block + 1) * n).alias("hi"),
+                     *[F.hll_union_agg(c).over(onward).alias(c) for c in counted]),
+            # Windows that begin after the block's tick before this one, and not after this one.
+            F.struct((F.coalesce(F.lead("k").over(backward), block * n - 1) + 1 + n).alias("lo"), (k + n).alias("hi"),
+                     *[F.hll_union_agg(c).over(backward).alias(c) for c in counted])).alias("ends"))
+    covered = ends.select(F.explode("ends").alias("e")).select(
+        F.explode(F.sequence("e.lo", "e.hi")).alias("tick"), *[F.col("e")[c].alias(c) for c in counted])
     return covered.groupBy("tick").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sk")).cast("double").alias(name))
+        *[F.hll_sketch_estimate(F.hll_union_agg(c)).cast("double").alias(c) for c in counted])
 
 
 # ---------------------------------------------------------------- arrival clock

@@ -93,25 +93,27 @@ def section_hits(requests: DataFrame, key_cols: Sequence[str], prefixes: Sequenc
 
 def approx_sessions(requests: DataFrame, cfg: MetricsConfig = WIRED, errors_only: bool = False,
                     name: str = "active_session") -> DataFrame:
-    pred = is_error(F.col("response_code"), cfg.min_error_status) if errors_only else None
-    est = metrics.approx_session_counts(requests, cfg, pred, name)
+    """Estimated distinct sessions in the trailing timeout, per tick with any."""
+    if errors_only:
+        requests = requests.filter(is_error(F.col("response_code"), cfg.min_error_status))
+    est = metrics.approx_session_counts(requests, cfg, {name: F.col("session_id")})
     return est.select(F.timestamp_seconds(F.col("tick") * cfg.tick_seconds).alias("ts"), name)
 
 
 def approx_stats_frame(spark: SparkSession, requests: DataFrame, key_cols: Sequence[str],
                        cfg: MetricsConfig = WIRED) -> DataFrame:
     """Stats as wired with HyperLogLog session counts and exact /sub counts, every tick."""
-    active = metrics.approx_session_counts(requests, cfg, None, "a_active")
-    errors = metrics.approx_session_counts(
-        requests, cfg, is_error(F.col("response_code"), cfg.min_error_status), "a_error")
+    session = F.col("session_id")
+    failed = is_error(F.col("response_code"), cfg.min_error_status)
+    sessions = metrics.approx_session_counts(requests, cfg, {"a_active": session, "a_error": F.when(failed, session)})
     sub = metrics.event_counts(requests, key_cols, cfg,
                                is_section(F.col("url"), cfg.url_prefix), "c_sub")
     # The approximate series covers every tick with a session, so its first and last
     # ticks are the bounds of the backfill; the table is small (one row per tick).
-    active = series.materialize(active)
-    lo, hi = series.bounds(active, F.min("tick"), F.max("tick"))
+    sessions = series.materialize(sessions)
+    lo, hi = series.bounds(sessions, F.min("tick"), F.max("tick"))
     spine = series.expand(spark, sub.select("tick", "c_sub"), lo, hi, plain=["c_sub"])
-    out = spine.join(active, "tick", "left").join(errors, "tick", "left")
+    out = spine.join(sessions, "tick", "left")
     a = F.coalesce(F.col("a_active"), F.lit(0.0))
     return out.select(
         F.timestamp_seconds(F.col("tick") * cfg.tick_seconds).alias("ts"),
