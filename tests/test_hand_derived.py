@@ -1,5 +1,8 @@
 """A few requests made up for the test, and what each job must return for them, worked out by hand."""
 
+import functools
+import sqlite3
+
 import pytest
 
 from tests.lines import at
@@ -123,3 +126,14 @@ def test_stats_table_upkeep(spark, folder):
     assert result(output.stats_gap_report(spark, folder)) == [(11, 11, 1), (13, 14, 2)]
     assert result(output.stats_dense(spark, folder)) == [
         (10, 1, 2, 3, 4), (11, 0, 0, 0, 0), (12, 0, 1, 0, 0), (13, 0, 0, 0, 0), (14, 0, 0, 0, 0), (15, 9, 9, 9, 9)]
+
+
+def test_upsert_into_a_given_database(spark, folder, tmp_folder):
+    connect = functools.partial(sqlite3.connect, f"{tmp_folder}/own.db", timeout=60)
+    with connect() as conn:
+        conn.execute(output.SQLITE_STATS_TABLE.format(table="traffic"))
+    expected = [(1, 7, 0, 0, 0), (2, 3, 0, 0, 0), (10, 1, 2, 3, 4), (12, None, 1, 0, 0), (15, 9, 9, 9, 9)]
+    for _ in range(2):                                # repeating it changes nothing
+        assert result(output.stats_db_upsert(spark, folder, connect, "sqlite", "traffic")) == expected
+    with connect() as conn:
+        assert conn.execute("select count(*) from traffic").fetchone() == (5,)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import functools
+import os
 import sqlite3
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,31 @@ def emissions_upsert_folder(spark: SparkSession, emissions: DataFrame, folder: s
     return folder.read(spark)
 
 
+def emissions_upsert_db(spark: SparkSession, current: DataFrame, emissions: DataFrame, connect: Callable[[], object],
+                        dialect: str = "mysql", table: str = "stats") -> DataFrame:
+    """Put the current rows into a database table, then the merged and widened emissions; returns
+    the table's rows from the first second written to the last."""
+    widened = merge.widen(emissions)
+    for rows in (current, widened):
+        sinks.upsert_dbapi(rows, connect, dialect=dialect, table=table)
+    span = current.select("ts").unionByName(widened.select("ts")).agg(
+        F.min(F.unix_seconds("ts")).alias("lo"), F.max(F.unix_seconds("ts")).alias("hi")).first()
+    return sinks.read_dbapi_stats(spark, connect, span["lo"], span["hi"] + 1, table=table,
+                                  param="?" if dialect == "sqlite" else "%s")
+
+
+def _new_sqlite_table(folder: str, table: str) -> Callable[[], object]:
+    """A factory of connections to a new database file with an empty stats table."""
+    path = folder.removeprefix("file://").removeprefix("file:")
+    if "://" in path:
+        raise ValueError(f"SQLite can't keep its file in {folder}; pass a connection to a database instead")
+    os.makedirs(path)
+    connect = functools.partial(sqlite3.connect, f"{path}/stats.db", timeout=60)
+    with connect() as conn:
+        conn.execute(SQLITE_STATS_TABLE.format(table=table))
+    return connect
+
+
 def backfill_range(spark: SparkSession, records: DataFrame, start_epoch: int, end_epoch: int,
                    cfg: MetricsConfig = event_stats.WIRED) -> DataFrame:
     """Stats rows for ``start < T <= end`` (epoch seconds, whole ticks) on the event clock.
@@ -90,28 +117,20 @@ def emissions_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return emissions_upsert_folder(spark, tables.metric_emissions(spark, data_dir), folder, 1)
 
 
-def stats_db_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relational upsert into an SQLite file table under the checkpoint folder.
+def stats_db_upsert(spark: SparkSession, data_dir: str, connect: Callable[[], object] | None = None,
+                    dialect: str = "sqlite", table: str = "stats") -> DataFrame:
+    """Merged emissions upserted into a relational stats table that starts with the current rows.
 
-    SQLite stands in for the production database here: it runs inside each process and
-    needs no server.  On a cluster pass a connection factory for MySQL or PostgreSQL.
-    The writes run in Python tasks, so the package is shipped to the executors first.
+    ``connect`` opens a connection on an executor, for example ``functools.partial(
+    sinks.open_connection, "pymysql", host=..., user=..., password=...)`` with dialect ``mysql``;
+    the table must exist.  Without it, a new SQLite file in the checkpoint folder is used, which
+    suits one machine only.
     """
     ship_package(spark)
-    path = scratch_path(spark, "stats-db").replace("file:", "", 1)
-    import os
-    os.makedirs(path, exist_ok=True)
-    db_file = f"{path}/stats.db"
-    connect = functools.partial(sqlite3.connect, db_file, timeout=60)
-    with sqlite3.connect(db_file) as conn:
-        conn.execute(SQLITE_STATS_TABLE.format(table="stats"))
-    current = tables.stats_table(spark, data_dir)
-    sinks.upsert_dbapi(current, connect, dialect="sqlite")
-    widened = merge.widen(tables.metric_emissions(spark, data_dir))
-    sinks.upsert_dbapi(widened, connect, dialect="sqlite")
-    span = current.select("ts").unionByName(widened.select("ts")).agg(
-        F.min(F.unix_seconds("ts")).alias("lo"), F.max(F.unix_seconds("ts")).alias("hi")).first()
-    return sinks.read_dbapi_stats(spark, connect, span["lo"], span["hi"] + 1)
+    if connect is None:
+        connect = _new_sqlite_table(scratch_path(spark, "stats-db"), table)
+    return emissions_upsert_db(spark, tables.stats_table(spark, data_dir), tables.metric_emissions(spark, data_dir),
+                               connect, dialect, table)
 
 
 def stats_dense(spark: SparkSession, data_dir: str) -> DataFrame:
