@@ -134,7 +134,7 @@ def _within(books: Codebooks, least: float, reach: float):
 
 def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            label_col: str = "label", least_cosine: float = 0.98,
-                           sample_rows: int = 8192, rows_per_list: int = 2048, deviations: float = 4.0) -> DataFrame:
+                           sample_rows: int = 8192, rows_per_list: int = 2048, deviations: float = 5.0) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least_cosine``, and group them.
 
     Returns one row per input row: id, n_links (other vectors linked directly), component_id
