@@ -86,6 +86,34 @@ def test_article_without_page_furniture(tags):
         "Second paragraph, unclosed, goes on for a while as text does. One item Two items")
 
 
+# Sentences made up for the tests below.
+STORY = "".join(f"<p>Sentence {i} of the story tells what happened on that day in the old harbour.</p>" for i in range(4))
+TOLD = " ".join(f"Sentence {i} of the story tells what happened on that day in the old harbour." for i in range(4))
+
+
+@pytest.mark.parametrize("start", ["<body>", "<body class=page>", "<div>", "<noscript><img src=x></noscript><body>"])
+def test_head_without_end_tag(start):
+    assert main_text(f"<!DOCTYPE html><html><head><meta charset=utf-8><title>No</title><style>p{{}}</style>{start}{STORY}") == TOLD
+    assert main_text("<head><title>No</title>Only words") == "Only words"
+
+
+@pytest.mark.parametrize("tag", [
+    'div class="content has-sidebar"', 'article class="post comments-open"', 'div class="post comments-open"',
+    'div class="content-sidebar-wrap"', 'div id="page" class="overflow-hidden"', 'div class="layout-sidebar"'])
+@pytest.mark.parametrize("story, told", [(STORY, TOLD), (STORY[:STORY.index("</p>") + 4], TOLD[:TOLD.index(".") + 1])])
+def test_wrapper_named_like_page_furniture(tag, story, told):
+    comments = "<section id=comments>" + "<p>A long comment by a reader, with many opinions on it.</p>" * 8 + "</section>"
+    side = "<div class=sidebar><p>Also read this</p></div>"
+    end = tag.split()[0]
+    assert main_text(PAGE % f"<{tag}>{story}{side}</{end}>") == told
+    assert main_text(PAGE % f"<{tag}><div>{story}</div>{side}{comments}</{end}>") == told
+
+
+def test_comments_longer_than_the_text():
+    comments = "<div class=comments>" + "<p>A long comment by a reader, with many opinions on it.</p>" * 20 + "</div>"
+    assert main_text(PAGE % f"<div>{STORY}</div>{comments}") == TOLD
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>" * 3000 + "deep"), (5, "<div>" * 3000 + "deep"), (6, "<![CDATA[ x"), (6, "</p></b>&#0;")]
     pages = spark.createDataFrame([(*r, "old") for r in rows], "page_id bigint, html string, text string")

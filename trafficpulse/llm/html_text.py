@@ -4,6 +4,9 @@ Every element of a page gets a density: its characters per tag, raised where few
 in links.  Article text sits in elements whose children are dense, so the subtree with the
 largest sum of child densities is taken.  The lowest density on the path from it up to the body
 is the threshold: other subtrees at least that dense belong to the text as well.
+
+Names such as "sidebar" mark page furniture, but wrappers of an article can have them too.  So a
+name leaves an element out only if the densest part of the page is elsewhere.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var wbr".split())
-UNSEEN = set("head script style noscript template iframe object svg math canvas audio video".split())
+IN_HEAD = set("base basefont bgsound link meta title noscript noframes script style template".split())
+UNSEEN = set("head title script style noscript template iframe object svg math canvas audio video".split())
 CHROME_TAGS = set("nav footer aside form button select textarea input dialog menu".split())
 CHROME_ROLES = set("navigation banner contentinfo complementary search form alert alertdialog dialog menu menubar".split())
 CHROME_NAMES = set(
@@ -28,6 +32,15 @@ CHROME_NAMES = set(
     "gdpr notice notices alert popup modal overlay newsletter subscribe signup login nav navbar navigation menu "
     "breadcrumb breadcrumbs pagination pager toolbar sidebar widget related recommended share sharing social "
     "header masthead footer copyright comment comments disqus reply replies respond discussion hidden".split())
+#: Wrappers of an article have classes for a state ("comments-open"), a layout ("content-sidebar-wrap")
+#: or content ("post").
+STATE_NAMES = set("has with no without open closed".split())
+LAYOUT_NAMES = set("header nav navbar navigation menu breadcrumb breadcrumbs toolbar sidebar widget banner share "
+                   "sharing social hidden".split())
+CONTENT_NAMES = set("article content entry main page post story text".split())
+#: Other named elements count this much in the search for the densest part, since comments and
+#: notices can be longer than a short article.
+NAMED_WEIGHT = 0.02
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 KEEPS_OPEN = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"},
@@ -41,6 +54,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped = ["html"], [0], [False]
+        self.named, self.weights = [False], [1.0]    # left out unless the densest part is inside
         self.texts: list[tuple[int, str]] = []       # element and text; element -1 ends a block
         self.open = [0]
 
@@ -54,17 +68,33 @@ class _Page(HTMLParser):
             return True
         if "hidden" in given or (given.get("aria-hidden") or "").lower() == "true":
             return True
-        if re.search(r"display\s*:\s*none", given.get("style") or "", re.I):
-            return True
-        names = f"{given.get('class') or ''} {given.get('id') or ''}"
-        found = CHROME_NAMES.intersection(part.lower() for part in _NAME_PARTS.findall(names))
-        return bool(found) and not (found == {"header"} and self._in_article())
+        return bool(re.search(r"display\s*:\s*none", given.get("style") or "", re.I))
+
+    def _name_weight(self, tag: str, attrs: list) -> float | None:
+        """None without a name of page furniture, else how much the element's density counts."""
+        if tag in ("html", "body", "main") or tag == "article" and not any(self.tags[i] == "article" for i in self.open):
+            return None
+        given = dict(attrs)
+        names = f"{given.get('class') or ''} {given.get('id') or ''}".split()
+        parts = [{part.lower() for part in _NAME_PARTS.findall(name)} for name in names]
+        found = CHROME_NAMES & set().union(*parts)
+        if not found or found == {"header"} and self._in_article():
+            return None
+        for own in parts:
+            chrome = own & CHROME_NAMES
+            if own & STATE_NAMES if chrome else own & CONTENT_NAMES:
+                return 1.0
+            if chrome and own > chrome and chrome <= LAYOUT_NAMES:
+                return 1.0
+        return NAMED_WEIGHT
 
     def _in_article(self) -> bool:
         """Whether an article is open; its header is a title block and part of the text."""
         return any(self.tags[i] in ("article", "main") for i in self.open)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.tags[self.open[-1]] == "head":
+            self._close({"head"}, set())             # </head> may be left out
         if tag in CLOSED_BY:
             self._close(CLOSED_BY[tag], KEEPS_OPEN[tag])
         elif tag not in INLINE:
@@ -77,6 +107,9 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(parent)
         self.dropped.append(self.dropped[parent] or self._is_chrome(tag, attrs))
+        weight = None if self.dropped[-1] else self._name_weight(tag, attrs)
+        self.named.append(weight is not None)
+        self.weights.append(min(self.weights[parent], 1.0 if weight is None else weight))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
@@ -89,6 +122,8 @@ class _Page(HTMLParser):
             self.texts.append((-1, ""))
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self._close({"head"}, set())
         self.texts.append((self.open[-1], data))
 
     def _close(self, tags: set[str], limits: set[str]) -> None:
@@ -132,12 +167,38 @@ def _densities(page: _Page) -> list[float]:
     return out
 
 
+def _drop_named(page: _Page, density: list[float]) -> None:
+    """Drop the elements named as page furniture, except those around the densest part."""
+    if not any(page.named):
+        return
+    n = len(page.tags)
+    weighted = [0.0 if out else d * w for d, w, out in zip(density, page.weights, page.dropped)]
+    sums, largest = [0.0] * n, [0] * n               # of the children; 0: none
+    for i in range(1, n):
+        up = page.parents[i]
+        sums[up] += weighted[i]
+        if weighted[i] > (weighted[largest[up]] if largest[up] else 0):
+            largest[up] = i
+    at = max(range(n), key=lambda i: (max(sums[i], weighted[i]), -i))
+    around = {at}
+    while largest[at] and weighted[largest[at]] * 2 > sums[at]:      # most of it is in one child
+        at = largest[at]
+        around.add(at)
+    at = min(around)
+    while at:
+        at = page.parents[at]
+        around.add(at)
+    for i in range(1, n):
+        page.dropped[i] = page.dropped[i] or page.dropped[page.parents[i]] or page.named[i] and i not in around
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: blocks in page order, all white space single."""
     page = _Page()
     page.feed(html or "")
     page.close()
     density = _densities(page)
+    _drop_named(page, density)
     n = len(page.tags)
     sums = [0.0] * n
     own = [False] * n                                # text directly in the element
