@@ -54,6 +54,18 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
         assert r.kept == (r.id == r.component_id)
 
 
+def test_links_straight_across_a_border(spark):
+    """Vectors made up for the test: pairs that differ in one of 256 dimensions only, that in which the lists differ."""
+    angles = np.random.default_rng(3).uniform(0, np.pi / 2, 300)
+    unit = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    rows = [(i, [*map(float, np.float32(v))] + [0.0] * 254, 1) for i, v in enumerate(unit)]
+    exact = np.array([v[:2] for _, v, _ in rows])
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    expected = (exact @ exact.T >= .98).sum(axis=1) - 1
+    got = near_duplicate_vectors(frame(spark, rows), rows_per_list=30).collect()
+    assert {r.id: r.n_links for r in got} == dict(enumerate(expected))
+
+
 def test_neighbours_are_nearly_all_found(spark):
     rows = invented_vectors()
     good = usable(rows)

@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by product quantisation, with an exact check of every link.
 
 Vectors are scaled to length one and filed in inverted lists by their nearest coarse centre; the
-rest to the centre is coded by subspace.  A vector looks into every list whose border with its own
-is near enough for a partner to lie beyond it.  There, table look-ups give its distance to each
-coded vector, and since each code's error is known, a pair is set aside only when it can't be
-close enough.  The cosine of what is left is computed exactly.
+rest to the centre is coded by subspace.  The distances of two vectors to the border between their
+lists add up to at most their own distance, so one of them is within half the linking distance of
+it.  A vector looks into every list whose border is that near, and a link counts for both ends.
+There, table look-ups give its distance to each coded vector, and since each code's error is known,
+a pair is set aside only when it can't be close enough.  The cosine of what is left is computed
+exactly.
 """
 
 from __future__ import annotations
@@ -60,22 +62,26 @@ def train(sample: np.ndarray, lists: int, subspaces: int = 8, codes: int = 64) -
 
 def _file(books: Codebooks, depth: float):
     """Task function: a row for each list the vector looks into: its own, and those whose border
-    is at most ``depth`` away."""
+    is at most ``depth`` away.  ``home`` is its own list; the row filed there names all in ``looks``."""
 
     def run(frames):
-        gaps = np.sqrt(((books.lists[:, None] - books.lists[None]) ** 2).sum(axis=2)) + 1e-300
+        gaps = np.sqrt(((books.lists[:, None] - books.lists[None]) ** 2).sum(axis=2))
         for frame in (f.iloc[i:i + _FILE_ROWS] for f in frames for i in range(0, len(f), _FILE_ROWS)):
             unit = as_matrix(frame["vec"])
             unit = unit / np.abs(unit).max(axis=1, keepdims=True)
             unit /= np.sqrt((unit ** 2).sum(axis=1, keepdims=True))
             square = (unit ** 2).sum(axis=1)[:, None] + (books.lists ** 2).sum(axis=1) - 2 * unit @ books.lists.T
             own = square.argmin(axis=1)
-            # Distance from the vector to the border between its own list and each other one.
-            border = (square - square[np.arange(len(own)), own][:, None]) / (2 * gaps[own])
-            row, probe = np.nonzero(border <= depth + _SLACK)
+            # Distance from the vector to the border between its own list and each other one, times
+            # twice the distance of their centres.
+            border = square - square[np.arange(len(own)), own][:, None]
+            row, probe = np.nonzero(border <= 2 * gaps[own] * depth + _SLACK)
+            probe = probe.astype(np.int32)
+            every = np.split(probe, np.flatnonzero(np.diff(row)) + 1)
             yield pd.DataFrame({"id": frame["id"].to_numpy()[row], "copies": frame["copies"].to_numpy()[row],
-                                "label": frame["label"].to_numpy()[row], "list": probe.astype(np.int32),
-                                "filed": probe == own[row], "vec": list(unit[row])})
+                                "label": frame["label"].to_numpy()[row], "list": probe,
+                                "home": own[row].astype(np.int32), "vec": list(unit[row]),
+                                "looks": [every[r] if p == own[r] else None for r, p in zip(row, probe)]})
 
     return run
 
@@ -106,6 +112,11 @@ def _within(books: Codebooks, least: float, reach: float):
         linked &= asked[row] != ids[col]
         row, col = row[linked], col[linked]
         count = np.bincount(row, weights=copies[col], minlength=len(asked)).astype(np.int64)
+        # The other end counts the link itself if it looks into this one's list, and here if not.
+        home, looks = asking["home"].to_numpy(dtype=np.int64), stored["looks"].to_numpy()
+        seen = np.repeat(np.arange(len(looks)), [len(x) for x in looks]) * len(books.lists) + np.concatenate(looks)
+        alone = ~np.isin(col * len(books.lists) + home[row], seen)
+        back = np.bincount(col[alone], weights=asking["copies"].to_numpy()[row[alone]], minlength=len(ids)).astype(np.int64)
         # Each vector is joined to the first it links to, and these to each other where a vector
         # links to several: the same groups as all links, in at most two edges a link's end.
         first = np.full(len(asked), -1)
@@ -124,17 +135,17 @@ def _within(books: Codebooks, least: float, reach: float):
             if root(a) != root(b):
                 top[root(a)] = root(b)
                 joined.append((a, b))
-        hit = np.flatnonzero(count)
-        return pd.DataFrame({"id": np.r_[asked[hit], np.array([a for a, _ in joined], dtype=np.int64)],
-                             "n_links": np.r_[count[hit], np.zeros(len(joined), dtype=np.int64)],
-                             "other": pd.array([None] * len(hit) + [b for _, b in joined], dtype="Int64")})
+        hit, hit_back = np.flatnonzero(count), np.flatnonzero(back)
+        return pd.DataFrame({"id": np.r_[asked[hit], ids[hit_back], np.array([a for a, _ in joined], dtype=np.int64)],
+                             "n_links": np.r_[count[hit], back[hit_back], np.zeros(len(joined), dtype=np.int64)],
+                             "other": pd.array([None] * (len(hit) + len(hit_back)) + [b for _, b in joined], dtype="Int64")})
 
     return run
 
 
 def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            label_col: str = "label", least_cosine: float = 0.98,
-                           sample_rows: int = 8192, rows_per_list: int = 2048, deviations: float = 5.0) -> DataFrame:
+                           sample_rows: int = 8192, rows_per_list: int = 2048) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least_cosine``, and group them.
 
     Returns one row per input row: id, n_links (other vectors linked directly), component_id
@@ -143,10 +154,8 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     do those without a label or of another length than most.  Rows that share an id count as one
     vector (that of any such row).
 
-    A partner differs in some direction, of which only a part leads across a given border: in n
-    dimensions about 1 / sqrt(n) of the distance.  Lists are searched up to ``deviations`` times
-    that, or the whole distance if it is less, which leaves no link out.  The codebooks are fitted on at most ``sample_rows`` vectors;
-    all vectors are filed and searched.
+    No link is missed, whatever the vectors' length and spread.  The codebooks are fitted on at most
+    ``sample_rows`` vectors; all vectors are filed and searched.
     """
     everything = table.select(F.col(id_col).cast("bigint").alias("id"))
     usable = usable_vectors(table, id_col, vector_col, F.col(label_col).alias("label")).where("label is not null")
@@ -163,19 +172,20 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     reach = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
     label_type = dict(groups.dtypes)["label"]
     filed = cut_lineage(groups.mapInPandas(
-        _file(books, reach * min(1.0, deviations / length ** 0.5)), f"id bigint, copies bigint, label {label_type}, list int, filed boolean, vec array<double>"), "inverted-lists")
+        _file(books, reach / 2), f"id bigint, copies bigint, label {label_type}, list int, home int, vec array<double>, "
+        "looks array<int>"), "inverted-lists")
     # A long list is cut into blocks, and so are the vectors that look into it; each pair of
     # blocks is a task's work, so no list has to fit into one task.
     sizes = filed.groupBy("label", "list").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("ask_blocks"),
-        F.ceil(F.sum(F.col("filed").cast("int")) / BLOCK_ROWS).cast("int").alias("own_blocks")).where("own_blocks > 0")
+        F.ceil(F.count_if(F.col("list") == F.col("home")) / BLOCK_ROWS).cast("int").alias("own_blocks")).where("own_blocks > 0")
     placed = filed.join(sizes, ["label", "list"])
     block = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "id"), F.col(n)).cast("int")
-    stored = placed.where("filed").select("*", F.lit(1).alias("role"), block("own", "own_blocks").alias("own"),
+    stored = placed.where("list = home").select("*", F.lit(1).alias("role"), block("own", "own_blocks").alias("own"),
                                           F.explode(F.sequence(F.lit(0), F.col("ask_blocks") - 1)).alias("ask"))
-    asking = placed.select("*", F.lit(0).alias("role"), F.explode(F.sequence(F.lit(0), F.col("own_blocks") - 1)).alias("own"),
+    asking = placed.withColumn("looks", F.lit(None).cast("array<int>")).select("*", F.lit(0).alias("role"), F.explode(F.sequence(F.lit(0), F.col("own_blocks") - 1)).alias("own"),
                            block("ask", "ask_blocks").alias("ask"))
-    columns = ["label", "list", "own", "ask", "role", "id", "copies", "vec"]
+    columns = ["label", "list", "own", "ask", "role", "id", "copies", "home", "looks", "vec"]
     found = cut_lineage(
         stored.select(columns).unionByName(asking.select(columns)).groupBy("label", "list", "own", "ask")
         .applyInPandas(_within(books, least_cosine, reach), "id bigint, n_links bigint, other bigint"), "links")
