@@ -88,6 +88,15 @@ def test_neighbours_are_nearly_all_found(spark):
     assert hits >= .9 * 20 * len(got)
 
 
+def test_every_length_is_searched(spark):
+    """Vectors made up for the test, as of two models: five of three numbers, and three of two."""
+    rows = [(i, [1.0, i / 100, 0.0], 1) for i in range(5)] + [(20, [1.0, 0.0], 1), (21, [1.0, 0.1], 1), (40, [0.0, 1.0], 1)]
+    got = {r.id: (r.n_links, r.component_id) for r in near_duplicate_vectors(frame(spark, rows)).collect()}
+    assert got == {i: (4, 0) for i in range(5)} | {20: (1, 20), 21: (1, 20), 40: (0, 40)}
+    found = sorted((r.query_id, r.rank, r.vec_id) for r in nearest_vectors(frame(spark, rows), "id % 20 = 0").collect())
+    assert found == [(0, n, n) for n in range(1, 5)] + [(20, 1, 21), (20, 2, 40), (40, 1, 21), (40, 2, 20)]
+
+
 def test_few_or_no_vectors(spark):
     few = [(20, [1.0, 0.0], 1), (21, [1.0, 0.1], 1), (40, [0.5, 0.5], 1)]
     got = nearest_vectors(frame(spark, few), "id % 20 = 0").collect()

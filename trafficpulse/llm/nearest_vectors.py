@@ -11,6 +11,7 @@ Inside a cell the search goes on with a kd-tree of small leaves.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trafficpulse.llm.storage import cut_lineage
-from trafficpulse.llm.vectors import as_matrix, common_length, sample_matrix, usable_vectors
+from trafficpulse.llm.vectors import as_matrix, count_by_length, sample_matrix, usable_vectors
 
 LEAF_ROWS = 512
 LEAVES_AT_ONCE = 4
@@ -156,26 +157,12 @@ def _search(cells: Cells, k: int, enough: float):
     return run
 
 
-def nearest_vectors(table: DataFrame, is_query: str, id_col: str = "vec_id", vector_col: str = "embedding",
-                    k: int = 20, dims: int = 8, enough: float = 0.9, sample_rows: int = 20_000,
-                    cell_rows: int = 8192) -> DataFrame:
-    """For each query row, the ``k`` other rows with the largest inner product that are found.
-
-    ``is_query`` is an SQL condition on ``id``.  Returns query_id, rank (from 1), vec_id and score
-    (the inner product in double precision), ties to the smaller id, and fewer rows where there
-    are fewer others.  Vectors that are null, empty, zero or hold null or non-finite numbers take
-    no part, nor do those of another length than most; of rows that share an id, one does.
-    ``enough`` is the certainty at which a search stops.  The cells are fitted on at most
-    ``sample_rows`` vectors; every vector is stored in one.
-    """
-    usable = usable_vectors(table, id_col, vector_col)
-    length = common_length(usable)
-    vectors = cut_lineage(usable.where(F.size("vec") == length).dropDuplicates(["id"]), "vectors")
-    count, longest = vectors.agg(F.count("*"), F.max(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x))).first()
+def _nearest_of_length(vectors: DataFrame, length: int, count: int, is_query: str, k: int, dims: int,
+                       enough: float, sample_rows: int, cell_rows: int) -> DataFrame:
+    """The neighbours among ``count`` vectors that all have ``length`` numbers."""
+    longest = vectors.agg(F.max(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x))).first()[0]
     sample = sample_matrix(vectors, sample_rows)
     result = "query_id bigint, vec_id bigint, score double"
-    if not count:
-        return table.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     weights = np.random.default_rng(1).standard_normal((length + 1, dims))
     cells = Cells(weights, math.sqrt(longest), np.full((1, dims), -np.inf), np.full((1, dims), np.inf))
     parts = max(1, -(-count // cell_rows))
@@ -211,3 +198,24 @@ def nearest_vectors(table: DataFrame, is_query: str, id_col: str = "vec_id", vec
               .mapInPandas(_other_cells(cells, enough), "id bigint, vec array<double>, cell int, worst double"))
     more = search(cut_lineage(onward, "open-searches"))
     return best(home.select("query_id", "vec_id", "score").unionByName(more)).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_vectors(table: DataFrame, is_query: str, id_col: str = "vec_id", vector_col: str = "embedding",
+                    k: int = 20, dims: int = 8, enough: float = 0.9, sample_rows: int = 20_000,
+                    cell_rows: int = 8192) -> DataFrame:
+    """For each query row, the ``k`` other rows with the largest inner product that are found.
+
+    ``is_query`` is an SQL condition on ``id``.  Returns query_id, rank (from 1), vec_id and score
+    (the inner product in double precision), ties to the smaller id, and fewer rows where there
+    are fewer others.  Vectors that are null, empty, zero or hold null or non-finite numbers take
+    no part; of rows that share an id, one does.  A query finds vectors of its own length.
+    ``enough`` is the certainty at which a search stops.  The cells are fitted on at most
+    ``sample_rows`` vectors of each length; every vector is stored in one.
+    """
+    vectors = cut_lineage(usable_vectors(table, id_col, vector_col).dropDuplicates(["id"]), "vectors")
+    sizes = count_by_length(vectors)
+    if not sizes:
+        return table.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    return reduce(DataFrame.unionByName, [
+        _nearest_of_length(vectors.where(F.size("vec") == length), length, count, is_query, k, dims, enough, sample_rows, cell_rows)
+        for length, count in sizes.items()])

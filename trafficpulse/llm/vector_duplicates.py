@@ -11,6 +11,7 @@ exactly.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trafficpulse.llm.components import connected_components
 from trafficpulse.llm.storage import cut_lineage
-from trafficpulse.llm.vectors import as_matrix, common_length, sample_matrix, usable_vectors
+from trafficpulse.llm.vectors import as_matrix, count_by_length, sample_matrix, usable_vectors
 
 BLOCK_ROWS = 2048
 _FILE_ROWS = 1024
@@ -143,32 +144,11 @@ def _within(books: Codebooks, least: float, reach: float):
     return run
 
 
-def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           label_col: str = "label", least_cosine: float = 0.98,
-                           sample_rows: int = 8192, rows_per_list: int = 2048) -> DataFrame:
-    """Link vectors of one label whose cosine is at least ``least_cosine``, and group them.
-
-    Returns one row per input row: id, n_links (other vectors linked directly), component_id
-    (the smallest id reachable over links, itself included) and kept (whether that is its own).
-    Vectors that are null, empty, zero or hold null or non-finite numbers link with nothing, nor
-    do those without a label or of another length than most.  Rows that share an id count as one
-    vector (that of any such row).
-
-    No link is missed, whatever the vectors' length and spread.  The codebooks are fitted on at most
-    ``sample_rows`` vectors; all vectors are filed and searched.
-    """
-    everything = table.select(F.col(id_col).cast("bigint").alias("id"))
-    usable = usable_vectors(table, id_col, vector_col, F.col(label_col).alias("label")).where("label is not null")
-    length = common_length(usable)
-    # Equal vectors are searched once, under the smallest id.
-    members = cut_lineage(usable.where(F.size("vec") == length).dropDuplicates(["id"]), "vectors")
-    groups = cut_lineage(members.groupBy("label", "vec").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+def _links(groups: DataFrame, count: int, least_cosine: float, sample_rows: int, rows_per_list: int) -> DataFrame:
+    """Links among ``count`` distinct vectors of one length: id with n_links, or id with other."""
     sample = sample_matrix(groups, sample_rows)
-    if not len(sample):
-        return everything.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"),
-                                 F.col("id").isNotNull().alias("kept"))
     sample /= np.sqrt((sample ** 2).sum(axis=1, keepdims=True))
-    books = train(sample, int(np.clip(groups.count() // rows_per_list, 1, 1024)))
+    books = train(sample, int(np.clip(count // rows_per_list, 1, 1024)))
     reach = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
     label_type = dict(groups.dtypes)["label"]
     filed = cut_lineage(groups.mapInPandas(
@@ -183,12 +163,41 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     block = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "id"), F.col(n)).cast("int")
     stored = placed.where("list = home").select("*", F.lit(1).alias("role"), block("own", "own_blocks").alias("own"),
                                           F.explode(F.sequence(F.lit(0), F.col("ask_blocks") - 1)).alias("ask"))
-    asking = placed.withColumn("looks", F.lit(None).cast("array<int>")).select("*", F.lit(0).alias("role"), F.explode(F.sequence(F.lit(0), F.col("own_blocks") - 1)).alias("own"),
-                           block("ask", "ask_blocks").alias("ask"))
+    asking = placed.withColumn("looks", F.lit(None).cast("array<int>")).select(
+        "*", F.lit(0).alias("role"), F.explode(F.sequence(F.lit(0), F.col("own_blocks") - 1)).alias("own"),
+        block("ask", "ask_blocks").alias("ask"))
     columns = ["label", "list", "own", "ask", "role", "id", "copies", "home", "looks", "vec"]
-    found = cut_lineage(
+    return cut_lineage(
         stored.select(columns).unionByName(asking.select(columns)).groupBy("label", "list", "own", "ask")
         .applyInPandas(_within(books, least_cosine, reach), "id bigint, n_links bigint, other bigint"), "links")
+
+
+def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
+                           label_col: str = "label", least_cosine: float = 0.98,
+                           sample_rows: int = 8192, rows_per_list: int = 2048) -> DataFrame:
+    """Link vectors of one label whose cosine is at least ``least_cosine``, and group them.
+
+    Returns one row per input row: id, n_links (other vectors linked directly), component_id
+    (the smallest id reachable over links, itself included) and kept (whether that is its own).
+    Vectors that are null, empty, zero or hold null or non-finite numbers link with nothing, nor
+    do those without a label.  Vectors of different lengths don't link; each length is searched by
+    itself.  Rows that share an id count as one vector (that of any such row).
+
+    No link is missed, whatever the vectors' length and spread.  The codebooks are fitted on at most
+    ``sample_rows`` vectors; all vectors are filed and searched.
+    """
+    everything = table.select(F.col(id_col).cast("bigint").alias("id"))
+    usable = usable_vectors(table, id_col, vector_col, F.col(label_col).alias("label")).where("label is not null")
+    # Equal vectors are searched once, under the smallest id.
+    members = cut_lineage(usable.dropDuplicates(["id"]), "vectors")
+    groups = cut_lineage(members.groupBy("label", "vec").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    sizes = count_by_length(groups)
+    if not sizes:
+        return everything.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"),
+                                 F.col("id").isNotNull().alias("kept"))
+    found = reduce(DataFrame.unionByName, [
+        _links(groups.where(F.size("vec") == length), count, least_cosine, sample_rows, rows_per_list)
+        for length, count in sizes.items()])
     links = found.groupBy("id").agg(F.sum("n_links").alias("found"))
     roots = connected_components(found.where("other is not null"), "id", "other").withColumnRenamed("node", "id")
     grouped = groups.join(links, "id", "left").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))

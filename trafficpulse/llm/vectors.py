@@ -19,10 +19,9 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str, *others: str)
             .where(F.forall("vec", lambda x: x.isNotNull() & (F.abs(x) <= limit)) & F.exists("vec", lambda x: x != 0)))
 
 
-def common_length(vectors: DataFrame) -> int:
-    """The length that most vectors have (the greater one if tied); 0 for an empty table."""
-    row = vectors.groupBy(F.size("vec").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return row.n if row else 0
+def count_by_length(vectors: DataFrame) -> dict[int, int]:
+    """How many vectors there are of each length."""
+    return {r.n: r["count"] for r in vectors.groupBy(F.size("vec").alias("n")).count().orderBy("n").collect()}
 
 
 def sample_matrix(vectors: DataFrame, rows: int) -> np.ndarray:
