@@ -17,6 +17,7 @@ from trafficpulse.llm.simhash import near_duplicate_groups
 from trafficpulse.llm.toxicity import learn_toxicity, score_toxicity
 from trafficpulse.llm.vector_duplicates import near_duplicate_vectors
 from trafficpulse.llm.warc_store import read_archive, write_archive
+from trafficpulse.llm.word_table import decode_words, encode_words
 from trafficpulse.session import scratch_path, ship_package
 from trafficpulse.sources.tables import table_path
 
@@ -76,6 +77,16 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def word_table_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document through a table of distinct words, decode the ids, and digest both."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return decode_words(encode_words(docs, tokenizer), tokenizer).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to read each document for a corpus of the same size with the target weights."""
     docs = _table(spark, data_dir, "documents").withColumn("domain", text_form(F.length("text")))
