@@ -27,6 +27,7 @@ from trafficpulse.llm.wordhash import text_slices
 from trafficpulse.session import scratch_path
 
 BLOCK_BYTES = 32 << 20
+_WORD_BITS, _BLOCK_BITS = 28, 12       # of a word's number in its block, and a block's in its task
 _OTHER, _LETTER, _DIGIT, _MARK, _QUOTE, _BLANK = range(6)
 # A new piece starts between these two kinds of characters, whatever stands around them.  A quote
 # may belong to the letters after it, as in 's, and blanks to what follows them.
@@ -91,42 +92,52 @@ def unpack(packed: bytes, count: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, count).T).view("<u4").ravel()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
-    """Rows with about BLOCK_BYTES of text at a time; a longer text is alone with those before it."""
+def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[pa.RecordBatch]]:
+    """Rows with about BLOCK_BYTES of text, in smaller slices; a text is never cut."""
     held, size = [], 0
     for batch in batches:
         for piece in text_slices(batch, column):
             held.append(piece)
             size += pc.sum(pc.binary_length(piece.column(column))).as_py() or 0
             if size >= BLOCK_BYTES:
-                yield pa.Table.from_batches(held)
+                yield held
                 held, size = [], 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield held
 
 
 def _number_words(text_col: str, kept: list[str], whole: list[bytes]):
-    """Task function: documents without their text, and on the first row of a block its distinct
-    words, the most frequent first, and the numbers of all its words in a row."""
+    """Task function: documents without their text, and with it each block's distinct words, the
+    most frequent first, dealt over its rows; a slice's first row has the numbers of all its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(batches, text_col)):
-            texts = block.column(text_col).cast(pa.large_string()).combine_chunks()
-            words, before = cut_words(pc.fill_null(texts, ""), whole)
-            coded = words.dictionary_encode()
-            indices = coded.indices.to_numpy()
-            order = np.argsort(-np.bincount(indices, minlength=len(coded.dictionary)), kind="stable")
-            rank = np.empty(len(order), dtype=np.int64)
+            coded, before = [], []
+            for piece in block:
+                words, first = cut_words(pc.fill_null(piece.column(text_col), ""), whole)
+                coded.append(words.dictionary_encode())
+                before.append(first)
+            coded = pa.chunked_array(coded).unify_dictionaries().chunks
+            distinct = coded[0].dictionary
+            order = np.argsort(-sum(np.bincount(c.indices, minlength=len(distinct)) for c in coded), kind="stable")
+            rank = np.empty(len(order), dtype="<u4")
             rank[order] = np.arange(len(order))
-            distinct = coded.dictionary.take(pa.array(order)).cast(pa.string())
-            rows = block.num_rows
-            ends = pa.array([0, *[len(distinct)] * rows], pa.int32())
-            out = {c: block.column(c).combine_chunks() for c in kept}
-            out |= {"_block": pa.array([TaskContext.get().partitionId() << 32 | number] * rows, pa.int64()),
-                    "_place": pa.array(np.arange(rows), pa.int64()), "_n_words": pa.array(np.diff(before), pa.int64()),
-                    "_numbers": pa.array([pack(rank[indices])] + [None] * (rows - 1), pa.binary()),
-                    "_words": pa.ListArray.from_arrays(ends, distinct)}
-            yield pa.RecordBatch.from_pydict(out)
+            distinct = distinct.take(pa.array(order)).cast(pa.string())
+            all_rows, place = sum(p.num_rows for p in block), 0
+            for piece, words, first in zip(block, coded, before):
+                rows = piece.num_rows
+                ends = np.arange(place, place + rows + 1) * len(distinct) // all_rows
+                own = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), distinct.slice(ends[0], ends[-1] - ends[0]))
+                out = {c: piece.column(c) for c in kept}
+                out |= {"_block": pa.array([TaskContext.get().partitionId() << _BLOCK_BITS | number] * rows, pa.int64()),
+                        "_place": pa.array(np.arange(place, place + rows), pa.int64()),
+                        "_n_words": pa.array(np.diff(first), pa.int64()),
+                        "_numbers": pa.array([pack(rank[words.indices.to_numpy()])] + [None] * (rows - 1), pa.binary()),
+                        "_first": pa.array(ends[:-1], pa.int32()), "_words": own}
+                yield pa.RecordBatch.from_pydict(out)
+                place += rows
+            del coded, distinct, words, own, out
+            pa.default_memory_pool().release_unused()
 
     return run
 
@@ -145,46 +156,80 @@ def _tokenizer(name: str):
 
 
 def _encode_sorted(name: str):
-    """Task function over words in sorted order: encode each once, for all blocks that have it."""
+    """Task function over words in sorted order: encode each once, for all blocks that have it.
+
+    What goes to the same block is packed into a row: the numbers of its words, how many ids each
+    has, and the ids.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, last_ids = None, b""
+        last, last_ids = None, []
         for batch in batches:
             coded = batch.column("word").dictionary_encode()
             words = coded.dictionary.to_pylist()
             new = words[1:] if words and words[0] == last else words
-            ids = [np.array(e.ids, dtype="<u4").tobytes() for e in _tokenizer(name).encode_batch(new, add_special_tokens=False)]
+            ids = [e.ids for e in _tokenizer(name).encode_batch(new, add_special_tokens=False)]
             if len(new) < len(words):
                 ids = [last_ids, *ids]
-            if words:
-                last, last_ids = words[-1], ids[-1]
+            if not words:
+                continue
+            last, last_ids = words[-1], ids[-1]
+            word, at = coded.indices.to_numpy(), batch.column("at").to_numpy()
+            block, number = at >> _WORD_BITS, at & (1 << _WORD_BITS) - 1
+            order = np.argsort(block, kind="stable")
+            out = []
+            for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
+                own = [ids[w] for w in word[rows]]
+                numbers = np.concatenate([number[rows], list(map(len, own)), *own])
+                out.append((int(block[rows[0]]), len(rows), len(numbers), pack(numbers)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_block"), batch.column("number"), pa.array(ids, pa.binary()).take(coded.indices)],
-                ["_block", "number", "ids"])
+                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+                ["_block", "n_words", "n_numbers", "packed"])
 
     return run
 
 
+def _ids_by_number(words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ids of each of a block's words begin (and the last end), and all ids in a row."""
+    number, size, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, "<u4")]
+    for count, total, packed in zip(*(words.column(c).to_pylist() for c in ("n_words", "n_numbers", "packed"))):
+        numbers = unpack(packed, total)
+        number.append(numbers[:count])
+        size.append(numbers[count:2 * count])
+        ids.append(numbers[2 * count:])
+    number, size, flat = np.concatenate(number).astype(np.int64), np.concatenate(size).astype(np.int64), np.concatenate(ids)
+    ends = np.zeros(len(number) + 1, dtype=np.int64)
+    ends[number + 1] = size
+    ends = np.cumsum(ends)
+    sorted_ids = np.empty_like(flat)
+    sorted_ids[_runs(ends[number], size)] = flat
+    return ends, sorted_ids
+
+
+def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The whole numbers from each start on, ``size`` of them."""
+    skip = np.repeat(start - (np.cumsum(size) - size), size)
+    return skip + np.arange(len(skip))
+
+
 def _join_ids(kept: list[str]):
     """Group function: the ids of a block's documents, from those of its distinct words."""
 
     def run(docs: pa.Table, words: pa.Table) -> pa.Table:
-        docs = docs.sort_by("_place")
-        counts = docs.column("_n_words").to_numpy()
-        numbers = unpack(docs.column("_numbers")[0].as_py(), int(counts.sum()))
-        ids = pa.chunked_array([words.sort_by("number").column("ids").cast(pa.large_binary()).combine_chunks()]).chunk(0) if len(words) else pa.array([], pa.large_binary())
-        _, ends, data = ids.buffers()
-        ends = np.frombuffer(ends, dtype=np.int64)[ids.offset:ids.offset + len(ids) + 1] // 4 if len(ids) else np.zeros(1, np.int64)
-        flat = np.frombuffer(data, dtype="<i4") if len(ids) else np.zeros(0, "<i4")
-        size, parts = np.diff(ends), []
-        for lo in range(0, len(numbers), 1 << 20):               # bounds the memory for places
-            part = numbers[lo:lo + (1 << 20)]
-            own = size[part]
-            skip = np.repeat(ends[part] - (np.cumsum(own) - own), own)
-            parts.append(flat[skip + np.arange(len(skip))])
-        so_far = np.r_[0, np.cumsum(size[numbers])][np.r_[0, np.cumsum(counts)]]
-        tokens = pa.ListArray.from_arrays(pa.array(so_far, pa.int32()), pa.array(np.concatenate(parts) if parts else flat[:0]))
-        return pa.table([*[docs.column(c) for c in kept], tokens], [*kept, "token_ids"])
+        docs = docs.sort_by("_place").combine_chunks()
+        slices = np.flatnonzero(docs.column("_numbers").is_valid().to_numpy())
+        counts, out = docs.column("_n_words").to_numpy(), []
+        ends, ids = _ids_by_number(words)
+        size = np.diff(ends)
+        for lo, hi in zip(slices, [*slices[1:], len(docs)]):
+            so_far = np.r_[0, np.cumsum(counts[lo:hi])]
+            numbers = unpack(docs.column("_numbers")[int(lo)].as_py(), int(so_far[-1]))
+            own = size[numbers]
+            tokens = ids[_runs(ends[numbers], own)].view("<i4")
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(own)][so_far], pa.int32()), pa.array(tokens))
+            rows = docs.slice(lo, hi - lo).select(kept).to_batches()
+            out.append(pa.RecordBatch.from_arrays([*(rows[0].columns if kept else []), lists], [*kept, "token_ids"]))
+        return pa.Table.from_batches(out)
 
     return run
 
@@ -218,13 +263,14 @@ def encode_words(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
     kept = [c for c in docs.columns if c not in (text_col, "token_ids")]
     docs = docs.select(*kept, F.col(text_col).cast("string").alias(text_col))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(kept).schema]
-                       + ["_block bigint, _place bigint, _n_words bigint, _numbers binary, _words array<string>"])
+                       + ["_block bigint, _place bigint, _n_words bigint, _numbers binary, _first int, _words array<string>"])
     numbered = _in_buckets(docs.mapInArrow(_number_words(text_col, kept, [t.encode() for t in added]), schema), "_block")
-    words = (numbered.where("_place = 0").select("_block", F.posexplode("_words").alias("number", "word"))
+    words = (numbered.select("_block", "_first", F.posexplode("_words").alias("number", "word"))
+             .select((F.shiftleft("_block", _WORD_BITS) + F.col("_first") + F.col("number")).alias("at"), "word")
              .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(_encode_sorted(os.path.basename(tokenizer_path)), "_block bigint, number int, ids binary"))
+             .mapInArrow(_encode_sorted(os.path.basename(tokenizer_path)), "_block bigint, n_words int, n_numbers int, packed binary"))
     result = docs.select(kept).withColumn("token_ids", F.array().cast("array<int>")).schema
-    return (numbered.drop("_words").groupBy("_block").cogroup(words.groupBy("_block"))
+    return (numbered.drop("_first", "_words").groupBy("_block").cogroup(words.groupBy("_block"))
             .applyInArrow(_join_ids(kept), result))
 
 
@@ -232,7 +278,7 @@ def _in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """Write rows in buckets by ``key``, so that a later join by it leaves them where they are."""
     spark = rows.sparkSession
     name = f"numbered_{uuid.uuid4().hex}"
-    (rows.write.format("parquet").bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    (rows.write.format("parquet").option("compression", "zstd").bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
      .option("path", scratch_path(spark, "numbered-words")).saveAsTable(name))
     table = spark.table(name)
     table.schema
@@ -253,19 +299,23 @@ def piece_table(tokenizer_path: str) -> pa.Array:
 
 
 def _join_pieces(pieces: pa.Array, ids_col: str, kept: list[str]):
-    """Task function: join every id of a batch to its piece, and the pieces of each row to a text."""
+    """Task function: join every id to its piece, and the pieces of each row to a text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(ids_col).cast(pa.large_list(pa.int64())).fill_null([])
-            flat = ids.flatten()
-            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
-            found = pc.fill_null(pieces.take(pc.if_else(known, flat, None)), b"")
-            _, ends, data = found.buffers()
-            ends = np.frombuffer(ends, dtype=np.int64)[:len(found) + 1] if len(found) else np.zeros(1, np.int64)
-            rows = np.r_[0, np.cumsum(pc.list_value_length(ids).to_numpy())]
-            texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends[rows]), data])
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], texts.cast(pa.binary())], [*kept, "decoded"])
+            so_far = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(ids_col)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(so_far >> 19)) + 1             # half a million ids at a time
+            for lo, hi in zip([0, *cuts], [*cuts, batch.num_rows]):
+                rows = batch.slice(lo, hi - lo)
+                ids = rows.column(ids_col).fill_null([])
+                flat = ids.flatten()
+                known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
+                found = pc.fill_null(pieces.take(pc.if_else(known, flat, None)), b"")
+                _, ends, data = found.buffers()
+                ends = np.frombuffer(ends, dtype=np.int64)[:len(found) + 1] if len(found) else np.zeros(1, np.int64)
+                place = np.r_[0, np.cumsum(pc.list_value_length(ids).to_numpy())]
+                texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends[place]), data])
+                yield pa.RecordBatch.from_arrays([*[rows.column(c) for c in kept], texts.cast(pa.binary())], [*kept, "decoded"])
 
     return run
 
