@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import frames_equal
 from tests.lines import at, requests
+from trafficpulse.operators import ingest
 from trafficpulse.plans import arrival_stats, event_stats, ingestion, stream_jobs
+from trafficpulse.sources import tables
 
 
 def test_approx_sessions_within_tolerance(spark, data_root):
@@ -87,3 +89,20 @@ def test_approximate_windows_cover_the_same_ticks(spark):
         got = event_stats.approx_sessions(requests(spark, rows), errors_only=errors_only).collect()
         assert {int(r.ts.timestamp() - at(0).timestamp()): r.active_session for r in got} == {
             t: n for t, n in expected.items() if n}
+
+
+def test_stream_sessions_equal_replay(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    requests = ingest.ingest_lines(tables.log_records(spark, d))
+    ok, msg = frames_equal(stream_jobs.stream_session_state(spark, d).toPandas(),
+                           arrival_stats.active_session_detail(requests, ingest.RECORD_KEY).toPandas())
+    assert ok, msg
+
+
+def test_stream_reaches_the_database(spark, data_root):
+    """Replayed rows replace those of the same second, and the others stay as they were."""
+    d = os.path.join(data_root, "odd")
+    replayed = arrival_stats.stats_arrival_parity(spark, d)
+    kept = tables.stats_table(spark, d).join(replayed, "ts", "left_anti")
+    ok, msg = frames_equal(stream_jobs.stream_stats_to_database(spark, d).toPandas(), replayed.unionByName(kept).toPandas())
+    assert ok, msg

@@ -51,7 +51,9 @@ def _written(rows: DataFrame, name: str) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed request table of the distinct accepted topic records."""
+    """Write the typed request table of the distinct accepted topic records, and the quarantine of
+    the others; returns the requests."""
+    ingest_rejects(spark, data_dir)
     return _written(ingest.ingest_lines(tables.log_records(spark, data_dir)), "requests")
 
 

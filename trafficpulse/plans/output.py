@@ -16,6 +16,7 @@ from trafficpulse.operators import gaps, merge
 from trafficpulse.operators.ingest import RECORD_KEY, parse_records
 from trafficpulse.plans import event_stats
 from trafficpulse.plans.ingestion import export_frame
+from trafficpulse.schema import STATS
 from trafficpulse.session import scratch_path, ship_package
 from trafficpulse.sources import sinks, tables
 
@@ -41,13 +42,19 @@ def emissions_upsert_db(spark: SparkSession, current: DataFrame, emissions: Data
     widened = merge.widen(emissions)
     for rows in (current, widened):
         sinks.upsert_dbapi(rows, connect, dialect=dialect, table=table)
-    span = current.select("ts").unionByName(widened.select("ts")).agg(
-        F.min(F.unix_seconds("ts")).alias("lo"), F.max(F.unix_seconds("ts")).alias("hi")).first()
-    return sinks.read_dbapi_stats(spark, connect, span["lo"], span["hi"] + 1, table=table,
+    return database_rows(current.select("ts").unionByName(widened.select("ts")), connect, dialect, table)
+
+
+def database_rows(seconds: DataFrame, connect: Callable[[], object], dialect: str, table: str) -> DataFrame:
+    """The rows of a database table from the first to the last of ``seconds`` (column ts)."""
+    span = seconds.agg(F.min(F.unix_seconds("ts")).alias("lo"), F.max(F.unix_seconds("ts")).alias("hi")).first()
+    if span["lo"] is None:
+        return seconds.sparkSession.createDataFrame([], STATS)
+    return sinks.read_dbapi_stats(seconds.sparkSession, connect, span["lo"], span["hi"] + 1, table=table,
                                   param="?" if dialect == "sqlite" else "%s")
 
 
-def _new_sqlite_table(folder: str, table: str) -> Callable[[], object]:
+def new_sqlite_table(folder: str, table: str) -> Callable[[], object]:
     """A factory of connections to a new database file with an empty stats table."""
     path = folder.removeprefix("file://").removeprefix("file:")
     if "://" in path:
@@ -128,7 +135,7 @@ def stats_db_upsert(spark: SparkSession, data_dir: str, connect: Callable[[], ob
     """
     ship_package(spark)
     if connect is None:
-        connect = _new_sqlite_table(scratch_path(spark, "stats-db"), table)
+        connect = new_sqlite_table(scratch_path(spark, "stats-db"), table)
     return emissions_upsert_db(spark, tables.stats_table(spark, data_dir), tables.metric_emissions(spark, data_dir),
                                connect, dialect, table)
 

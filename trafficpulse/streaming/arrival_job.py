@@ -1,19 +1,18 @@
 """The streaming stats job: the topic in, per-second metrics on the arrival clock out.
 
-Structured Streaming reads the topic (Kafka, or stored records as a file stream) and hands
-every micro-batch to :meth:`ArrivalStreamJob.process_batch`:
-
-1. Drop redelivered copies by the ranges of offsets already taken in, and parse; rejects go to the quarantine folder, accepted rows to the request log, both
-   written per batch id (a replayed batch overwrites its own output).
-2. Collapse the new rows to one row per (session, arrival tick) (counts, and the last
-   fresh and last fresh error row with their arrival order) and merge them into the
-   *live ticks* kept from earlier batches: per session, those that can still change a
-   recent second.  A record that arrives before these seconds has its past recomputed
-   from the request log instead.
-3. Recompute the seconds the new rows can change, from their first arrival second (or
-   right after the last second already written) to the last non-zero second, with the
-   batch replay functions, and write them as this batch's run of each output folder.
-   Every stats row carries all four metrics.
+Structured Streaming reads the topic (Kafka, or stored records as a file stream).  Its state store
+drops redelivered copies, and every micro-batch of new records goes to
+:meth:`ArrivalStreamJob.process_batch`:
+
+1. Parse; rejects go to the quarantine folder and accepted rows to the request log, both written
+   per batch id (a replayed batch overwrites its own output).
+2. Collapse the new rows to one row per (session, arrival tick) (counts, and the last fresh and
+   last fresh error row with their arrival order) and add them to the session log, which is
+   partitioned by arrival hour.
+3. Recompute the seconds the new rows can change with the batch replay functions, from the part of
+   the session log that counts in them, and write them as this batch's run of each output folder.
+   For records in time that part is what arrived in the last timeout; for a late record it is the
+   hours around its arrival.  Every stats row carries all four metrics.
 
 Readers of an output folder see, per second, the rows of the latest batch that covered it,
 which equals one uninterrupted run in whatever order the records reach the job.
@@ -28,8 +27,7 @@ from dataclasses import dataclass, field
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-from pyspark.sql.window import Window
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from trafficpulse.config import METRICS, MetricsConfig
 from trafficpulse.functions.timecols import floor_div, micros
@@ -37,8 +35,7 @@ from trafficpulse.operators import ingest, metrics, spans
 from trafficpulse.operators.ingest import RECORD_KEY
 from trafficpulse.plans.arrival_stats import stats_from_session_ticks
 from trafficpulse.schema import PARSED_RECORDS, STATS
-from trafficpulse.streaming.old_state import OldState
-from trafficpulse.streaming.seen_offsets import SEEN, add_seen, unseen
+from trafficpulse.streaming.deliveries import first_deliveries
 from trafficpulse.streaming.tick_folder import TickFolder
 
 COUNTS = StructType([
@@ -46,9 +43,9 @@ COUNTS = StructType([
     StructField("request_per_second", LongType()),
     StructField("sub_per_second", LongType()),
 ])
-SESSIONS = StructType([StructField("ts", TimestampType()), StructField("session_id", StringType())])
-# Last second written, last arrival second, last heartbeat, and first second the state can give.
-META = StructType([StructField(n, LongType()) for n in ("hi", "max_a", "beat", "valid_from")])
+# Last second written, last arrival second, last heartbeat, first arrival second that still counts
+# after the last one, and by how many seconds a request was dated ahead of its arrival at most.
+PROGRESS = StructType([StructField(n, LongType()) for n in ("hi", "max_a", "beat", "live_from", "ahead")])
 # Topic partition that marks wall-clock heartbeat rows (real partitions are never negative).
 HEARTBEAT_PARTITION = -1
 
@@ -69,11 +66,9 @@ def at_once(*actions: Callable[[], object]) -> list:
 class ArrivalStreamJob:
     """Paths and parameters of one streaming stats job.
 
-    root: folder that holds the job's checkpoint, state and output folders.
+    root: folder that holds the job's checkpoint, logs and output folders.
     outputs: which per-tick tables to keep: ``stats`` (the stats table), ``counts``
-        (per-second request and /sub counts), ``sessions`` (active (second, session)).
-    recent_seconds: how far back seconds are recomputed from the kept state; older ones are
-        recomputed from the request log, with the same result.
+        (per-second request and /sub counts).
     upsert: called with each batch's stats rows to replace them in a database as well, e.g.
         :func:`trafficpulse.sources.sinks.upsert_dbapi` with its connection bound.
     """
@@ -81,9 +76,7 @@ class ArrivalStreamJob:
     root: str
     cfg: MetricsConfig = field(default_factory=MetricsConfig)
     outputs: tuple[str, ...] = ("stats",)
-    recent_seconds: int = 60
     upsert: Callable[[DataFrame], None] | None = None
-    old_state: OldState = field(default_factory=OldState, init=False, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -96,10 +89,6 @@ class ArrivalStreamJob:
     def counts(self) -> TickFolder:
         return TickFolder(self.path("counts"), COUNTS)
 
-    @property
-    def sessions(self) -> TickFolder:
-        return TickFolder(self.path("sessions"), SESSIONS)
-
     # ------------------------------------------------------------ stream wiring
 
     def with_heartbeat(self, records: DataFrame, rows_per_second: int = 1) -> DataFrame:
@@ -122,7 +111,7 @@ class ArrivalStreamJob:
 
     def start(self, records: DataFrame, available_now: bool = True, processing_time: str | None = None):
         writer = (
-            records.writeStream.foreachBatch(self.process_batch)
+            first_deliveries(records).writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.path("_checkpoint"))
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -141,15 +130,17 @@ class ArrivalStreamJob:
     def _batch(self, name: str, batch_id: int) -> str:
         return f"{self.path(name)}/batch={int(batch_id):012d}"
 
-    def _read_state(self, spark: SparkSession, batch_id: int):
-        """State written by the previous micro-batch (every batch writes one, empty or not):
-        the live per-(session, arrival tick) rows and the last written and arrival ticks."""
-        if batch_id == 0:
-            return None, None
-        prev = batch_id - 1
-        meta = spark.read.schema(META).parquet(self._batch("state_meta", prev)).first()
-        ticks = spark.read.parquet(self._batch("state_ticks", prev))
-        return ticks, meta
+    def _progress(self, spark: SparkSession, batch_id: int) -> dict:
+        """How far the job was after a micro-batch (every one notes it)."""
+        if batch_id < 0:
+            return dict.fromkeys(PROGRESS.fieldNames())
+        return spark.read.schema(PROGRESS).parquet(self._batch("progress", batch_id)).first().asDict()
+
+    def session_log(self, spark: SparkSession, first: int, last: int) -> DataFrame:
+        """Rows of the session log that arrived in ticks ``first`` to ``last``; reads only their hours."""
+        hours = [t * self.cfg.tick_seconds // 3600 for t in (first, last)]
+        log = spark.read.parquet(self.path("session_log"))
+        return log.filter(F.col("hour").between(*hours) & F.col("a").between(first, last))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         kept: list[DataFrame] = []
@@ -168,55 +159,71 @@ class ArrivalStreamJob:
         """Every table that is read twice is cached for this batch only; all of them start from
         the batch and from files, so a lost executor costs a short recomputation."""
         spark = batch.sparkSession
-        cfg = self.cfg
+        cfg, latest = self.cfg, lambda *ticks: max((t for t in ticks if t is not None), default=None)
         is_beat = F.col("topic_partition") == HEARTBEAT_PARTITION
-        seen = spark.read.schema(SEEN).parquet(self._batch("state_seen", batch_id - 1)) if batch_id else None
-        records = keep(unseen(batch.filter(~is_beat), seen))
-        new, rejects = ingest.split_records(records)
+        new, rejects = ingest.split_records(batch.filter(~is_beat))
         new = keep(new)
-        a_tick = floor_div(micros("arrival_ts"), cfg.tick_us)
-        got, beats, state, *_ = at_once(
-            lambda: new.agg(F.min(a_tick).alias("lo"), F.max(a_tick).alias("max_a")).first(),
-            lambda: batch.filter(is_beat).agg(F.max(a_tick).alias("beat")).first(),
-            lambda: self._read_state(spark, batch_id),
-            lambda: add_seen(records, seen).coalesce(1).write.mode("overwrite").parquet(
-                self._batch("state_seen", batch_id)),
+        ticks = keep(metrics.arrival_session_ticks(new, RECORD_KEY, cfg))
+        dated = F.greatest("last_t", "last_err_t") - F.col("a")
+        hour = F.floor(F.col("a") * cfg.tick_seconds / 3600)
+        got, beats, before, *_ = at_once(
+            lambda: ticks.agg(F.min("a").alias("lo"), F.max("a").alias("max_a"), F.max(dated).alias("ahead")).first(),
+            lambda: batch.filter(is_beat).agg(F.max(floor_div(micros("arrival_ts"), cfg.tick_us)).alias("beat")).first(),
+            lambda: self._progress(spark, batch_id - 1),
             lambda: rejects.write.mode("overwrite").parquet(self._batch("rejects", batch_id)),
-            lambda: new.write.mode("overwrite").parquet(self._batch("requests", batch_id)))
-        state_ticks, meta = state
-        before = meta.asDict() if meta is not None else dict.fromkeys(META.fieldNames())
-        latest = lambda *ticks: max((t for t in ticks if t is not None), default=None)
-
-        beat, max_a = latest(beats["beat"], before["beat"]), latest(got["max_a"], before["max_a"])
-        if got["lo"] is not None and before["valid_from"] is not None and got["lo"] + 1 < before["valid_from"]:
-            rows = metrics.arrival_session_ticks(self._requests_through(spark, batch_id), RECORD_KEY, cfg)
-        else:
-            rows = metrics.arrival_session_ticks(new, RECORD_KEY, cfg)
-            if state_ticks is not None:
-                rows = metrics.merge_session_ticks(state_ticks, rows)
-        rows = keep(rows)
-        hi, writes = before["hi"], []
-        if max_a is not None and (got["lo"] is not None or (beat is not None and (hi is None or beat > hi))):
-            lo = min(t + 1 for t in (got["lo"], hi) if t is not None)
-            last, writes = self._outputs(spark, rows, lo, hi, batch_id, beat, keep)
-            hi = latest(last, hi)
-        at_once(*writes, *self._state(spark, rows, max_a, hi, beat, batch_id))
-        self.old_state.add(spark, batch_id, *(self._batch(s, batch_id) for s in ("state_seen", "state_ticks", "state_meta")))
-
-    def _requests_through(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Every request taken in up to this micro-batch."""
-        log = spark.read.schema(StructType([*PARSED_RECORDS.fields, StructField("batch", LongType())])).parquet(
-            self.path("requests"))
-        return log.filter(F.col("batch") <= batch_id).drop("batch")
+            lambda: new.write.mode("overwrite").parquet(self._batch("requests", batch_id)),
+            lambda: ticks.withColumns({"hour": hour, "batch": F.lit(batch_id)}).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(self.path("session_log")))
+
+        now = {n: latest(got[n], before[n]) for n in ("max_a", "ahead")} | {
+            "beat": latest(beats["beat"], before["beat"]), "hi": before["hi"], "live_from": before["live_from"]}
+        writes = []
+        if now["max_a"] is not None and (got["lo"] is not None or latest(now["beat"], before["hi"]) != before["hi"]):
+            first, last, through = self._reach(got["lo"], got["max_a"], before, now)
+            rows = keep(metrics.merge_session_ticks(
+                self.session_log(spark, first, last).filter(F.col("batch") <= batch_id).drop("hour", "batch")))
+            lo = min(t + 1 for t in (got["lo"], before["hi"]) if t is not None)
+            hi, writes = self._outputs(spark, rows, lo, before["hi"], batch_id, now["beat"], through, keep)
+            now["hi"] = latest(hi, before["hi"])
+            if through is None:
+                now["live_from"] = self._live_from(rows, now["max_a"])
+        noted = spark.range(1, numPartitions=1).select(
+            *[F.lit(now[f.name]).cast(f.dataType).alias(f.name) for f in PROGRESS.fields])
+        at_once(*writes)
+        noted.write.mode("overwrite").parquet(self._batch("progress", batch_id))
+
+    def _reach(self, lo: int | None, hi: int | None, before: dict, now: dict) -> tuple[int, int, int | None]:
+        """The first and last arrival tick that count in the seconds to recompute, for new rows that
+        arrived in ticks ``lo`` to ``hi``; and the last of these seconds, if later ones stay as they are.
+
+        A request counts for the timeout after its own time, which is at most ``ahead`` after its
+        arrival.
+        """
+        live = [t for t in (before["live_from"], before["max_a"], lo) if t is not None]
+        if lo is None or before["max_a"] is None or lo >= before["max_a"]:
+            return min(live), now["max_a"], None
+        span = self.cfg.window_ticks + max(now["ahead"] or 0, 0) + 1
+        if hi + span < min(before["hi"] or 0, before["max_a"]):
+            return lo - span, hi + span, hi + span
+        return min(lo - span, *live), now["max_a"], None
+
+    def _live_from(self, rows: DataFrame, max_a: int) -> int | None:
+        """The first arrival tick of a request that keeps its session active after tick ``max_a``."""
+        active = [spans.arrival_spans(rows.filter(F.col(c).isNotNull()), self.cfg.window_ticks, last_tick=c)
+                  for c in ("last_t", "last_err_t")]
+        return active[0].union(active[1]).filter(F.col("end") > max_a).agg(F.min(F.col("start") - 1)).first()[0]
 
     def _outputs(self, spark: SparkSession, rows: DataFrame, lo: int, written: int | None, batch_id: int,
-                 beat: int | None, keep: Keep) -> tuple[int | None, list[Callable[[], None]]]:
+                 beat: int | None, through: int | None, keep: Keep) -> tuple[int | None, list[Callable[[], None]]]:
         """The last second to report, and the writes of the seconds from ``lo`` on; those through
-        ``written`` replace earlier rows even where nothing is left to report."""
+        ``written`` replace earlier rows even where nothing is left to report.  With ``through``, later
+        seconds are left alone."""
         cfg = self.cfg
-        stats = keep(stats_from_session_ticks(spark, rows, cfg, first_tick=lo, through_tick=beat, keep=keep))
-        last = stats.agg(F.max(floor_div(micros("ts"), cfg.tick_us)).alias("hi")).first()["hi"]
-        end = max(t for t in (last, written, lo - 1) if t is not None)
+        tick = floor_div(micros("ts"), cfg.tick_us)
+        stats = stats_from_session_ticks(spark, rows, cfg, first_tick=lo, through_tick=through or beat, keep=keep)
+        stats = keep(stats if through is None else stats.filter(tick <= through))
+        last = stats.agg(F.max(tick).alias("hi")).first()["hi"]
+        end = through or max(t for t in (last, written, lo - 1) if t is not None)
         covered = spark.range(lo, end + 1, numPartitions=1).select(
             F.timestamp_seconds(F.col("id") * cfg.tick_seconds).alias("ts"))
         writes = []
@@ -228,36 +235,12 @@ class ArrivalStreamJob:
         if "counts" in self.outputs:
             counts = rows.groupBy((F.col("a") + 1).alias("tick")).agg(
                 F.sum("c_req").alias("request_per_second"), F.sum("c_sub").alias("sub_per_second"))
-            counts = counts.filter(F.col("tick") >= lo).select(
+            counts = counts.filter(F.col("tick").between(lo, end)).select(
                 F.timestamp_seconds(F.col("tick") * cfg.tick_seconds).alias("ts"),
                 F.col("request_per_second").cast("long"), F.col("sub_per_second").cast("long"))
             writes.append(lambda: self.counts.write(counts, covered, batch_id))
-        if "sessions" in self.outputs:
-            detail = spans.explode_spans(metrics.arrival_active_spans(rows, cfg))
-            detail = detail.filter(F.col("tick") >= lo).select(
-                F.timestamp_seconds(F.col("tick") * cfg.tick_seconds).alias("ts"), "session_id")
-            writes.append(lambda: self.sessions.write(detail, covered, batch_id))
         return last, writes
 
-    def _state(self, spark: SparkSession, rows: DataFrame, max_a: int | None, hi: int | None,
-               beat: int | None, batch_id: int) -> list[Callable[[], None]]:
-        """Writes of what recent and later seconds depend on: per session, the first (session,
-        arrival tick) row that can still count there and every later one, which cut its span.
-        A session keeps at most one row per arrival tick, however busy it is."""
-        cfg = self.cfg
-        valid_from = None
-        if max_a is not None:
-            valid_from = max_a - self.recent_seconds // cfg.tick_seconds
-            reach = F.greatest(F.col("a") + 1, F.col("last_t") + cfg.window_ticks,
-                               F.col("last_err_t") + cfg.window_ticks)
-            first = F.min(F.when(reach >= valid_from, F.col("a"))).over(Window.partitionBy("session_id"))
-            rows = rows.withColumn("_first", first).filter(F.col("a") >= F.col("_first")).drop("_first")
-        values = dict(hi=hi, max_a=max_a, beat=beat, valid_from=valid_from)
-        meta = spark.range(1, numPartitions=1).select(
-            *[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in META.fields])
-        return [lambda: rows.write.mode("overwrite").parquet(self._batch("state_ticks", batch_id)),
-                lambda: meta.write.mode("overwrite").parquet(self._batch("state_meta", batch_id))]
-
     # ------------------------------------------------------------ outputs
 
     def read_stats(self, spark: SparkSession) -> DataFrame:
