@@ -1,6 +1,7 @@
 """Toxicity and language models by held-out accuracy; page texts by known articles."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,12 @@ def test_comments_longer_than_the_text():
     assert main_text(PAGE % f"<div>{STORY}</div>{comments}") == TOLD
 
 
+def test_deeply_nested_page_takes_linear_time():
+    depth, started = 200_000, time.process_time()
+    assert main_text("<div>" * depth + "<p>Told in full." + "</div>" * depth) == "Told in full."
+    assert time.process_time() - started < 60
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p>" * 3000 + "deep"), (5, "<div>" * 3000 + "deep"), (6, "<![CDATA[ x"), (6, "</p></b>&#0;")]
     pages = spark.createDataFrame([(*r, "old") for r in rows], "page_id bigint, html string, text string")

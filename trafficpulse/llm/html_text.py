@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -57,6 +58,7 @@ class _Page(HTMLParser):
         self.named, self.weights = [False], [1.0]    # left out unless the densest part is inside
         self.texts: list[tuple[int, str]] = []       # element and text; element -1 ends a block
         self.open = [0]
+        self.places: dict[str, list[int]] = defaultdict(list)       # of each tag among the open elements
 
     def _is_chrome(self, tag: str, attrs: list) -> bool:
         given = dict(attrs)
@@ -72,7 +74,7 @@ class _Page(HTMLParser):
 
     def _name_weight(self, tag: str, attrs: list) -> float | None:
         """None without a name of page furniture, else how much the element's density counts."""
-        if tag in ("html", "body", "main") or tag == "article" and not any(self.tags[i] == "article" for i in self.open):
+        if tag in ("html", "body", "main") or tag == "article" and not self.places["article"]:
             return None
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}".split()
@@ -90,7 +92,7 @@ class _Page(HTMLParser):
 
     def _in_article(self) -> bool:
         """Whether an article is open; its header is a title block and part of the text."""
-        return any(self.tags[i] in ("article", "main") for i in self.open)
+        return bool(self.places["article"] or self.places["main"])
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or tag not in IN_HEAD and self.tags[self.open[-1]] == "head":
@@ -111,6 +113,7 @@ class _Page(HTMLParser):
         self.named.append(weight is not None)
         self.weights.append(min(self.weights[parent], 1.0 if weight is None else weight))
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -128,13 +131,11 @@ class _Page(HTMLParser):
 
     def _close(self, tags: set[str], limits: set[str]) -> None:
         """Close the innermost open element of ``tags``, if it lies inside the nearest limit."""
-        for at in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[at]]
-            if tag in tags:
-                del self.open[at:]
-                return
-            if tag in limits:
-                return
+        at, limit = (max((self.places[t][-1] for t in some if self.places[t]), default=0) for some in (tags, limits))
+        if at and at >= limit:
+            for index in self.open[at:]:
+                self.places[self.tags[index]].pop()
+            del self.open[at:]
 
 
 def _densities(page: _Page) -> list[float]:
@@ -217,13 +218,14 @@ def main_text(html: str | None) -> str:
         path.append(page.parents[path[-1]])
     path = [i for i in path if page.tags[i] != "html"] or path
     threshold = min(density[i] for i in path)
+    on_path = set(path)
     for i in path:                                   # a part of an article stands for all of it
         if page.tags[i] in ("article", "main"):
             best = i
     inside_article = page.tags[best] in ("article", "main")
     taken = [False] * n
     for i in range(n):
-        dense = not inside_article and i and page.tags[i] not in INLINE and density[i] >= threshold > 0 and i not in path
+        dense = not inside_article and i and page.tags[i] not in INLINE and density[i] >= threshold > 0 and i not in on_path
         taken[i] = not page.dropped[i] and (i == best or dense or (i > 0 and taken[page.parents[i]]))
     return " ".join("".join(" " if at < 0 else text for at, text in page.texts if at < 0 or taken[at]).split())
 
