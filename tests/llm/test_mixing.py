@@ -13,8 +13,8 @@ WEIGHTS = {"domain": {"news": 3, "web": 1}, "lang": {"en": 2, "xx": 0}, "source"
 
 def split(tree, budget, depth=0):
     """tree: name to subtree or room.  Raise the common level until the budget is spent."""
-    room = lambda t: t if not isinstance(t, dict) else sum(map(room, t.values()))
-    weight = lambda k: WEIGHTS[LEVELS[depth]].get(k, 1)
+    weight = lambda k, at=depth: WEIGHTS[LEVELS[at]].get(k, 1)
+    room = lambda t, at=depth + 1: t if not isinstance(t, dict) else sum(room(u, at + 1) for k, u in t.items() if weight(k, at))
     open_, given, left = {k for k in tree if weight(k)}, {k: 0 for k in tree}, budget
     while open_:
         share = left / sum(map(weight, open_))
@@ -63,6 +63,14 @@ def test_budgets_and_prefixes(spark, total):
         assert max(copies[leaf]) - min(copies[leaf]) <= 1
 
 
+def test_text_of_weight_zero_is_no_room(spark):
+    """Nine tenths of ``a`` may not be taken, so ``b`` gets what ``a`` can't use."""
+    rows = [(i, "a", "no" if i < 900 else "yes", "w") for i in range(1000)] + [(i, "b", "yes", "w") for i in range(1000, 2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, domain string, lang string, text string")
+    leaves, _ = plan_mixture(docs, ["domain", "lang"], {"domain": {"a": 1, "b": 1}, "lang": {"no": 0, "yes": 1}}, 1000, max_epochs=1)
+    assert {(r.domain, r.lang): r.budget for r in leaves.collect()} == {("a", "no"): 0, ("a", "yes"): 100, ("b", "yes"): 900}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id bigint, domain string, lang string, source string, text string")
     assert mix_sources(empty, LEVELS).collect() == []

@@ -10,6 +10,7 @@ prefix of one more epoch, in an order seeded per epoch.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,10 +62,13 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     Column ``share`` is the leaf's part of the whole by weights alone.
     """
     whole = float(leaves.agg(total.cast("double")).first()[0] or 0)
+    # Text below a node of weight 0 is never taken, so it is no room for the nodes above.
+    barred = [F.col(level) == value for level in levels for value, weight in weights.get(level, {}).items() if not weight]
+    leaves = leaves.withColumn("usable", F.when(reduce(Column.__or__, barred, F.lit(False)), 0).otherwise(F.col("tokens")))
     plan = None
     for depth, level in enumerate(levels):
         path, parents = levels[:depth + 1], levels[:depth]
-        nodes = (leaves.groupBy(*path).agg((F.sum("tokens") * float(max_epochs)).alias("room"))
+        nodes = (leaves.groupBy(*path).agg((F.sum("usable") * float(max_epochs)).alias("room"))
                  .withColumn("weight", _weight(level, weights)))
         if plan is None:
             nodes = nodes.withColumns({"budget": F.lit(whole), "share": F.lit(1.0)})
