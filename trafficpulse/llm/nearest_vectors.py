@@ -131,8 +131,9 @@ def _search(cells: Cells, k: int, enough: float):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         queries, vectors, ids = as_matrix(asking["vec"]), as_matrix(stored["vec"]), stored["id"].to_numpy()
         low, high, leaf = split_points(_project(vectors, cells, False), LEAF_ROWS)
-        order = np.argsort(leaf, kind="stable")
-        ends = np.cumsum(np.bincount(leaf, minlength=len(low)))
+        order = np.argsort(leaf, kind="stable")                    # a leaf's vectors lie side by side
+        vectors, ids = vectors[order], ids[order]
+        ends = np.r_[0, np.cumsum(np.bincount(leaf, minlength=len(low)))]
         gaps = box_distance(_project(queries, cells, True), low, high)
         dims, out = cells.weights.shape[1], []
         for q, own_id, gap, worst in zip(queries, asking["id"].tolist(), gaps, asking["worst"].tolist()):
@@ -143,9 +144,11 @@ def _search(cells: Cells, k: int, enough: float):
                 far = max(base - 2 * worst, 1e-300)                # squared distance to the k-th best
                 if worst > -np.inf and gap[nearest[lo]] > 0 and chi_square(gap[nearest[lo]] / far, dims) >= enough:
                     break
-                rows = np.concatenate([order[ends[i - 1] if i else 0:ends[i]] for i in nearest[lo:lo + LEAVES_AT_ONCE]])
-                rows = rows[ids[rows] != own_id]
-                scores, found = np.r_[scores, vectors[rows] @ q], np.r_[found, ids[rows]]
+                leaves = [slice(ends[i], ends[i + 1]) for i in nearest[lo:lo + LEAVES_AT_ONCE]]
+                new, new_ids = np.concatenate([vectors[at] @ q for at in leaves]), np.concatenate([ids[at] for at in leaves])
+                least = max(worst, np.partition(new, -k - 1)[-k - 1]) if len(new) > k + 1 else worst     # one may be the query
+                near = (new >= least) & (new_ids != own_id)
+                scores, found = np.r_[scores, new[near]], np.r_[found, new_ids[near]]
                 if len(scores) > k:
                     best = np.lexsort((found, -scores))[:k]
                     scores, found = scores[best], found[best]
@@ -201,7 +204,7 @@ def _nearest_of_length(vectors: DataFrame, length: int, count: int, is_query: st
 
 
 def nearest_vectors(table: DataFrame, is_query: str, id_col: str = "vec_id", vector_col: str = "embedding",
-                    k: int = 20, dims: int = 8, enough: float = 0.9, sample_rows: int = 20_000,
+                    k: int = 20, dims: int = 16, enough: float = 0.9, sample_rows: int = 20_000,
                     cell_rows: int = 8192) -> DataFrame:
     """For each query row, the ``k`` other rows with the largest inner product that are found.
 
