@@ -18,8 +18,10 @@ def folder(spark, tmp_folder):
         rows.append((i, text.replace(" ", " vilewretch ", 2) if i % 8 == 0 else text, lang, f"s{i % 3}"))
     rows += [(300, rows[1][1], "en", "s0"), (301, words(40, "en") + " " + passage, "en", "s0"),
              (302, words(40, "en") + " " + passage, "en", "s0"), (303, None, None, None), (304, "", "en", "s0"), (None, "no id", "en", "s1")]
-    spark.createDataFrame([(i, t, lang, s, len(t or "")) for i, t, lang, s in rows],
-                          "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(f"{tmp_folder}/documents.parquet")
+    # The last four columns have names that the stages use for their own.
+    spark.createDataFrame([(i, t, lang, s, len(t or ""), *[f"{c}{i}" for c in "dces"]) for i, t, lang, s in rows],
+                          "doc_id bigint, text string, lang string, source string, n_chars bigint, "
+                          "domain string, copies string, epoch string, score string").write.parquet(f"{tmp_folder}/documents.parquet")
     spark.createDataFrame([(i, 1, int(i % 8 == 0)) for i in range(160)], "doc_id bigint, quality int, toxic int").write.parquet(
         f"{tmp_folder}/labels.parquet")
     return tmp_folder, {i: t for i, t, _, _ in rows}, passage
@@ -33,6 +35,7 @@ def test_stages(spark, folder):
     assert {i for i in range(200) if i % 8} | {301, 302, None} <= set(kept) and 300 not in kept
     assert passage in kept[301].text and passage not in kept[302].text
     assert all(r.text == texts[i] for i, r in kept.items() if i != 302)
+    assert all((r.domain, r.copies, r.epoch, r.score) == tuple(f"{c}{r.doc_id}" for c in "dces") for r in out)
     assert all(r.n_tokens * 4 == len(r.token_ids) and r.n_chars == len(r.text or "") for r in out)
 
 
