@@ -2,6 +2,9 @@
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, data_dir) and returns a DataFrame,
 which is written as Parquet and read again as the next step's documents.
+
+A null text is an empty one, and repeated rows are judged like any others.  All but the last step
+return the columns they get with their values, whatever these are called.
 """
 
 from __future__ import annotations
@@ -20,11 +23,25 @@ from trafficpulse.session import ship_package
 from trafficpulse.sources.tables import table_path
 
 
+_ASIDE = "input column "
+
+
+def _set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """Rename columns that a step would write over."""
+    return docs.withColumnsRenamed({n: _ASIDE + n for n in names})
+
+
+def _put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``_set_aside`` got, under their own names."""
+    return docs.select(*[F.col(f"`{_ASIDE}{c}`").alias(c) if _ASIDE + c in docs.columns else f"`{c}`" for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the labels takes for toxic."""
     ship_package(spark)
     model = learn_toxicity(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return score_toxicity(docs, model).where(F.col("score") < jobs.TOXIC_FROM).select(docs.columns)
+    scored = score_toxicity(_set_aside(docs, "score"), model)
+    return _put_back(scored.where(F.col("score") < jobs.TOXIC_FROM), docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,11 +62,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     Within a language, the sources and forms of text keep their natural proportions.  A document
     to be read in several epochs has a row for each.
     """
-    forms = docs.withColumn("domain", jobs.text_form(F.length("text")))
+    forms = _set_aside(docs, "domain", "copies", "epoch").withColumn("domain", jobs.text_form(F.length("text")))
     levels = ["lang", "domain", "source"]
     leaves, _ = plan_mixture(forms, levels, jobs.LANG_WEIGHTS, keep_all=True)
     copies = with_copies(forms, leaves, levels, name="copies")
-    return copies.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).select(docs.columns)
+    return _put_back(copies.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
