@@ -6,10 +6,10 @@ import os
 import pytest
 
 from tests.compare import duck, frames_equal
-from trafficpulse.plans import arrival_stats, event_stats, ingestion, output, visits
+from trafficpulse.plans import archive, arrival_stats, event_stats, ingestion, monitoring, output, visits
 from trafficpulse.plans.sql import reference_sql
 
-MODULES = (event_stats, arrival_stats, ingestion, output, visits)
+MODULES = (event_stats, arrival_stats, ingestion, archive, output, visits, monitoring)
 SQL = reference_sql()
 
 

@@ -13,9 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from trafficpulse.plans import arrival_stats, event_stats, ingestion, output, stream_jobs, visits
+from trafficpulse.plans import archive, arrival_stats, event_stats, ingestion, monitoring, output, stream_jobs, visits
 
-MODULES = (event_stats, arrival_stats, ingestion, output, stream_jobs, visits)
+MODULES = (event_stats, arrival_stats, ingestion, archive, output, stream_jobs, visits, monitoring)
 JOBS = {
     name: getattr(module, name)
     for module in MODULES

@@ -16,6 +16,7 @@ from trafficpulse.operators.filters import (
 )
 from trafficpulse.session import scratch_path
 from trafficpulse.sources import tables
+from trafficpulse.sources.request_table import RequestTable
 
 
 # ------------------------------------------------------------ DataFrame level
@@ -43,23 +44,17 @@ def roundtrip_frame(requests: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ (spark, data_dir) jobs
 
-def _written(rows: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new folder under the checkpoint folder; what its readers see."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed request table of the distinct accepted topic records, and the quarantine of
     the others; returns the requests."""
-    ingest_rejects(spark, data_dir)
-    return _written(ingest.ingest_lines(tables.log_records(spark, data_dir)), "requests")
+    return RequestTable(scratch_path(spark, "requests")).write(tables.log_records(spark, data_dir)).requests(spark)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine of distinct topic records the parser rejects, with the first reason."""
-    return _written(ingest.ingest_rejects(tables.log_records(spark, data_dir)), "rejects")
+    rejects, path = ingest.ingest_rejects(tables.log_records(spark, data_dir)), scratch_path(spark, "rejects")
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from trafficpulse.functions.timecols import floor_div, floor_to, micros
+from trafficpulse.operators.filters import is_error, is_section
 from trafficpulse.sources import tables
 
-# A session is read in stretches of this length, so a monitor that never stops fits into tasks.
-STRETCH_SECONDS = 3600
+# Sessions and pages are read in stretches of this length, so that even the busiest fit into tasks.
+STRETCH_SECONDS = 60
 
 
 def page_of(url: Column) -> Column:
@@ -64,6 +65,65 @@ def transitions(requests: DataFrame) -> DataFrame:
             .groupBy("from_page", "to_page").agg(F.sum("count").alias("transitions"), F.count("*").alias("sessions")))
 
 
+def outages(requests: DataFrame, least_failures: int = 2, min_error_status: int = 400) -> DataFrame:
+    """Unbroken runs of failed requests to a page, with its first request after them.
+
+    Copies of a request (same seq) count once.  Failures belong together if the page's next
+    successful request is the same.
+    """
+    rows = (requests.select(page_of(F.col("url")).alias("page"), _stretch().alias("stretch"), micros("ts").alias("us"), "seq",
+                            "session_id", is_error(F.col("response_code"), min_error_status).alias("failed"))
+            .withColumn("success", F.when(~F.col("failed"), F.struct("us", "seq"))))
+    back = Window.partitionBy("page", "stretch").orderBy(F.desc("us"), F.desc("seq"))
+    failures = (rows.withColumn("recovery", F.last("success", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("copy", F.lag("seq").over(back).eqNullSafe(F.col("seq")))
+                .where("failed and not copy"))
+    along = Window.partitionBy("page").orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    later = (rows.groupBy("page", "stretch").agg(F.min("success").alias("success"))
+             .select("page", "stretch", F.last("success", ignorenulls=True).over(along).alias("later")))
+    return (failures.join(later, ["page", "stretch"])
+            .groupBy("page", F.coalesce("recovery", "later").alias("recovery"))
+            .agg(F.min(F.struct("us", "seq")).alias("start"), F.max("us").alias("end"), F.count("*").alias("failures"),
+                 F.countDistinct("session_id").alias("sessions"))
+            .where(F.col("failures") >= least_failures)
+            .select("page", F.col("start.seq").alias("first_seq"), F.timestamp_micros("start.us").alias("start_ts"),
+                    F.timestamp_micros("end").alias("last_failure_ts"), F.timestamp_micros("recovery.us").alias("recovered_ts"),
+                    "failures", "sessions"))
+
+
+def medians(rows: DataFrame, key: str, value: str, width: int = 60_000) -> DataFrame:
+    """Per key, the smallest value that at least half of its (non-null) whole numbers don't exceed.
+
+    Numbers are first counted in blocks of ``width``; only the block that holds the median is
+    looked into, so a key with very many values fills no task.
+    """
+    counts = (rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("n"))
+              .withColumn("block", floor_div(F.col(value), width)))
+    holds_middle = "2 * upto >= total and 2 * (upto - n) < total"
+    blocks = (counts.groupBy(key, "block").agg(F.sum("n").alias("n"))
+              .withColumn("upto", F.sum("n").over(Window.partitionBy(key).orderBy("block")))
+              .withColumn("total", F.sum("n").over(Window.partitionBy(key)))
+              .where(holds_middle).select(key, "block", "total", (F.col("upto") - F.col("n")).alias("before")))
+    return (counts.join(blocks, [key, "block"])
+            .withColumn("upto", F.col("before") + F.sum("n").over(Window.partitionBy(key, "block").orderBy(value)))
+            .where(holds_middle).select(key, value))
+
+
+def conversion(requests: DataFrame, prefix: str = "/sub") -> DataFrame:
+    """Per landing page: sessions, how many reach a section of the site, and how long they take.
+
+    Only the earliest requests of a session matter, so copies of a request change nothing.
+    """
+    us = micros("ts")
+    visits = (requests.groupBy("session_id")
+              .agg(F.min(F.struct(us.alias("us"), "seq", page_of(F.col("url")).alias("page"))).alias("first"),
+                   F.min(F.when(is_section(F.col("url"), prefix), us)).alias("reached_us"))
+              .select(F.col("first.page").alias("landing_page"),
+                      floor_div(F.col("reached_us") - F.col("first.us"), 1000).alias("median_ms_to_sub")))
+    return (visits.groupBy("landing_page").agg(F.count("*").alias("sessions"), F.count("median_ms_to_sub").alias("reached"))
+            .join(medians(visits, "landing_page", "median_ms_to_sub"), "landing_page", "left"))
+
+
 # ------------------------------------------------------------ (spark, data_dir) jobs
 
 def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +139,13 @@ def page_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How visitors move from page to page within their sessions."""
     return transitions(_requests(spark, data_dir))
+
+
+def page_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which every request to a page failed, and how many visitors they hit."""
+    return outages(tables.request_archive(spark, data_dir))
+
+
+def sub_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landing pages bring visitors to /sub, and how long they take to get there."""
+    return conversion(tables.request_archive(spark, data_dir))
