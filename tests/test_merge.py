@@ -2,6 +2,7 @@
 
 import datetime as dt
 import functools
+import os
 import sqlite3
 
 from trafficpulse.plans import output
@@ -44,14 +45,15 @@ def test_upsert_replaces_whole_rows_and_is_idempotent(spark):
     assert as_dict(twice) == expected
 
 
-def test_stats_folder_latest_run_wins(spark, tmp_folder):
+def test_stats_folder_latest_row_wins(spark, tmp_folder):
     folder = sinks.StatsFolder(tmp_folder + "/stats")
-    folder.write_run(spark.createDataFrame([(ts(1), 1, None, 1, 1), (ts(2), 2, 2, 2, 2)], STATS), 0)
-    run = spark.createDataFrame([(ts(2), 5, 0, 5, 0), (ts(3), 1, 0, 1, 0)], STATS)
-    folder.write_run(run, 1)
+    folder.upsert(spark.createDataFrame([(ts(1), 1, None, 1, 1), (ts(2), 2, 2, 2, 2), (ts(8000), 4, 4, 4, 4)], STATS))
+    rows = spark.createDataFrame([(ts(2), 5, 0, 5, 0), (ts(3), 1, 0, 1, 0)], STATS)
+    folder.upsert(rows)
     first = as_dict(folder.read(spark))
-    folder.write_run(run, 1)
-    assert as_dict(folder.read(spark)) == first == {1: (1, None, 1, 1), 2: (5, 0, 5, 0), 3: (1, 0, 1, 0)}
+    folder.upsert(rows)
+    assert as_dict(folder.read(spark)) == first == {1: (1, None, 1, 1), 2: (5, 0, 5, 0), 3: (1, 0, 1, 0), 8000: (4, 4, 4, 4)}
+    assert len([name for name in os.listdir(folder.root) if name.startswith("hour=")]) == 2
 
 
 class FlakyConnection:

@@ -238,7 +238,7 @@ def stats_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_and_commit(spark: SparkSession, records: DataFrame, offsets: DataFrame, stats_folder,
-                      commit_log_path: str, run_id: int, cfg: MetricsConfig = WIRED,
+                      commit_log_path: str, cfg: MetricsConfig = WIRED,
                       group_id: str = "group_1") -> DataFrame:
     """Restart after a stop: write the resumed rows, then commit the new positions.
 
@@ -248,7 +248,7 @@ def resume_and_commit(spark: SparkSession, records: DataFrame, offsets: DataFram
     Commits of other groups are never touched.  Returns the rows written.
     """
     rows = resume_stats(spark, records, offsets, cfg, group_id)
-    stats_folder.write_run(rows, run_id)
+    stats_folder.upsert(rows)
     commits = records.groupBy("topic_partition").agg(
         (F.max("msg_offset") + 1).alias("committed_offset"))
     commits.select(
@@ -268,4 +268,4 @@ def stats_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     offsets.write.parquet(f"{root}/commits")
     commits = spark.read.schema(offsets.schema).parquet(f"{root}/commits")
     return resume_and_commit(spark, tables.log_records(spark, data_dir), commits,
-                             StatsFolder(f"{root}/stats"), f"{root}/commits", 1)
+                             StatsFolder(f"{root}/stats"), f"{root}/commits")

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficpulse.config import MetricsConfig
-from trafficpulse.functions.timecols import tick_index
 from trafficpulse.operators import gaps, merge
-from trafficpulse.operators.ingest import RECORD_KEY, parse_records
+from trafficpulse.operators.ingest import RECORD_KEY
 from trafficpulse.plans import event_stats
 from trafficpulse.plans.ingestion import export_frame
 from trafficpulse.schema import STATS
 from trafficpulse.session import scratch_path, ship_package
 from trafficpulse.sources import sinks, tables
+from trafficpulse.sources.request_table import RequestTable
 
 SQLITE_STATS_TABLE = (
     "CREATE TABLE IF NOT EXISTS {table} (ts TEXT PRIMARY KEY, active_session INTEGER, "
@@ -28,10 +28,9 @@ SQLITE_STATS_TABLE = (
 
 # ------------------------------------------------------------ DataFrame level
 
-def emissions_upsert_folder(spark: SparkSession, emissions: DataFrame, folder: sinks.StatsFolder,
-                            run_id: int) -> DataFrame:
-    """Merge and widen the emissions, write them as run ``run_id``, return what readers see."""
-    folder.write_run(merge.widen(emissions), run_id)
+def emissions_upsert_folder(spark: SparkSession, emissions: DataFrame, folder: sinks.StatsFolder) -> DataFrame:
+    """Merge and widen the emissions, put them into the folder, return what readers see."""
+    folder.upsert(merge.widen(emissions))
     return folder.read(spark)
 
 
@@ -66,26 +65,27 @@ def new_sqlite_table(folder: str, table: str) -> Callable[[], object]:
     return connect
 
 
-def backfill_range(spark: SparkSession, records: DataFrame, start_epoch: int, end_epoch: int,
+def backfill_range(spark: SparkSession, requests: RequestTable, start_epoch: int, end_epoch: int,
                    cfg: MetricsConfig = event_stats.WIRED) -> DataFrame:
     """Stats rows for ``start < T <= end`` (epoch seconds, whole ticks) on the event clock.
 
-    Only records whose event time can reach the range are used: ``[start - timeout, end)``.
+    Only the hours whose requests can reach the range are read: ``[start - timeout, end)``.
     """
-    lo_us = (start_epoch - cfg.timeout_seconds) * 1_000_000
-    hi_us = end_epoch * 1_000_000
-    requests = parse_records(records)
-    t = F.unix_micros("ts")
-    needed = requests.filter((t >= F.lit(lo_us)) & (t < F.lit(hi_us)))
+    needed = requests.requests(spark, (start_epoch - cfg.timeout_seconds) * 1_000_000, end_epoch * 1_000_000)
     first = start_epoch // cfg.tick_seconds + 1
     last = end_epoch // cfg.tick_seconds
     return event_stats.stats(spark, needed, RECORD_KEY, cfg, start_tick=first, end_tick=last)
 
 
-def default_range(records: DataFrame, minutes_in: int = 10, minutes_long: int = 10) -> tuple[int, int]:
-    """A range starting ``minutes_in`` after the first event minute, ``minutes_long`` long."""
-    first = parse_records(records).agg(F.min(tick_index("ts", 60_000_000)).alias("m")).first()["m"]
-    start = (first + minutes_in) * 60
+def default_range(spark: SparkSession, requests: RequestTable, minutes_in: int = 10, minutes_long: int = 10) -> tuple[int, int]:
+    """A range starting ``minutes_in`` after the first event minute, ``minutes_long`` long.
+
+    It is an empty range if there are no requests.
+    """
+    first = requests.first_event_us(spark)
+    if first is None:
+        return 0, 0
+    start = (first // 60_000_000 + minutes_in) * 60
     return start, start + minutes_long * 60
 
 
@@ -108,20 +108,19 @@ def emission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seeded_folder(spark: SparkSession, data_dir: str, name: str) -> sinks.StatsFolder:
     folder = sinks.StatsFolder(scratch_path(spark, name))
-    folder.write_run(tables.stats_table(spark, data_dir), 0)
+    folder.upsert(tables.stats_table(spark, data_dir))
     return folder
 
 
 def stats_folder_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged, widened emissions upserted into a stats folder that holds the current table."""
     folder = _seeded_folder(spark, data_dir, "stats-folder")
-    return emissions_upsert_folder(spark, tables.metric_emissions(spark, data_dir), folder, 1)
+    return emissions_upsert_folder(spark, tables.metric_emissions(spark, data_dir), folder)
 
 
 def emissions_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output half of the job: emissions merged by maximum, widened and upserted by second."""
-    folder = _seeded_folder(spark, data_dir, "stats-table")
-    return emissions_upsert_folder(spark, tables.metric_emissions(spark, data_dir), folder, 1)
+    return stats_folder_upsert(spark, data_dir)
 
 
 def stats_db_upsert(spark: SparkSession, data_dir: str, connect: Callable[[], object] | None = None,
@@ -157,69 +156,70 @@ def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_text_lines(spark, path)
 
 
+def _request_table(spark: SparkSession, data_dir: str) -> RequestTable:
+    return RequestTable(scratch_path(spark, "requests")).write(tables.log_records(spark, data_dir))
+
+
 def stats_backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputed stats for one ten-minute range, by event time."""
-    records = tables.log_records(spark, data_dir)
-    start, end = default_range(records)
-    return backfill_range(spark, records, start, end)
+    requests = _request_table(spark, data_dir)
+    return backfill_range(spark, requests, *default_range(spark, requests))
 
 
-def backfill_range_into(spark: SparkSession, records: DataFrame, folder: sinks.StatsFolder,
-                        run_id: int, start_epoch: int, end_epoch: int,
-                        cfg: MetricsConfig = event_stats.WIRED) -> DataFrame:
+def backfill_range_into(spark: SparkSession, requests: RequestTable, folder: sinks.StatsFolder,
+                        start_epoch: int, end_epoch: int, cfg: MetricsConfig = event_stats.WIRED) -> DataFrame:
     """Recompute ``start < T <= end`` and upsert those rows into the stats folder; rows
-    outside the range keep the values of earlier runs.  Returns the whole table."""
-    folder.write_run(backfill_range(spark, records, start_epoch, end_epoch, cfg), run_id)
+    outside the range stay as they are.  Returns the whole table."""
+    folder.upsert(backfill_range(spark, requests, start_epoch, end_epoch, cfg))
     return folder.read(spark)
 
 
-def backfill_into(spark: SparkSession, records: DataFrame, folder: sinks.StatsFolder, run_id: int,
+def backfill_into(spark: SparkSession, records: DataFrame, requests: RequestTable, folder: sinks.StatsFolder,
                   cfg: MetricsConfig = event_stats.WIRED) -> DataFrame:
-    """Backfill stats from stored topic records, upsert them into the stats folder (whole
-    rows by second) and write the rejected records to ``<folder>/_rejects/run=<id>``.
-    Rerunning the same run replaces its own output.  Returns the whole table."""
-    from trafficpulse.operators.ingest import ingest_rejects
-    ingest_rejects(records).write.mode("overwrite").parquet(f"{folder.root}/_rejects/run={int(run_id):012d}")
-    folder.write_run(event_stats.stats(spark, parse_records(records), RECORD_KEY, cfg), run_id)
+    """Parse stored topic records into a request table with its quarantine, and upsert the stats
+    of all its requests into the stats folder.  A rerun changes nothing.  Returns the whole table."""
+    folder.upsert(event_stats.stats(spark, requests.write(records).requests(spark), RECORD_KEY, cfg))
     return folder.read(spark)
 
 
 # ------------------------------------------------------------ jobs that write their tables
 
+def _backfill(spark: SparkSession, data_dir: str, cfg: MetricsConfig) -> DataFrame:
+    root = scratch_path(spark, "stats-backfill")
+    return backfill_into(spark, tables.log_records(spark, data_dir), RequestTable(f"{root}/requests"),
+                         sinks.StatsFolder(f"{root}/stats"), cfg)
+
+
 def stats_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill from stored records into a new stats folder (rejects quarantined beside it);
-    returns what a reader of the folder sees."""
-    folder = sinks.StatsFolder(scratch_path(spark, "stats-backfill"))
-    return backfill_into(spark, tables.log_records(spark, data_dir), folder, 1)
+    """Backfill from stored records into a new stats folder (requests and rejects are written
+    beside it); returns what a reader of the folder sees."""
+    return _backfill(spark, data_dir, event_stats.WIRED)
+
+
+def stats_backfill_as_named_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill with requests and errors counted in their own second, otherwise like
+    ``stats_backfill_job``."""
+    return _backfill(spark, data_dir, event_stats.NAMED)
 
 
 def stats_backfill_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute one range into a stats folder holding the current table; returns the
     range's rows as a reader of the folder sees them."""
-    records = tables.log_records(spark, data_dir)
-    start, end = default_range(records)
-    folder = _seeded_folder(spark, data_dir, "stats-range")
-    table = backfill_range_into(spark, records, folder, 1, start, end)
+    requests = _request_table(spark, data_dir)
+    start, end = default_range(spark, requests)
+    table = backfill_range_into(spark, requests, _seeded_folder(spark, data_dir, "stats-range"), start, end)
     secs = F.unix_seconds("ts")
     return table.filter((secs > start) & (secs <= end))
 
 
-def stats_backfill_as_named_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill with requests and errors counted in their own second into a new stats folder
-    (rejects quarantined beside it); returns what a reader of the folder sees."""
-    folder = sinks.StatsFolder(scratch_path(spark, "stats-named"))
-    return backfill_into(spark, tables.log_records(spark, data_dir), folder, 1, event_stats.NAMED)
-
-
 def stats_backfill_range_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair one time range of the stats table; returns the whole table, other rows untouched."""
-    records = tables.log_records(spark, data_dir)
-    folder = _seeded_folder(spark, data_dir, "stats-repair")
-    return backfill_range_into(spark, records, folder, 1, *default_range(records))
+    requests = _request_table(spark, data_dir)
+    return backfill_range_into(spark, requests, _seeded_folder(spark, data_dir, "stats-repair"), *default_range(spark, requests))
 
 
 def stats_from_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from the request archive into a new stats folder; returns the folder's view."""
     folder = sinks.StatsFolder(scratch_path(spark, "stats-archive"))
-    folder.write_run(event_stats.stats_from_archive(spark, data_dir), 1)
+    folder.upsert(event_stats.stats_from_archive(spark, data_dir))
     return folder.read(spark)

@@ -26,7 +26,7 @@ class RequestTable:
         self.root = root.rstrip("/")
 
     def write(self, records: DataFrame, files_per_hour: int = 4) -> RequestTable:
-        """Parse the distinct records and write them in place of what the table held.
+        """Parse the distinct records and write them, in place of what the table held of their hours.
 
         Copies of a record have the same text and so the same hour: the shuffle that lays the
         hours out also brings copies together.  ``files_per_hour`` tasks share an hour.
@@ -42,7 +42,7 @@ class RequestTable:
                 .withColumn("share", F.pmod(F.xxhash64(*RECORD_KEY), F.lit(files_per_hour))))
         layout = ["verdict", "hour", "share"]
         (rows.repartition(*layout).dropDuplicates([*layout, *RECORD_KEY]).drop("share")
-         .write.mode("overwrite").partitionBy("verdict", "hour").parquet(self.root))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("verdict", "hour").parquet(self.root))
         return self
 
     def _read(self, spark: SparkSession, verdict: str, schema: StructType) -> DataFrame:

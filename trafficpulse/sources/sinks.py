@@ -1,7 +1,7 @@
 """Sinks of the stats table and of access-log lines.
 
-* :class:`StatsFolder` keeps the stats as a Parquet folder keyed by second where each
-  run's rows supersede earlier rows for the same seconds.
+* :class:`StatsFolder` keeps the stats as a Parquet folder keyed by second, where new rows
+  replace earlier ones of the same seconds.
 * :func:`upsert_dbapi` replaces whole rows of a relational ``stats`` table, writing from
   every partition in batches (200 rows or 200 ms) with up to 5 retries per batch, through
   any DB-API 2 connection factory (MySQL, PostgreSQL, SQLite, ...).
@@ -15,41 +15,51 @@ import importlib
 import time
 from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from trafficpulse.config import DB_BATCH_INTERVAL_MS, DB_BATCH_ROWS, DB_MAX_RETRIES, METRICS
-from trafficpulse.functions.timecols import utc_text
+from trafficpulse.functions.timecols import tick_index, utc_text
 from trafficpulse.schema import STATS
 
-RUN_COLUMN = "run"
+STATS_BY_HOUR = StructType([*STATS.fields, StructField("hour", LongType())])
 
 
 class StatsFolder:
-    """A stats table kept as one Parquet sub-folder per run (``run=<id>``).
+    """A stats table kept as Parquet, with one sub-folder per hour and one row per second.
 
-    Writing a run replaces that run's folder only, so rerunning a run is idempotent and a
-    failed run leaves earlier runs intact.  Readers see, per second, the row of the
-    latest run that holds it; every written row carries all four metrics, so no reader
-    sees a partial row.
+    An upsert replaces whole rows by second, and rewrites only the hours it has rows for, so the
+    table's files grow with its hours and not with its upserts.  Each hour is replaced at once;
+    after a failure between two hours, the same upsert again completes it.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def run_path(self, run_id: int) -> str:
-        return f"{self.root}/{RUN_COLUMN}={int(run_id):012d}"
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(STATS_BY_HOUR).parquet(self.root)
 
-    def write_run(self, rows: DataFrame, run_id: int) -> None:
-        rows.select(*STATS.fieldNames()).write.mode("overwrite").parquet(self.run_path(run_id))
+    def upsert(self, rows: DataFrame) -> None:
+        """Put rows into the table, in place of those of the same seconds."""
+        spark = rows.sparkSession
+        merged = (rows.select(*STATS.fieldNames()).dropDuplicates(["ts"])
+                  .withColumn("hour", tick_index("ts", 3_600_000_000)).checkpoint())
+        try:
+            held = self._rows(spark)
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            kept = held.join(merged.select("hour").distinct(), "hour", "left_semi").join(merged.select("ts"), "ts", "left_anti")
+            # Written down first, as its hours are about to be replaced.
+            merged = merged.unionByName(kept).checkpoint()
+        (merged.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour").parquet(self.root))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = StructType([*STATS.fields, StructField(RUN_COLUMN, LongType())])
-        raw = spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
-        latest = raw.groupBy("ts").agg(
-            F.max_by(F.struct(*METRICS), F.col(RUN_COLUMN)).alias("_row"))
-        return latest.select("ts", *[F.col(f"_row.{m}").alias(m) for m in METRICS])
+        return self._rows(spark).select(*STATS.fieldNames())
 
 
 # ---------------------------------------------------------------- relational table
