@@ -1,14 +1,17 @@
 """Toxicity and language models by held-out accuracy; page texts by known articles."""
 
+import itertools
+import random
 import os
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from trafficpulse.llm import jobs
 from trafficpulse.llm.html_text import extract_main_text, main_text
-from trafficpulse.llm.language_crf import fit, identify_languages, label_words, learn_languages
+from trafficpulse.llm.language_crf import fit, forward_backward, identify_languages, label_words, learn_languages
 from trafficpulse.llm.toxicity import learn_toxicity, score_toxicity, text_features
 
 
@@ -129,3 +132,32 @@ def test_odd_pages(spark):
     texts = {r.page_id: r.text for r in got.collect()}
     assert [texts[i] for i in range(1, 6)] == ["", "", "plain words", "deep", "deep"]
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_forward_backward_sums_over_all_label_paths():
+    rnd = np.random.default_rng(3)
+    lengths, moves = np.array([4, 1, 5]), rnd.normal(size=(3, 3))
+    scores = rnd.normal(size=(lengths.sum(), 3)) * 2
+    got, _ = forward_backward(scores, lengths, moves)
+    start = 0
+    for n in lengths:
+        expected = np.zeros((n, 3))
+        for path in itertools.product(range(3), repeat=int(n)):
+            weight = np.exp(sum(scores[start + i, j] for i, j in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:])))
+            expected[range(n), path] += weight
+        assert np.allclose(got[start:start + n], expected / expected.sum(axis=1, keepdims=True))
+        start += n
+
+
+def test_every_letter_of_long_words_and_every_language_counts(spark):
+    """Made-up languages without spaces, which differ only in the middle of each text."""
+    rnd = random.Random(2)
+    text = lambda letters: "abcdefgh" + "".join(rnd.choice(letters) for _ in range(60)) + "abcdefgh"
+    languages = {f"l{i:03d}": [chr(0x4E00 + i * 3 + j) for j in range(3)] for i in range(210)}
+    docs = spark.createDataFrame([(i * 1000 + k, text(letters), lang) for i, (lang, letters) in enumerate(languages.items())
+                                  for k in range(6)], "doc_id long, text string, lang string")
+    model = learn_languages(docs.where("doc_id % 1000 > 0"))
+    assert model.languages == sorted(languages)
+    tried = docs.where("doc_id % 1000 = 0")
+    found = identify_languages(tried, model).join(tried, "doc_id").where("lang = lang_pred").count()
+    assert found >= 200

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from trafficpulse.llm.wordhash import mix, text_slices
 
-_WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*").findall
-_LETTERS = 16                       # of longer words, the first and last 8 letters count
+_LETTERS = 16
+# Longer words, and text in scripts without spaces, are read in pieces of this many letters.
+_WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]{0,%d}\p{M}*" % (_LETTERS - 1)).findall
 _SLOTS = 1 << 15
 _LIST_SLOTS = 1 << 12
 UNKNOWN = "und"
@@ -37,11 +38,9 @@ class LanguageModel(NamedTuple):
 def word_features(words: list[str], lists: dict[str, int]) -> np.ndarray:
     """Feature slots of each word: 2 affixes, a word list entry and the letter trigrams.
 
-    Unused places hold slot 0, whose weight stays zero.
+    Words have at most 16 letters; only accents may follow and are left out.  Unused places hold slot 0, whose weight stays zero.
     """
-    half = _LETTERS // 2
-    short = [w if len(w) <= _LETTERS else w[:half] + w[-half:] for w in words]
-    codes = np.array(short, dtype=f"<U{_LETTERS}").view(np.uint32).reshape(len(words), _LETTERS).astype(np.uint64)
+    codes = np.array(words, dtype=f"<U{_LETTERS}").view(np.uint32).reshape(len(words), _LETTERS).astype(np.uint64)
     length = (codes > 0).sum(axis=1)
     edged = np.zeros((len(words), _LETTERS + 2), dtype=np.uint64)      # zero marks both word edges
     edged[:, 1:-1] = codes
@@ -142,19 +141,18 @@ def fit(spans: list[tuple[str, list[str]]], rounds: int = 6, length: int = 24, l
 def learn_languages(docs: DataFrame, sample_docs: int = 6000, span_words: int = 48) -> LanguageModel | None:
     """Fit a model on at most about ``sample_docs`` documents, as many of each language.
 
+    Every language is learned, from about one document at least; the driver holds a row for each.
     docs: doc_id, text, lang; rows with a null are ignored.  Documents are chosen by a hash of
     their id, and each gives one run of up to ``span_words`` words from a place set by that hash.
     Returns None if no document has words.
     """
     known = docs.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "text", "lang")
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()}
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return None
     each = max(1, sample_docs // len(sizes))
     draw = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1_000_003)) / 1_000_003
-    share = F.lit(0.0)
-    for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, each / n)).otherwise(share)
+    share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, each / n))])[F.col("lang")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,7 +208,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
 
 
 def label_words(texts: list[str | None], model: LanguageModel) -> list[list[tuple[str, str]]]:
-    """The words of each text in lower case, each with its likeliest language."""
+    """The words of each text in lower case, each with its likeliest language.
+
+    Words of more than 16 letters come in pieces.
+    """
     words, lengths, chance = _judge(texts, model)
     best = [model.languages[j] for j in chance.argmax(axis=1)]
     ends = np.cumsum(lengths)

@@ -6,6 +6,9 @@ shuffle a row per word, so the search goes level by level: it starts with short
 only where a short sequence is repeated is it extended to twice its length (at most to
 ``window``), until the full length is reached or no candidates survive.  A longer repeat is a
 union of its windows, so no further level is needed.
+
+Sequences are compared by two independent hashes of together 96 bits.  In 100 TB of text, the
+chance that any two different windows agree in both is below 1%.
 """
 
 from __future__ import annotations
@@ -94,7 +97,7 @@ def _candidates(size: int, previous: int, following: int):
         # travels under a key of its own, so a passage of many documents forms no hot key.
         key = np.where(later, mix(hashes ^ mix(doc.view(np.uint64))), hashes)
         return pa.RecordBatch.from_arrays(
-            [pa.array(key.view(np.int64)), pa.array(check.astype(np.uint16).view(np.int16)),
+            [pa.array(key.view(np.int64)), pa.array(check.astype(np.uint32).view(np.int32)),
              pa.array(doc), pa.array(np.where(later, hashes, 0).view(np.int64)),
              pa.array(np.where(later, 2, shared.astype(np.int8)).astype(np.int8))],
             ["key", "check", "doc_id", "hash", "known"])
@@ -126,7 +129,7 @@ def _candidates(size: int, previous: int, following: int):
     return run
 
 
-_ROW = "key bigint, check smallint, doc_id bigint, hash bigint, known tinyint"
+_ROW = "key bigint, check int, doc_id bigint, hash bigint, known tinyint"
 
 
 def _found_by_document(rows: DataFrame, last: bool) -> DataFrame:
