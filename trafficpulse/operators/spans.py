@@ -144,8 +144,13 @@ def arrival_spans(last_rows: DataFrame, window_ticks: int, key: str = "session_i
     )
 
 
-def explode_spans(spans: DataFrame, key: str = "session_id") -> DataFrame:
-    """One row per (tick, key) covered by a span: the detail behind a session count."""
-    return spans.select(F.explode(F.sequence("start", "end")).alias("tick"), key)
-
+def explode_spans(spans: DataFrame, key: str = "session_id", block_ticks: int = DEFAULT_BUCKET_TICKS) -> DataFrame:
+    """One row per (tick, key) covered by a span: the detail behind a session count.
 
+    A span is cut into blocks first, so that a request dated years ahead makes no array of all its seconds.
+    """
+    block = F.col("block") * block_ticks
+    blocks = spans.filter(F.col("start") <= F.col("end")).select(key, "start", "end", F.explode(F.sequence(
+        floor_div(F.col("start"), block_ticks), floor_div(F.col("end"), block_ticks))).alias("block"))
+    return blocks.select(F.explode(F.sequence(
+        F.greatest("start", block), F.least("end", block + block_ticks - 1))).alias("tick"), key)

@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from trafficpulse.config import METRICS, MetricsConfig
 from trafficpulse.functions.timecols import floor_div, micros
@@ -35,18 +35,14 @@ from trafficpulse.operators import ingest, metrics, spans
 from trafficpulse.operators.ingest import RECORD_KEY
 from trafficpulse.plans.arrival_stats import stats_from_session_ticks
 from trafficpulse.schema import PARSED_RECORDS, STATS
+from trafficpulse.sources.clock import wall_clock
 from trafficpulse.streaming.deliveries import first_deliveries
 from trafficpulse.streaming.tick_folder import TickFolder
 
-COUNTS = StructType([
-    StructField("ts", TimestampType()),
-    StructField("request_per_second", LongType()),
-    StructField("sub_per_second", LongType()),
-])
 # Last second written, last arrival second, last heartbeat, first arrival second that still counts
 # after the last one, and by how many seconds a request was dated ahead of its arrival at most.
 PROGRESS = StructType([StructField(n, LongType()) for n in ("hi", "max_a", "beat", "live_from", "ahead")])
-# Topic partition that marks wall-clock heartbeat rows (real partitions are never negative).
+# Topic partition that marks the rows of a clock (real partitions are never negative).
 HEARTBEAT_PARTITION = -1
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -67,15 +63,15 @@ class ArrivalStreamJob:
     """Paths and parameters of one streaming stats job.
 
     root: folder that holds the job's checkpoint, logs and output folders.
-    outputs: which per-tick tables to keep: ``stats`` (the stats table), ``counts``
-        (per-second request and /sub counts).
+    changes_only: write a second again only if one of its values has changed.  Each micro-batch then
+        reads the stats of the seconds it recomputes.
     upsert: called with each batch's stats rows to replace them in a database as well, e.g.
         :func:`trafficpulse.sources.sinks.upsert_dbapi` with its connection bound.
     """
 
     root: str
     cfg: MetricsConfig = field(default_factory=MetricsConfig)
-    outputs: tuple[str, ...] = ("stats",)
+    changes_only: bool = False
     upsert: Callable[[DataFrame], None] | None = None
 
     def path(self, name: str) -> str:
@@ -85,29 +81,21 @@ class ArrivalStreamJob:
     def stats(self) -> TickFolder:
         return TickFolder(self.path("stats"), STATS)
 
-    @property
-    def counts(self) -> TickFolder:
-        return TickFolder(self.path("counts"), COUNTS)
-
     # ------------------------------------------------------------ stream wiring
 
-    def with_heartbeat(self, records: DataFrame, rows_per_second: int = 1) -> DataFrame:
-        """Union wall-clock heartbeat rows (partition -1, no text) into a live stream.
+    def with_heartbeat(self, records: DataFrame, clock: DataFrame | None = None) -> DataFrame:
+        """Union a clock's rows (partition -1, no text) into a stream of records.
 
-        Heartbeats carry the wall-clock time as ``arrival_ts``; a micro-batch that holds
-        one writes rows through that second even when no record arrived, as a live job
-        reports idle seconds.  Use on live streams only: on a replay the wall clock runs
-        far ahead of the stored arrival times.
+        A micro-batch that holds one writes rows through that second even when no record arrived, as
+        a live job reports idle seconds.  The clock is the time of day unless another is given, as for
+        a replay, whose records arrived long ago.
         """
-        spark = records.sparkSession
-        beats = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-        beats = beats.select(
+        clock = wall_clock(records.sparkSession) if clock is None else clock
+        return records.unionByName(clock.select(
             F.lit(HEARTBEAT_PARTITION).cast("int").alias("topic_partition"),
-            F.col("value").cast("long").alias("msg_offset"),
+            F.unix_seconds("timestamp").alias("msg_offset"),
             F.col("timestamp").alias("arrival_ts"),
-            F.lit(None).cast("string").alias("value"),
-        )
-        return records.unionByName(beats)
+            F.lit(None).cast("string").alias("value")))
 
     def start(self, records: DataFrame, available_now: bool = True, processing_time: str | None = None):
         writer = (
@@ -226,19 +214,12 @@ class ArrivalStreamJob:
         end = through or max(t for t in (last, written, lo - 1) if t is not None)
         covered = spark.range(lo, end + 1, numPartitions=1).select(
             F.timestamp_seconds(F.col("id") * cfg.tick_seconds).alias("ts"))
-        writes = []
-        if "stats" in self.outputs:
-            writes.append(lambda: self.stats.write(stats, covered, batch_id))
+        if self.changes_only and written is not None:
+            stats, covered = self.stats.changes(stats, covered, batch_id, keep)
+        writes = [lambda: self.stats.write(stats, covered, batch_id)]
         if self.upsert is not None:
             dense = covered.join(stats, "ts", "left").fillna(0, list(METRICS))
             writes.append(lambda: self.upsert(dense))
-        if "counts" in self.outputs:
-            counts = rows.groupBy((F.col("a") + 1).alias("tick")).agg(
-                F.sum("c_req").alias("request_per_second"), F.sum("c_sub").alias("sub_per_second"))
-            counts = counts.filter(F.col("tick").between(lo, end)).select(
-                F.timestamp_seconds(F.col("tick") * cfg.tick_seconds).alias("ts"),
-                F.col("request_per_second").cast("long"), F.col("sub_per_second").cast("long"))
-            writes.append(lambda: self.counts.write(counts, covered, batch_id))
         return last, writes
 
     # ------------------------------------------------------------ outputs

@@ -1,9 +1,10 @@
 """Per-second stats on the event clock from a stream, each second emitted once.
 
-Parsed requests get a watermark on their event time.  Sliding windows (``timeout`` long, one
-``tick`` slide) are aggregated per session and then over sessions: how many there are, how many
-had an error, and the /sub requests of the window's last tick.  A window is emitted once in
-append mode when the watermark passes its end and its state is dropped.  Rows later than the
+Requests get a watermark on their event time and are first summed up per session and second, so a
+busy session goes on as one row a second.  These rows slide through the windows (``timeout`` long, a
+new one every ``tick``), which are counted per session and then over sessions: how many there are, how
+many had an error, and the /sub requests of the window's last tick.  A window is emitted once, in
+append mode, when the watermark passes its end, and its state is dropped.  Rows later than the
 watermark are not counted, as in any watermarked stream; the query's progress reports their
 number as ``numRowsDroppedByWatermark``.
 """
@@ -16,36 +17,31 @@ from pyspark.sql import functions as F
 from trafficpulse.config import MetricsConfig
 from trafficpulse.operators import ingest
 from trafficpulse.operators.filters import is_error, is_section
-from trafficpulse.operators.ingest import RECORD_KEY
+from trafficpulse.streaming.deliveries import first_deliveries
+from trafficpulse.streaming.second_counts import with_clock
 
 
-def event_window_stats(records: DataFrame, cfg: MetricsConfig = MetricsConfig(),
-                       delay: str = "2 minutes") -> DataFrame:
-    """Streaming frame of stats rows (as wired) labelled with each window's end."""
-    requests = (
-        ingest.parse_records(records).withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(list(RECORD_KEY))
-    )
-    win = F.window("ts", f"{cfg.timeout_seconds} seconds", f"{cfg.tick_seconds} seconds")
-    windowed = requests.select(
-        win.alias("window"), "ts", "session_id",
-        is_section(F.col("url"), cfg.url_prefix).alias("is_sub"),
-        is_error(F.col("response_code"), cfg.min_error_status).alias("is_err"),
-    )
-    last_tick = F.col("ts") >= F.col("window.end") - F.expr(f"INTERVAL {cfg.tick_seconds} SECONDS")
-    windowed = windowed.withColumn("sub_last", last_tick & F.col("is_sub"))
-    # First per session, so that no state row holds a window's sessions together.
-    per_session = windowed.groupBy("window", "session_id").agg(
-        F.count_if(F.col("sub_last")).alias("n_sub"), F.max("is_err").alias("has_err"))
-    agg = per_session.groupBy("window").agg(
-        F.count(F.lit(1)).alias("active_session"),
-        F.sum("n_sub").alias("sub_per_second"),
-        F.count_if(F.col("has_err")).alias("error_per_second"),
-    )
-    return agg.select(
-        F.col("window.end").alias("ts"),
-        F.col("active_session").cast("long"),
-        F.col("sub_per_second").cast("long"),
-        F.col("active_session").cast("long").alias("request_per_second"),
-        F.col("error_per_second").cast("long"),
-    )
+def event_window_stats(records: DataFrame, clock: DataFrame | None = None, cfg: MetricsConfig = MetricsConfig(),
+                       delay: str = "45 minutes") -> DataFrame:
+    """Streaming frame of stats rows (as wired) labelled with each window's end.
+
+    A request counts if it arrives up to ``delay`` after later ones.  A ``clock`` closes windows that no
+    later request would.
+    """
+    tick = f"{cfg.tick_seconds} seconds"
+    requests = with_clock(ingest.parse_records(first_deliveries(records)), clock, "ts").withWatermark("ts", delay)
+    per_second = requests.groupBy(F.window("ts", tick).alias("second"), "session_id").agg(
+        F.count("topic_partition").alias("n"),                   # a clock's row has none
+        F.count_if(is_section(F.col("url"), cfg.url_prefix)).alias("n_sub"),
+        F.count_if(is_error(F.col("response_code"), cfg.min_error_status)).alias("n_err")).filter("n > 0")
+    in_window = per_second.select(
+        F.window(F.window_time("second"), f"{cfg.timeout_seconds} seconds", tick).alias("window"),
+        F.col("second.end").alias("second_end"), "session_id", "n_sub", "n_err")
+    per_session = in_window.groupBy("window", "session_id").agg(
+        F.sum(F.when(F.col("second_end") == F.col("window.end"), F.col("n_sub")).otherwise(0)).alias("n_sub"),
+        F.sum("n_err").alias("n_err"))
+    sessions = F.count(F.lit(1))
+    return per_session.groupBy("window").agg(
+        sessions.alias("active_session"), F.sum("n_sub").alias("sub_per_second"),
+        sessions.alias("request_per_second"), F.count_if(F.col("n_err") > 0).alias("error_per_second"),
+    ).select(F.col("window.end").alias("ts"), "active_session", "sub_per_second", "request_per_second", "error_per_second")

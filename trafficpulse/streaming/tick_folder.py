@@ -8,6 +8,8 @@ Readers take, for every tick, the rows of the latest batch that covered it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -34,10 +36,27 @@ class TickFolder:
         marks = marks.select(*self.schema.fieldNames()).withColumn("_cover", F.lit(True))
         data.unionByName(marks).write.mode("overwrite").parquet(self.batch_path(batch_id))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def changes(self, rows: DataFrame, covered: DataFrame, batch_id: int,
+                keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """What of ``rows`` and ``covered`` differs from the results before this batch.
+
+        For folders with one row per tick; ``keep`` caches a table that is read twice.
+        """
+        tick, values = self.tick_col, F.struct(*[c for c in self.schema.fieldNames() if c != self.tick_col])
+        first, last = covered.agg(F.min(tick), F.max(tick)).first()
+        before = self.read(covered.sparkSession, batch_id - 1).filter(F.col(tick).between(first, last))
+        changed = keep(covered.join(rows.select(tick, values.alias("new")), tick, "left")
+                       .join(before.select(tick, values.alias("old")), tick, "left")
+                       .filter(~F.col("new").eqNullSafe(F.col("old"))))
+        return changed.filter(F.col("new").isNotNull()).select(tick, "new.*"), changed.select(tick)
+
+    def read(self, spark: SparkSession, through_batch: int | None = None) -> DataFrame:
+        """The current rows, or those after an earlier batch."""
         schema = StructType([*self.schema.fields, StructField("_cover", BooleanType()),
                              StructField(BATCH, LongType())])
         raw = spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
+        if through_batch is not None:
+            raw = raw.filter(F.col(BATCH) <= through_batch)
         latest = raw.filter("_cover").groupBy(self.tick_col).agg(F.max(BATCH).alias(BATCH))
         rows = raw.filter(~F.col("_cover"))
         return rows.join(latest, [self.tick_col, BATCH]).select(*self.schema.fieldNames())
