@@ -91,6 +91,22 @@ def test_approximate_windows_cover_the_same_ticks(spark):
             t: n for t, n in expected.items() if n}
 
 
+def test_many_sessions_stay_within_five_percent(spark):
+    """Each of 20,000 sessions makes one request, spread evenly over 30 seconds."""
+    sessions, t = 20_000, F.timestamp_millis(F.lit(int(at(0).timestamp()) * 1000) + F.col("id") % 30 * 1000)
+    rows = spark.range(sessions).select(
+        F.col("id").alias("seq"), F.lit("/a").alias("url"), t.alias("ts"), t.alias("arrival_ts"),
+        F.when(F.col("id") % 2 == 0, 404).otherwise(200).alias("response_code"), F.concat(F.lit("visitor "), "id").alias("session_id"))
+    for errors_only in (False, True):
+        used = [i % 30 for i in range(0, sessions, 2 if errors_only else 1)]
+        got = {int(r.ts.timestamp() - at(0).timestamp()): r.active_session
+               for r in event_stats.approx_sessions(rows, errors_only=errors_only).collect()}
+        exact = {tick: sum(tick - 30 <= k < tick for k in used) for tick in range(1, 60)}
+        exact = {tick: n for tick, n in exact.items() if n}
+        assert got.keys() == exact.keys() and max(exact.values()) == len(used)
+        assert all(abs(got[tick] - n) <= 0.05 * n for tick, n in exact.items())
+
+
 def test_stream_sessions_equal_replay(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     requests = ingest.ingest_lines(tables.log_records(spark, d))
