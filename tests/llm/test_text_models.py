@@ -39,6 +39,12 @@ def test_toxicity_of_odd_rows(spark):
         assert [r.score for r in out.collect()] == [0.0] * data.count()
 
 
+def test_document_with_both_labels_is_toxic(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (1, 0)], "doc_id bigint, toxic int")
+    assert learn_toxicity(docs, labels).base_rate == 1.0
+
+
 def test_features_see_aim_and_disguise():
     # Insults made up for the test.
     near, far = text_features("you are a moron", {"moron"}, set()), text_features("moron a b c d e f you", {"moron"}, set())

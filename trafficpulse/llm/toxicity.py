@@ -140,12 +140,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000
                    depth: int = 3) -> ToxicityModel:
     """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
-    docs: doc_id, text.  labels: doc_id, toxic (0 or 1; null rows are ignored).  A quarter of
-    the sample is kept from the trees and used for calibration.  If only one label occurs, there
-    is nothing to learn and every text gets the share of toxic labels (0 without labels).
+    docs: doc_id, text.  labels: doc_id, toxic (0 or 1; null rows are ignored; a document with both
+    labels counts as toxic).  A quarter of the sample is kept from the trees and used for calibration.
+    If only one label occurs, there is nothing to learn and every text gets the share of toxic labels
+    (0 without labels).
     """
-    chosen = (labels.where("toxic is not null and doc_id is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic"))
-              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    chosen = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
     rate = sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     if rate in (0.0, 1.0):
