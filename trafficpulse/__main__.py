@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -17,13 +18,12 @@ from trafficpulse.plans import archive, arrival_stats, event_stats, ingestion, m
 
 MODULES = (event_stats, arrival_stats, ingestion, archive, output, stream_jobs, visits, monitoring)
 JOBS = {
-    name: getattr(module, name)
+    name: function
     for module in MODULES
-    for name in dir(module)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_")
-    and callable(getattr(module, name))
-    and getattr(getattr(module, name), "__module__", "") == module.__name__
-    and getattr(module, name).__code__.co_varnames[:2] == ("spark", "data_dir")
+    and function.__module__ == module.__name__
+    and function.__code__.co_varnames[:2] == ("spark", "data_dir")
 }
 
 
