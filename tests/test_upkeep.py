@@ -64,6 +64,16 @@ def test_archive_takes_each_record_once(spark, data_root, tmp_folder):
     assert added == list(range(added[0], added[0] + len(added)))
 
 
+def test_later_offsets_are_not_compared_with_the_archive(spark, data_root, tmp_folder):
+    d = os.path.join(data_root, "sf0.001")
+    requests = ingest.parse_records(tables.log_records(spark, d))
+    held = archive.RequestArchive(f"{tmp_folder}/archive").start_with(tables.request_archive(spark, d))
+    new = held.missing(requests)
+    assert len(new.collect()) == requests.count()
+    final = new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Union" in final and "Exchange" not in final and "LeftAnti" not in final
+
+
 def test_resume_writes_rows_then_commits(spark, data_root, tmp_folder):
     d = os.path.join(data_root, "sf0.001")
     records = tables.log_records(spark, d)

@@ -54,15 +54,26 @@ class RequestArchive:
          .withColumns({f.name: F.lit(None).cast(f.dataType) for f in _POSITION}).write.parquet(self.root))
         return self
 
+    def missing(self, requests: DataFrame) -> DataFrame:
+        """Those of the requests that the archive doesn't hold yet, known by topic partition and offset.
+
+        Offsets past the last one that the archive has of their partition are new.  Only the others are
+        compared with it, so a topic that goes on isn't shuffled.
+        """
+        held = self._rows(requests.sparkSession).where(F.col("msg_offset").isNotNull()).select(*RECORD_KEY)
+        ends = held.groupBy("topic_partition").agg(F.max("msg_offset").alias("end"))
+        placed = requests.join(F.broadcast(ends), "topic_partition", "left")
+        earlier = F.coalesce(F.col("msg_offset") <= F.col("end"), F.lit(False))
+        return placed.where(~earlier).unionByName(placed.where(earlier).join(held, list(RECORD_KEY), "left_anti")).drop("end")
+
     def append(self, requests: DataFrame) -> None:
         """Add parsed requests that the archive doesn't hold yet, numbered on in order of arrival.
 
-        A request is known by its topic partition and offset, so a rerun adds nothing.
+        A rerun adds nothing.
         """
-        held = self._rows(requests.sparkSession)
-        after = held.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("seq")).first()["seq"]
-        new = requests.join(held.where(F.col("msg_offset").isNotNull()).select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
-        number_rows(new, after, "arrival_ts", *RECORD_KEY).select(*_ARCHIVE.fieldNames()).write.mode("append").parquet(self.root)
+        after = self._rows(requests.sparkSession).agg(F.coalesce(F.max("seq"), F.lit(0)).alias("seq")).first()["seq"]
+        new = number_rows(self.missing(requests), after, "arrival_ts", *RECORD_KEY)
+        new.select(*_ARCHIVE.fieldNames()).write.mode("append").parquet(self.root)
 
 
 # ------------------------------------------------------------ (spark, data_dir) jobs
