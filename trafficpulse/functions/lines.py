@@ -60,17 +60,27 @@ def parse_int32(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_SHAPE), text.try_cast("int"))
 
 
-def reject_reason(value: Column) -> Column:
-    """First reason a line fails to parse, or null for an accepted line."""
+def lacks_field(value: Column) -> Column:
+    """True when a line has too few fields."""
     toks = tokens(value)
-    missing = value.isNull() | (F.size(toks) < N_FIELDS) | (token(toks, N_FIELDS - 1) == "")
+    return value.isNull() | (F.size(toks) < N_FIELDS) | (token(toks, N_FIELDS - 1) == "")
+
+
+def first_failure(missing: Column, ts: Column, response_code: Column) -> Column:
+    """First reason to reject a line, from :func:`lacks_field` and its parsed time and status."""
     return (
         F.when(missing, F.lit(MISSING_FIELD))
-        .when(parse_event_time(token(toks, 1)).isNull(), F.lit(BAD_TIMESTAMP))
-        .when(parse_int32(token(toks, 4)).isNull(), F.lit(BAD_STATUS))
+        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
+        .when(response_code.isNull(), F.lit(BAD_STATUS))
     )
 
 
+def reject_reason(value: Column) -> Column:
+    """First reason a line fails to parse, or null for an accepted line."""
+    toks = tokens(value)
+    return first_failure(lacks_field(value), parse_event_time(token(toks, 1)), parse_int32(token(toks, 4)))
+
+
 def request_fields(value: Column) -> list[Column]:
     """Typed request columns of a line (meaningful for accepted lines only)."""
     toks = tokens(value)

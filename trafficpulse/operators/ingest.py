@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,18 +70,18 @@ def reject_counts(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     )
 
 
-def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed requests and rejects of the same input, sharing one parse expression.
+def split_records(records: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
+    """Parsed requests and rejects of the same input, which is parsed once.
 
-    The reason is computed once per row; the two outputs are filters of the same
-    projection, so a caller that writes both in one ``foreachBatch`` reads the input once
-    when it caches the projection.
+    Both are filters of one table.  ``keep`` caches it for a caller that writes both.
     """
-    tagged = with_reject_reason(records)
-    parsed = tagged.filter(F.col("reject_reason").isNull()).select(
-        "topic_partition", "msg_offset", "arrival_ts", *lines.request_fields(F.col("value"))
-    )
-    rejects = tagged.filter(F.col("reject_reason").isNotNull()).select(
-        "topic_partition", "msg_offset", "arrival_ts", "value", "reject_reason"
-    )
-    return parsed, rejects
+    fields = lines.request_fields(F.col("value"))
+    parsed = records.select("topic_partition", "msg_offset", "arrival_ts", "value",
+                            lines.lacks_field(F.col("value")).alias("missing"), *fields)
+    reason = lines.first_failure(F.col("missing"), F.col("ts"), F.col("response_code"))
+    # Only the text of rejects is needed from here on.
+    tagged = keep(parsed.withColumns({"reject_reason": reason, "value": F.when(reason.isNotNull(), F.col("value"))})
+                  .drop("missing"))
+    accepted = F.col("reject_reason").isNull()
+    return (tagged.filter(accepted).drop("value", "reject_reason"),
+            tagged.filter(~accepted).select("topic_partition", "msg_offset", "arrival_ts", "value", "reject_reason"))

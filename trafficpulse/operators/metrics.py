@@ -75,7 +75,7 @@ def _tick_row(tick, **values):
 
 def _explode_rows(df: DataFrame, items) -> DataFrame:
     """Tick table from per-row arrays of tick rows (null elements dropped), summed by tick."""
-    rows = df.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("_r"))
+    rows = df.select(F.explode(F.array(*items)).alias("_r")).filter(F.col("_r").isNotNull())
     cols = [*RUNNING, *COUNTS, *MARKERS]
     return rows.select("_r.*").groupBy("tick").agg(*[F.sum(c).cast("long").alias(c) for c in cols])
 
@@ -243,10 +243,9 @@ def arrival_tick_table(session_ticks: DataFrame, cfg: MetricsConfig,
     if flags:
         d = spans.with_flagged_neighbours(session_ticks, "session_id", "a", flags, prev=False, nxt=True)
     a = F.col("a")
-    items = []
-    if counts:
-        items.append(_tick_row(a + 1, c_rows=F.col("c_rows"), c_req=F.col("c_req"),
-                               c_sub=F.col("c_sub"), c_err=F.col("c_err")))
+    # What begins in the tick after the arrival shares one row; each span's end has its own.
+    begins = {c: F.col(c) for c in COUNTS} if counts else {}
+    starts, items = F.lit(counts), []
     for flag, last, run, mark in (("act", "last_t", "d_active", "m_active"),
                                   ("err", "last_err_t", "d_error", "m_error")):
         if flag not in flags:
@@ -254,9 +253,10 @@ def arrival_tick_table(session_ticks: DataFrame, cfg: MetricsConfig,
         expiry = F.col(last) + n
         end = F.least(expiry, F.coalesce(F.col(f"next_{flag}"), expiry))
         ok = F.col(last).isNotNull() & (a + 1 <= end)
-        items += [F.when(ok, _tick_row(a + 1, **{run: F.lit(1)})),
-                  F.when(ok, _tick_row(end + 1, **{run: F.lit(-1), mark: F.lit(1)}))]
-    return _explode_rows(d, items)
+        begins[run] = F.when(ok, 1).otherwise(0)
+        starts = starts | ok
+        items.append(F.when(ok, _tick_row(end + 1, **{run: F.lit(-1), mark: F.lit(1)})))
+    return _explode_rows(d, [F.when(starts, _tick_row(a + 1, **begins)), *items])
 
 
 def last_active_tick(marker_cols: Sequence[str], count_cols: Sequence[str]):

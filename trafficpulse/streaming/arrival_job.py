@@ -31,7 +31,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from trafficpulse.config import METRICS, MetricsConfig
 from trafficpulse.functions.timecols import floor_div, micros
-from trafficpulse.operators import ingest, metrics, spans
+from trafficpulse.operators import ingest, metrics
 from trafficpulse.operators.ingest import RECORD_KEY
 from trafficpulse.plans.arrival_stats import stats_from_session_ticks
 from trafficpulse.schema import PARSED_RECORDS, STATS
@@ -138,7 +138,7 @@ class ArrivalStreamJob:
             return kept[-1]
 
         try:
-            self._process(keep(batch), batch_id, keep)
+            self._process(batch, batch_id, keep)
         finally:
             for df in kept:
                 df.unpersist()
@@ -149,27 +149,34 @@ class ArrivalStreamJob:
         spark = batch.sparkSession
         cfg, latest = self.cfg, lambda *ticks: max((t for t in ticks if t is not None), default=None)
         is_beat = F.col("topic_partition") == HEARTBEAT_PARTITION
-        new, rejects = ingest.split_records(batch.filter(~is_beat))
-        new = keep(new)
+        # A clock's rows have no text, so they come out among the rejects.
+        new, rejects = ingest.split_records(batch, keep)
         ticks = keep(metrics.arrival_session_ticks(new, RECORD_KEY, cfg))
         dated = F.greatest("last_t", "last_err_t") - F.col("a")
         hour = F.floor(F.col("a") * cfg.tick_seconds / 3600)
         got, beats, before, *_ = at_once(
             lambda: ticks.agg(F.min("a").alias("lo"), F.max("a").alias("max_a"), F.max(dated).alias("ahead")).first(),
-            lambda: batch.filter(is_beat).agg(F.max(floor_div(micros("arrival_ts"), cfg.tick_us)).alias("beat")).first(),
+            lambda: rejects.filter(is_beat).agg(F.max(floor_div(micros("arrival_ts"), cfg.tick_us)).alias("beat")).first(),
             lambda: self._progress(spark, batch_id - 1),
-            lambda: rejects.write.mode("overwrite").parquet(self._batch("rejects", batch_id)),
+            lambda: rejects.filter(~is_beat).write.mode("overwrite").parquet(self._batch("rejects", batch_id)),
             lambda: new.write.mode("overwrite").parquet(self._batch("requests", batch_id)),
-            lambda: ticks.withColumns({"hour": hour, "batch": F.lit(batch_id)}).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(self.path("session_log")))
+            # In order of arrival, so that a task writes few hours, and an hour has few files.
+            lambda: ticks.withColumns({"hour": hour, "batch": F.lit(batch_id)}).repartitionByRange("a", "session_id")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch")
+            .parquet(self.path("session_log")))
 
         now = {n: latest(got[n], before[n]) for n in ("max_a", "ahead")} | {
             "beat": latest(beats["beat"], before["beat"]), "hi": before["hi"], "live_from": before["live_from"]}
         writes = []
         if now["max_a"] is not None and (got["lo"] is not None or latest(now["beat"], before["hi"]) != before["hi"]):
             first, last, through = self._reach(got["lo"], got["max_a"], before, now)
-            rows = keep(metrics.merge_session_ticks(
-                self.session_log(spark, first, last).filter(F.col("batch") <= batch_id).drop("hour", "batch")))
+            rows = ticks
+            if before["max_a"] is not None:
+                # Only ticks that earlier batches reached can have rows of both.
+                shared = F.col("a") <= before["max_a"]
+                earlier = self.session_log(spark, first, last).filter(F.col("batch") < batch_id).drop("hour", "batch")
+                rows = ticks.filter(~shared).unionByName(
+                    keep(metrics.merge_session_ticks(earlier, ticks.filter(shared))))
             lo = min(t + 1 for t in (got["lo"], before["hi"]) if t is not None)
             hi, writes = self._outputs(spark, rows, lo, before["hi"], batch_id, now["beat"], through, keep)
             now["hi"] = latest(hi, before["hi"])
@@ -197,9 +204,12 @@ class ArrivalStreamJob:
 
     def _live_from(self, rows: DataFrame, max_a: int) -> int | None:
         """The first arrival tick of a request that keeps its session active after tick ``max_a``."""
-        active = [spans.arrival_spans(rows.filter(F.col(c).isNotNull()), self.cfg.window_ticks, last_tick=c)
-                  for c in ("last_t", "last_err_t")]
-        return active[0].union(active[1]).filter(F.col("end") > max_a).agg(F.min(F.col("start") - 1)).first()[0]
+        lasts = ("last_t", "last_err_t")
+        at = {c: F.when(F.col(c).isNotNull(), F.col("a")) for c in lasts}
+        state = rows.groupBy("session_id").agg(
+            *[F.max(at[c]).alias(f"{c}_a") for c in lasts], *[F.max_by(c, at[c]).alias(c) for c in lasts])
+        active = [F.min(F.when(F.col(c) + self.cfg.window_ticks > max_a, F.col(f"{c}_a"))) for c in lasts]
+        return state.agg(F.least(*active)).first()[0]
 
     def _outputs(self, spark: SparkSession, rows: DataFrame, lo: int, written: int | None, batch_id: int,
                  beat: int | None, through: int | None, keep: Keep) -> tuple[int | None, list[Callable[[], None]]]:
